@@ -61,8 +61,8 @@ def parse_iso_offset(c: Column) -> Column:
 
 
 def hour_of(dt: Column) -> Column:
-    """The calendar hour holding a zone-less time."""
-    return F.date_trunc("hour", dt).cast("timestamp_ntz")
+    """The calendar hour holding a zone-less time (built from its fields, so no zone is involved)."""
+    return F.make_timestamp_ntz(F.year(dt), F.month(dt), F.dayofmonth(dt), F.hour(dt), F.lit(0), F.lit(0))
 
 
 def month_of(dt: Column) -> Column:
