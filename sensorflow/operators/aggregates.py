@@ -103,3 +103,62 @@ def monthly_coverage(air: DataFrame) -> DataFrame:
         F.sum("n_rows").alias("n_rows"), F.sum("n_values").alias("n_values"), F.count("*").alias("n_hours"),
         F.min("first_dt").alias("first_dt"), F.max("last_dt").alias("last_dt"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, used by the tests as an
+# independent statement of what each query returns.
+TABLE_COUNTS_SQL = """
+SELECT (SELECT count(*) FROM air_readings) AS air_readings,
+       (SELECT count(*) FROM weather_readings) AS weather_readings
+"""
+
+UNION_TABLE_COUNTS_SQL = """
+SELECT 'air_readings' AS table_name, count(*) AS n FROM air_readings
+UNION ALL
+SELECT 'weather_readings' AS table_name, count(*) AS n FROM weather_readings
+"""
+
+DATE_RANGES_SQL = """
+SELECT 'air_readings' AS table_name, min(dt) AS first_dt, max(dt) AS last_dt FROM air_readings
+UNION ALL
+SELECT 'weather_readings', min(dt), max(dt) FROM weather_readings
+"""
+
+DATE_RANGES_TRANSPOSED_SQL = """
+SELECT 'first_dt' AS stat, (SELECT min(dt) FROM air_readings) AS air_readings,
+       (SELECT min(dt) FROM weather_readings) AS weather_readings
+UNION ALL
+SELECT 'last_dt', (SELECT max(dt) FROM air_readings), (SELECT max(dt) FROM weather_readings)
+"""
+
+POLLUTANT_OVERVIEW_SQL = """
+SELECT pollutant, count(*) AS n, avg(value) AS avg_value
+FROM air_readings GROUP BY pollutant ORDER BY n DESC, pollutant
+"""
+
+TOP_POLLUTANTS_SQL = """
+SELECT pollutant, count(*) AS n FROM air_readings GROUP BY pollutant ORDER BY n DESC, pollutant LIMIT 10
+"""
+
+HOURLY_MEAN_SQL = """
+SELECT date_trunc('hour', dt) AS hr, avg(value) AS avg_value
+FROM air_readings WHERE pollutant = 'pm2_5' GROUP BY 1 ORDER BY 1
+"""
+
+HOURLY_MEAN_BY_STATION_SQL = """
+SELECT station_code, date_trunc('hour', dt) AS hr, count(*) AS n_rows, avg(value) AS avg_value
+FROM air_readings WHERE pollutant = 'pm2_5' GROUP BY 1, 2
+"""
+
+DAILY_POLLUTANT_STATS_SQL = """
+SELECT station_code, pollutant, CAST(dt AS DATE) AS day, count(*) AS n_rows, count(value) AS n_values,
+       avg(value) AS mean_value, min(value) AS min_value, max(value) AS max_value
+FROM air_readings GROUP BY 1, 2, 3
+"""
+
+MONTHLY_COVERAGE_SQL = """
+SELECT station_code, pollutant, CAST(date_trunc('month', dt) AS DATE) AS month, count(*) AS n_rows,
+       count(value) AS n_values, count(DISTINCT date_trunc('hour', dt)) AS n_hours,
+       min(dt) AS first_dt, max(dt) AS last_dt
+FROM air_readings GROUP BY 1, 2, 3
+"""

@@ -103,3 +103,35 @@ def quarantined_payload_rows(export_rows: DataFrame, latest_rows: DataFrame) ->
         "station_code", "pollutant", limits(latest_rows).alias("reason"),
     )
     return ex.unionByName(la).where(F.col("reason").isNotNull())
+
+
+# Reference SQL (DuckDB dialect), used by the tests.
+CONFORM_AIR_ROWS_SQL = """
+WITH n AS (SELECT *, lower(regexp_replace(pollutant, '^\\s+|\\s+$', '', 'g')) AS p FROM air_incoming)
+SELECT seq,
+  CASE WHEN dt IS NULL OR p IS NULL THEN 'dropped'
+       WHEN station_code IS NULL OR length(station_code) > 20 OR length(station_name) > 100
+            OR length(p) > 16 OR length(unit) > 16 THEN 'quarantined'
+       ELSE 'ok' END AS outcome,
+  CASE WHEN dt IS NULL THEN 'dt_null' WHEN p IS NULL THEN 'pollutant_null'
+       WHEN station_code IS NULL THEN 'station_code_null'
+       WHEN length(station_code) > 20 THEN 'station_code_length'
+       WHEN length(station_name) > 100 THEN 'station_name_length'
+       WHEN length(p) > 16 THEN 'pollutant_length'
+       WHEN length(unit) > 16 THEN 'unit_length' END AS reason
+FROM n
+"""
+
+CONFORM_WEATHER_ROWS_SQL = """
+SELECT seq,
+  CASE WHEN dt IS NULL THEN 'dropped'
+       WHEN station_code IS NULL OR length(station_code) > 10 THEN 'quarantined' ELSE 'ok' END AS outcome,
+  CASE WHEN dt IS NULL THEN 'dt_null' WHEN station_code IS NULL THEN 'station_code_null'
+       WHEN length(station_code) > 10 THEN 'station_code_length' END AS reason,
+  CAST((coalesce(isnan(temp_c) OR isinf(temp_c), false))::INT + (coalesce(isnan(umid_pct) OR isinf(umid_pct), false))::INT
+     + (coalesce(isnan(press_hpa) OR isinf(press_hpa), false))::INT
+     + (coalesce(isnan(wind_dir_deg) OR isinf(wind_dir_deg), false))::INT
+     + (coalesce(isnan(wind_vel_mps) OR isinf(wind_vel_mps), false))::INT
+     + (coalesce(isnan(rain_mm) OR isinf(rain_mm), false))::INT AS INTEGER) AS nonfinite
+FROM weather_incoming
+"""

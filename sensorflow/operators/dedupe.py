@@ -75,3 +75,46 @@ def repeated_batch_keys(incoming: DataFrame) -> DataFrame:
     return agg.where(F.col("n_rows") > 1).select(
         *AIR_KEYS, "n_rows", "first_seq", "last_seq", (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("differ")
     )
+
+
+# Reference SQL (DuckDB dialect), used by the tests; row_number states the
+# last-arrival rule independently of max_by.
+_OK_AIR_SQL = """
+SELECT seq, station_code, station_name, dt, lower(regexp_replace(pollutant, '^\\s+|\\s+$', '', 'g')) AS pollutant,
+       value, unit
+FROM air_incoming
+WHERE dt IS NOT NULL AND pollutant IS NOT NULL AND station_code IS NOT NULL AND length(station_code) <= 20
+  AND coalesce(length(station_name) <= 100, true)
+  AND length(lower(regexp_replace(pollutant, '^\\s+|\\s+$', '', 'g'))) <= 16
+  AND coalesce(length(unit) <= 16, true)
+"""
+
+DEDUPE_AIR_BATCH_SQL = f"""
+WITH ok AS ({_OK_AIR_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY station_code, dt, pollutant ORDER BY seq DESC) AS rn,
+             count(*) OVER (PARTITION BY station_code, dt, pollutant) AS n_rows FROM ok)
+SELECT station_code, dt, pollutant, seq, station_name, value, unit, n_rows FROM r WHERE rn = 1
+"""
+
+DEDUPE_WEATHER_BATCH_SQL = """
+WITH ok AS (
+  SELECT seq, station_code, dt,
+    CASE WHEN isnan(temp_c) OR isinf(temp_c) THEN NULL ELSE temp_c END AS temp_c,
+    CASE WHEN isnan(umid_pct) OR isinf(umid_pct) THEN NULL ELSE umid_pct END AS umid_pct,
+    CASE WHEN isnan(press_hpa) OR isinf(press_hpa) THEN NULL ELSE press_hpa END AS press_hpa,
+    CASE WHEN isnan(wind_dir_deg) OR isinf(wind_dir_deg) THEN NULL ELSE wind_dir_deg END AS wind_dir_deg,
+    CASE WHEN isnan(wind_vel_mps) OR isinf(wind_vel_mps) THEN NULL ELSE wind_vel_mps END AS wind_vel_mps,
+    CASE WHEN isnan(rain_mm) OR isinf(rain_mm) THEN NULL ELSE rain_mm END AS rain_mm
+  FROM weather_incoming WHERE dt IS NOT NULL AND station_code IS NOT NULL AND length(station_code) <= 10),
+r AS (SELECT *, row_number() OVER (PARTITION BY station_code, dt ORDER BY seq DESC) AS rn,
+             count(*) OVER (PARTITION BY station_code, dt) AS n_rows FROM ok)
+SELECT station_code, dt, seq, temp_c, umid_pct, press_hpa, wind_dir_deg, wind_vel_mps, rain_mm, n_rows
+FROM r WHERE rn = 1
+"""
+
+REPEATED_BATCH_KEYS_SQL = f"""
+WITH ok AS ({_OK_AIR_SQL})
+SELECT station_code, dt, pollutant, count(*) AS n_rows, min(seq) AS first_seq, max(seq) AS last_seq,
+       count(DISTINCT (station_name, value, unit)) > 1 AS differ
+FROM ok GROUP BY 1, 2, 3 HAVING count(*) > 1
+"""

@@ -18,7 +18,7 @@ from ..schemas import (
     AIR_COLUMNS, AIR_KEPT, AIR_KEYS, AIR_REPLACED, AIR_SOURCE,
     WEATHER_COLUMNS, WEATHER_KEPT, WEATHER_KEYS, WEATHER_MEASURES,
 )
-from .dedupe import dedupe_air, dedupe_weather
+from .dedupe import DEDUPE_AIR_BATCH_SQL, DEDUPE_WEATHER_BATCH_SQL, dedupe_air, dedupe_weather
 
 ORDER_TYPE = "struct<t:timestamp_ntz,id:bigint,p1:bigint,p2:bigint>"
 
@@ -171,3 +171,60 @@ def touched_months(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return per_month.join(stored_rows, "month", "left").select(
         "month", "keys_new", "keys_existing", F.coalesce("rows_stored", F.lit(0)).alias("rows_stored")
     )
+
+
+# Reference SQL (DuckDB dialect), used by the tests.
+
+UPSERT_AIR_SUMMARY_SQL = f"""
+WITH c AS (
+  SELECT lower(regexp_replace(pollutant, '^\\s+|\\s+$', '', 'g')) AS p, * FROM air_incoming),
+o AS (
+  SELECT count(*) AS rows_read,
+         count(*) FILTER (WHERE dt IS NULL OR p IS NULL) AS rows_dropped,
+         count(*) FILTER (WHERE dt IS NOT NULL AND p IS NOT NULL AND (station_code IS NULL OR length(station_code) > 20
+             OR length(station_name) > 100 OR length(p) > 16 OR length(unit) > 16)) AS rows_quarantined
+  FROM c),
+d AS ({DEDUPE_AIR_BATCH_SQL}),
+k AS (
+  SELECT count(*) AS keys_submitted, sum(n_rows) AS rows_submitted,
+         count(*) FILTER (WHERE s.station_code IS NULL) AS rows_inserted,
+         count(*) FILTER (WHERE s.station_code IS NOT NULL) AS rows_updated,
+         count(*) FILTER (WHERE s.station_code IS NOT NULL AND (d.station_name IS DISTINCT FROM s.station_name
+             OR d.value IS DISTINCT FROM s.value OR d.unit IS DISTINCT FROM s.unit)) AS rows_changed
+  FROM d LEFT JOIN air_readings s USING (station_code, dt, pollutant))
+SELECT rows_read, rows_dropped, rows_quarantined, rows_submitted, keys_submitted, rows_inserted, rows_updated,
+       rows_changed, (SELECT count(*) FROM air_readings) + rows_inserted AS rows_total
+FROM o, k
+"""
+
+UPSERT_WEATHER_SUMMARY_SQL = f"""
+WITH o AS (
+  SELECT count(*) AS rows_read, count(*) FILTER (WHERE dt IS NULL) AS rows_dropped,
+         count(*) FILTER (WHERE dt IS NOT NULL AND (station_code IS NULL OR length(station_code) > 10)) AS rows_quarantined,
+         coalesce(sum(CASE WHEN dt IS NOT NULL AND station_code IS NOT NULL AND length(station_code) <= 10 THEN
+           (coalesce(isnan(temp_c) OR isinf(temp_c), false))::INT + (coalesce(isnan(umid_pct) OR isinf(umid_pct), false))::INT
+         + (coalesce(isnan(press_hpa) OR isinf(press_hpa), false))::INT
+         + (coalesce(isnan(wind_dir_deg) OR isinf(wind_dir_deg), false))::INT
+         + (coalesce(isnan(wind_vel_mps) OR isinf(wind_vel_mps), false))::INT
+         + (coalesce(isnan(rain_mm) OR isinf(rain_mm), false))::INT END), 0) AS values_nulled
+  FROM weather_incoming),
+d AS ({DEDUPE_WEATHER_BATCH_SQL}),
+k AS (
+  SELECT count(*) AS keys_submitted, sum(n_rows) AS rows_submitted,
+         count(*) FILTER (WHERE s.station_code IS NULL) AS rows_inserted,
+         count(*) FILTER (WHERE s.station_code IS NOT NULL) AS rows_updated
+  FROM d LEFT JOIN weather_readings s USING (station_code, dt))
+SELECT rows_read, rows_dropped, rows_quarantined, rows_submitted, keys_submitted, rows_inserted, rows_updated,
+       values_nulled, (SELECT count(*) FROM weather_readings) + rows_inserted AS rows_total
+FROM o, k
+"""
+
+TOUCHED_MONTHS_SQL = f"""
+WITH d AS ({DEDUPE_AIR_BATCH_SQL}),
+k AS (SELECT CAST(date_trunc('month', d.dt) AS DATE) AS month, s.station_code IS NOT NULL AS stored
+      FROM d LEFT JOIN air_readings s USING (station_code, dt, pollutant)),
+m AS (SELECT month, count(*) FILTER (WHERE NOT stored) AS keys_new, count(*) FILTER (WHERE stored) AS keys_existing
+      FROM k GROUP BY 1),
+s AS (SELECT CAST(date_trunc('month', dt) AS DATE) AS month, count(*) AS rows_stored FROM air_readings GROUP BY 1)
+SELECT m.month, keys_new, keys_existing, coalesce(rows_stored, 0) AS rows_stored FROM m LEFT JOIN s USING (month)
+"""

@@ -58,3 +58,25 @@ def station_name_variants(air: DataFrame) -> DataFrame:
     )
     n_names = F.count("*").over(Window.partitionBy("station_code"))
     return names.withColumn("_names", n_names).where(F.col("_names") > 1).drop("_names")
+
+
+# Reference SQL (DuckDB dialect), used by the tests.
+MISSING_WEATHER_HOURS_SQL = """
+WITH present AS (SELECT DISTINCT station_code, date_trunc('hour', dt) AS hr FROM weather_readings),
+span AS (SELECT station_code, min(hr) AS lo, max(hr) AS hi FROM present GROUP BY 1),
+expected AS (SELECT station_code, unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS hr FROM span)
+SELECT e.station_code, e.hr FROM expected e
+WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.station_code = e.station_code AND p.hr = e.hr)
+"""
+
+UNIT_CONFLICTS_SQL = """
+WITH u AS (SELECT pollutant, unit, count(*) AS n_rows, count(DISTINCT station_code) AS n_stations
+           FROM air_readings WHERE unit IS NOT NULL GROUP BY 1, 2)
+SELECT * FROM u WHERE pollutant IN (SELECT pollutant FROM u GROUP BY 1 HAVING count(*) > 1)
+"""
+
+STATION_NAME_VARIANTS_SQL = """
+WITH s AS (SELECT station_code, station_name, count(*) AS n_rows, max(dt) AS last_dt
+           FROM air_readings WHERE station_name IS NOT NULL GROUP BY 1, 2)
+SELECT * FROM s WHERE station_code IN (SELECT station_code FROM s GROUP BY 1 HAVING count(*) > 1)
+"""

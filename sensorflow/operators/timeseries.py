@@ -75,3 +75,13 @@ def weather_gap_fill(weather: DataFrame, max_gap_hours: int = 3) -> DataFrame:
     )
     present = hourly.withColumn("filled", F.lit(False))
     return present.unionByName(filled)
+
+
+# Reference SQL (DuckDB dialect), used by the tests: the frame (dt - 24 h, dt].
+ROLLING_24H_MEAN_SQL = """
+SELECT station_code, dt, pollutant,
+       count(value) OVER w AS n_values, avg(value) OVER w AS mean_24h
+FROM air_readings
+WINDOW w AS (PARTITION BY station_code, pollutant ORDER BY dt
+             RANGE BETWEEN INTERVAL '23:59:59.999999' PRECEDING AND CURRENT ROW)
+"""
