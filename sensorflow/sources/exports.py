@@ -16,6 +16,7 @@ from ..functions.numbers import decimal_comma_number
 from ..functions.text import header_name, label_before_unit, unit_in_parens
 from ..functions.times import parse_day_first, parse_iso_then_month_first
 from ..schemas import EXPORT_ID_NAMES
+from .tables import spread
 
 ENCODING = "ISO-8859-1"
 SEPARATOR = ";"
@@ -33,7 +34,7 @@ def _cells(line: Column) -> Column:
 
 def with_lines(exports: DataFrame) -> DataFrame:
     """Add ``lines`` (array of text lines, header first) and drop the raw body."""
-    return exports.withColumn("lines", _lines(F.col("body"))).drop("body")
+    return spread(exports).withColumn("lines", _lines(F.col("body"))).drop("body")
 
 
 def scan_air_export_cells(exports: DataFrame) -> DataFrame:
@@ -138,10 +139,11 @@ def _data_lines(exports: DataFrame) -> DataFrame:
             F.lit("unit"), unit_in_parens(c["name"]),
         ),
     )
+    # Header-level columns are computed before the explode, once per export rather than once per line.
+    df = df.withColumn("pollutant_cols", pollutant_cols)
     df = df.select(
         "export_id", "station_code", "station_name", "fetched_at", "time_rule",
-        "data_pos", "hora_pos", "time_pos",
-        pollutant_cols.alias("pollutant_cols"),
+        "data_pos", "hora_pos", "time_pos", "pollutant_cols",
         F.posexplode(F.slice(F.col("lines"), 2, F.greatest(F.size("lines") - 1, F.lit(0)))).alias("pos", "line"),
     )
     cells = _cells(F.col("line"))
@@ -170,9 +172,17 @@ def parse_air_exports(exports: DataFrame) -> DataFrame:
     Also carries ``fetched_at`` so callers can order rows for the upsert.
     """
     df = _data_lines(exports).where(F.col("dt").isNotNull())
+    # Pair each pollutant column with its cell first, so the explode carries one cell, not the whole line.
+    cells = F.col("cells")
+    df = df.withColumn("pc", F.transform(
+        "pollutant_cols",
+        lambda pc: F.named_struct(
+            F.lit("column_no"), pc["column_no"], F.lit("pollutant"), pc["pollutant"], F.lit("unit"), pc["unit"],
+            F.lit("cell"), F.try_element_at(cells, pc["column_no"] + 1),
+        ),
+    ))
     df = df.select(
-        "export_id", "line_no", "station_code", "station_name", "fetched_at", "dt", "cells",
-        F.explode("pollutant_cols").alias("pc"),
+        "export_id", "line_no", "station_code", "station_name", "fetched_at", "dt", F.explode("pc").alias("pc"),
     )
     return df.select(
         "export_id",
@@ -182,7 +192,7 @@ def parse_air_exports(exports: DataFrame) -> DataFrame:
         "station_name",
         "dt",
         F.col("pc.pollutant").alias("pollutant"),
-        decimal_comma_number(F.try_element_at(F.col("cells"), F.col("pc.column_no") + 1)).alias("value"),
+        decimal_comma_number(F.col("pc.cell")).alias("value"),
         F.col("pc.unit").alias("unit"),
         "fetched_at",
     )

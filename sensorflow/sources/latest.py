@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numbers import plain_number
 from ..functions.times import parse_iso_offset
+from .tables import spread
 
 LATEST_SCHEMA = (
     "struct<results:array<struct<location:string,"
@@ -27,7 +28,7 @@ def _error(status: Column, body: Column) -> Column:
 
 def with_results(docs: DataFrame) -> DataFrame:
     """Add ``error`` and the parsed ``results`` array (NULL on error)."""
-    df = docs.withColumn("error", _error(F.col("status"), F.col("body")))
+    df = spread(docs).withColumn("error", _error(F.col("status"), F.col("body")))
     return df.withColumn(
         "results", F.when(F.col("error").isNull(), F.from_json("body", LATEST_SCHEMA)["results"])
     ).drop("body")

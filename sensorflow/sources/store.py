@@ -102,10 +102,13 @@ class TableStore:
 
     def upsert(self, batch: DataFrame, load_time: Column | None = None) -> UpsertReport:
         """Merge a collapsed batch (one row per key, with ``load_order``) into the store."""
-        batch = batch.withColumn(PARTITION, month_of(F.col("dt")))
+        staging = self.staging_dir()
+        # The collapsed batch is written once, so listing its months and merging it do not recompute it.
+        batch = self.stage(batch.withColumn(PARTITION, month_of(F.col("dt"))), f"{staging}/batch")
         # The distinct months of a batch: at most one entry per calendar month it covers.
         months = [r[PARTITION] for r in batch.select(PARTITION).distinct().collect()]
         if not months:
+            self.remove_staging(staging)
             return UpsertReport()
         stored = self.read().where(F.col(PARTITION).isin(months))
         merged = merge_keyed(stored, batch.drop(PARTITION), self.keys, self.replaced,
@@ -118,11 +121,10 @@ class TableStore:
             F.count_if(F.col("_action") == "stale").alias("stale"),
         )
         staged = merged.drop("_action").withColumn(PARTITION, month_of(F.col("dt")))
-        staging = self.staging_dir()
-        staged.write.partitionBy(PARTITION).parquet(staging)
+        staged.write.partitionBy(PARTITION).parquet(f"{staging}/merged")
         counts = obs.get
         (
-            self.spark.read.parquet(staging)
+            self.spark.read.parquet(f"{staging}/merged")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PARTITION)

@@ -18,3 +18,18 @@ def register_views(spark: SparkSession, folder: str, names: list[str] | None = N
     """Register tables as temporary views under their own names, for SQL."""
     for name in names or STORED:
         read_table(spark, folder, name).createOrReplaceTempView(name)
+
+
+def spread(payloads: DataFrame) -> DataFrame:
+    """Spread a raw payload table over the cluster's task slots before parsing it.
+
+    Payload tables have few, large rows (one per downloaded file) that parsing
+    multiplies into thousands of rows each.  When they arrive in fewer
+    partitions than there are task slots (one row group holds many files),
+    a round-robin repartition of the raw rows keeps every core busy; it moves
+    the raw bytes once, which is small next to the parsed output.
+    """
+    slots = payloads.sparkSession.sparkContext.defaultParallelism
+    if payloads.rdd.getNumPartitions() >= slots:
+        return payloads
+    return payloads.repartition(slots)
