@@ -18,16 +18,21 @@ from pyspark.sql import functions as F
 RESULT_SCHEMA = "request_id bigint, url string, status int, body binary, error string, fetched_at timestamp_ntz"
 
 
-def http_get(url: str, timeout: float) -> tuple[int, bytes]:
-    """GET ``url``; returns (status, body).  HTTP errors keep their status and body."""
-    import urllib.error
-    import urllib.request
+def _http_get_factory() -> Callable[[str, float], tuple[int, bytes]]:
+    """Build the default GET function here, so it travels to executors by value."""
 
-    try:
-        with urllib.request.urlopen(url, timeout=timeout) as resp:
-            return resp.status, resp.read()
-    except urllib.error.HTTPError as err:
-        return err.code, err.read()
+    def http_get(url: str, timeout: float) -> tuple[int, bytes]:
+        """GET ``url``; returns (status, body).  HTTP errors keep their status and body."""
+        import urllib.error
+        import urllib.request
+
+        try:
+            with urllib.request.urlopen(url, timeout=timeout) as resp:
+                return resp.status, resp.read()
+        except urllib.error.HTTPError as err:
+            return err.code, err.read()
+
+    return http_get
 
 
 def weather_requests(ranges: DataFrame, base_url: str) -> DataFrame:
@@ -49,7 +54,7 @@ def latest_requests(cities: DataFrame, base_url: str) -> DataFrame:
 def fetch_payloads(requests: DataFrame, fetch: Callable[[str, float], tuple[int, bytes]] | None = None,
                    timeout: float = 60.0, tasks: int | None = None) -> DataFrame:
     """Fetch every request's URL on the executors; errors are kept per row, never raised."""
-    get = fetch or http_get
+    get = fetch or _http_get_factory()
 
     def run(batches):
         for pdf in batches:
