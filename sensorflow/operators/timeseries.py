@@ -27,9 +27,10 @@ def rolling_24h_mean(air: DataFrame) -> DataFrame:
     """
     base = air.select("station_code", "pollutant", "dt", "value").withColumn("_t", epoch_micros(F.col("dt")))
     base = base.withColumn("_day", F.floor(F.col("_t") / F.lit(DAY_US)))
-    own = base.withColumn("_bucket", F.col("_day")).withColumn("_own", F.lit(True))
-    ctx = base.withColumn("_bucket", F.col("_day") + 1).withColumn("_own", F.lit(False))
-    both = own.unionByName(ctx)
+    # One scan: each row goes to its own day (offset 0) and, as context, to the next day (offset 1).
+    both = base.withColumn("_offset", F.explode(F.array(F.lit(0), F.lit(1)))).select(
+        "*", (F.col("_day") + F.col("_offset")).alias("_bucket"), (F.col("_offset") == 0).alias("_own")
+    )
     w = (
         Window.partitionBy("station_code", "pollutant", "_bucket")
         .orderBy("_t")
