@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.arrays import size_or_zero
 from ..functions.numbers import decimal_comma_number
 from ..functions.text import header_name, label_before_unit, unit_in_parens
 from ..functions.times import parse_day_first, parse_iso_then_month_first
@@ -221,7 +222,7 @@ def export_load_counts(exports: DataFrame) -> DataFrame:
     per_line = _data_lines(exports).select(
         "export_id",
         F.col("dt").isNull().alias("bad"),
-        F.size("pollutant_cols").alias("n_cols"),
+        size_or_zero(F.col("pollutant_cols")).alias("n_cols"),
         F.when(
             F.col("dt").isNotNull(),
             F.size(F.filter(
@@ -237,7 +238,7 @@ def export_load_counts(exports: DataFrame) -> DataFrame:
     )
     cols = with_layout(exports).select(
         "export_id",
-        F.size(F.filter(F.col("columns"), lambda c: c["role"] == "pollutant")).cast("int").alias("pollutant_columns"),
+        size_or_zero(F.filter(F.col("columns"), lambda c: c["role"] == "pollutant")).cast("int").alias("pollutant_columns"),
     )
     out = cols.join(agg, "export_id", "left")
     data_lines = F.coalesce(F.col("data_lines"), F.lit(0)).cast("bigint")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.arrays import size_or_null, size_or_zero
 from ..functions.numbers import plain_number
 from ..functions.times import parse_iso_offset
 from .tables import spread
@@ -41,7 +42,7 @@ def scan_latest_docs(docs: DataFrame) -> DataFrame:
         "doc_id",
         F.col("location_pos").cast("int").alias("location_pos"),
         F.col("loc.location").alias("location"),
-        F.size("loc.measurements").cast("int").alias("n_measurements"),
+        size_or_null(F.col("loc.measurements")).cast("int").alias("n_measurements"),
     )
 
 
@@ -127,7 +128,7 @@ def latest_load_counts(docs: DataFrame) -> DataFrame:
         "doc_id",
         "status",
         "error",
-        count(F.coalesce(F.size("results"), F.lit(0))).alias("locations"),
+        count(size_or_zero(F.col("results"))).alias("locations"),
         count(F.size(ms)).alias("measurements"),
         count(F.size(kept)).alias("rows_submitted"),
         count(F.size(F.filter(kept, lambda m: plain_number(m["value"]).isNull()))).alias("null_values"),

@@ -78,3 +78,80 @@ def test_weather_payloads(spark, request, folder_fixture):
     cols = ["payload_id", "record_pos", "station_code", "dt", "temp_c", "umid_pct", "press_hpa", "wind_dir_deg",
             "wind_vel_mps", "rain_mm"]
     assert_rows(q.parse_weather_payloads(spark, folder), cols, rows)
+
+
+@pytest.mark.parametrize("folder_fixture", FOLDERS)
+def test_weather_records_choice_and_counts(spark, request, folder_fixture):
+    import json
+
+    folder = request.getfixturevalue(folder_fixture)
+    payloads = read_table(spark, folder, "weather_payloads").collect()
+    records, choice, counts = [], [], []
+    for p in payloads:
+        recs = None
+        if p["status"] == 200:
+            try:
+                recs = json.loads(p["body"])
+            except ValueError:
+                recs = None
+            if not isinstance(recs, list):
+                recs = None
+        error = "http_status" if p["status"] != 200 else ("not_json_array" if recs is None else None)
+        recs = recs or []
+        for pos, r in enumerate(recs):
+            records.append((p["payload_id"], pos, p["station_code"], {k: bf.json_text(v) for k, v in r.items()}))
+        keys = {k for r in recs for k in r}
+        if recs:
+            for measure, primary, fallback in bf.WEATHER_FIELDS:
+                field = primary if primary in keys else (fallback if fallback in keys else None)
+                choice.append((p["payload_id"], measure, field, primary in keys and fallback in keys))
+        parsed = len(bf.weather_rows(p["payload_id"], p["station_code"], p["status"], p["body"]))
+        long_code = p["station_code"] is not None and len(p["station_code"]) > 10
+        counts.append((p["payload_id"], p["status"], error, len(recs), len(recs) - parsed, parsed,
+                       parsed if long_code else 0))
+    got = sorted((r["payload_id"], r["record_pos"], r["station_code"], dict(r["fields"]))
+                 for r in q.scan_weather_records(spark, folder).collect())
+    assert got == sorted(records)
+    assert_rows(q.weather_field_choice(spark, folder), ["payload_id", "measure", "field", "mixed"], choice)
+    assert_rows(q.weather_load_counts(spark, folder),
+                ["payload_id", "status", "error", "records", "dropped_records", "rows_submitted", "rows_quarantined"],
+                counts)
+
+
+@pytest.mark.parametrize("folder_fixture", FOLDERS)
+def test_latest_counts_and_locations(spark, request, folder_fixture):
+    import json
+
+    folder = request.getfixturevalue(folder_fixture)
+    docs = read_table(spark, folder, "latest_docs").collect()
+    counts, locs = [], []
+    for d in docs:
+        js = None
+        if d["status"] == 200:
+            try:
+                js = json.loads(d["body"])
+            except ValueError:
+                js = None
+            if not isinstance(js, dict):
+                js = None
+        error = "http_status" if d["status"] != 200 else ("not_json" if js is None else None)
+        results = (js or {}).get("results") or []
+        for pos, loc in enumerate(results):
+            ms = loc.get("measurements")
+            locs.append((d["doc_id"], pos, loc.get("location"), None if ms is None else len(ms)))
+        rows = bf.latest_rows(d["doc_id"], d["station_code"], d["status"], d["body"])
+        n_meas = sum(len(loc.get("measurements") or []) for loc in results)
+        counts.append((d["doc_id"], d["status"], error, len(results), n_meas, len(rows),
+                       sum(1 for r in rows if r[7] is None)))
+    assert_rows(q.scan_latest_docs(spark, folder), ["doc_id", "location_pos", "location", "n_measurements"], locs)
+    assert_rows(q.latest_load_counts(spark, folder),
+                ["doc_id", "status", "error", "locations", "measurements", "rows_submitted", "null_values"], counts)
+
+
+@pytest.mark.parametrize("folder_fixture", FOLDERS)
+def test_unparsed_weather_records(spark, request, folder_fixture):
+    folder = request.getfixturevalue(folder_fixture)
+    parsed = {(r["payload_id"], r["record_pos"]) for r in q.parse_weather_payloads(spark, folder).collect()}
+    scanned = {(r["payload_id"], r["record_pos"]) for r in q.scan_weather_records(spark, folder).collect()}
+    unparsed = {(r["payload_id"], r["record_pos"]) for r in q.unparsed_weather_records(spark, folder).collect()}
+    assert unparsed == scanned - parsed
