@@ -18,6 +18,7 @@ from ..session import run_dir
 from ..sources import exports as ex
 from ..sources import latest as lt
 from ..sources import weather as wx
+from ..sources.reports import write_text_line
 from ..sources.store import TableStore
 from ..sources.tables import read_table, register_views
 from ..streaming import ingest_stream as st
@@ -119,7 +120,12 @@ def station_pollutant_corr(spark, folder, pollutant=DEFAULT_POLLUTANT):
 
 
 def write_corr_text(spark, folder, pollutant=DEFAULT_POLLUTANT):
-    return stats.write_corr_text(_air(spark, folder), _weather(spark, folder), pollutant)
+    """Write the correlation line as UTF-8 text into a run folder (nothing without pairs); return it."""
+    out = run_dir(spark, "corr-text")
+    wrote = write_text_line(stats.write_corr_text(_air(spark, folder), _weather(spark, folder), pollutant), out)
+    if wrote:
+        return spark.read.text(out).withColumnRenamed("value", "line")
+    return spark.createDataFrame([], "line string")
 
 
 def missing_weather_hours(spark, folder):
