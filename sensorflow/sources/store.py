@@ -77,7 +77,12 @@ class TableStore:
     # Writing ---------------------------------------------------------------
 
     def create(self, rows: DataFrame) -> "TableStore":
-        """Write an initial table (one row per key) into the store, replacing nothing else."""
+        """Write an initial table into the store, replacing nothing else.
+
+        Rows repeating a key are exact copies of one stored reading, so one row
+        per key is kept.
+        """
+        rows = rows.dropDuplicates(self.keys)
         df = with_order(rows.select(*self.columns, *(["load_order"] if "load_order" in rows.columns else [])))
         df = df.withColumn(PARTITION, month_of(F.col("dt")))
         df.write.mode("errorifexists").partitionBy(PARTITION).parquet(self.path)

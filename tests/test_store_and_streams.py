@@ -142,3 +142,9 @@ def test_refresh_report_and_second_run(spark, sf0001):
         assert second[t]["rows_inserted"] == 0
         assert second[t]["rows_total"] == first[t]["rows_total"]
         assert first[t]["rows_total"] >= first[t]["rows_inserted"]
+
+
+def test_create_keeps_one_row_per_key(spark):
+    copies = _stored(spark).unionByName(_stored(spark))
+    store = TableStore.air(spark, f"{_work()}/air").create(copies)
+    assert store.table().count() == 3
