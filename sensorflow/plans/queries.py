@@ -10,6 +10,7 @@ table after the load.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import aggregates as agg
 from ..operators import approx, clusters, conform, dedupe, joins, merge, quality, stats, timeseries
@@ -168,6 +169,13 @@ def station_clusters(spark, folder):
     return clusters.station_clusters(_air(spark, folder))
 
 
+def station_daily_profile(spark, folder):
+    """Mean value per air station, pollutant and hour of day, with its standard score across stations."""
+    return clusters.daily_profiles(_air(spark, folder)).select(
+        "station_code", "pollutant", F.col("hod").alias("hour_of_day"), "n", "mean_value", "z"
+    )
+
+
 def query_tables(spark, folder, sql=None, args=None):
     """Run SQL with named parameters over the stored tables, registered as views under their names."""
     register_views(spark, folder)

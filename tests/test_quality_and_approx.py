@@ -157,3 +157,11 @@ def test_corr_text_format(spark, request, folder_fixture):
     else:
         num = "nan" if corr["r"] is None else f"{corr['r']:.4f}"
         assert lines == [f"Correlação Pearson pm2_5 x Temperatura: {num}"]
+
+
+def test_station_daily_profile(spark, sf001):
+    con = duck(sf001)
+    cols, rows = ["station_code", "pollutant", "hour_of_day", "n", "mean_value"], con.execute(
+        "SELECT station_code, pollutant, hour(dt), count(value), avg(value) FROM air_readings "
+        "WHERE value IS NOT NULL GROUP BY 1, 2, 3").fetchall()
+    assert_rows(q.station_daily_profile(spark, sf001).drop("z"), cols, rows)
