@@ -148,3 +148,17 @@ def test_create_keeps_one_row_per_key(spark):
     copies = _stored(spark).unionByName(_stored(spark))
     store = TableStore.air(spark, f"{_work()}/air").create(copies)
     assert store.table().count() == 3
+
+
+def test_refresh_on_an_interval(spark, sf0001):
+    work = _work()
+    air = TableStore.air(spark, f"{work}/air").create(read_table(spark, sf0001, "air_readings"))
+    wx = TableStore.weather(spark, f"{work}/wx").create(read_table(spark, sf0001, "weather_readings"))
+
+    def inputs():
+        return tuple(read_table(spark, sf0001, n) for n in ("air_exports", "latest_docs", "weather_payloads"))
+
+    reports = ingest.run_refresh_every(air, wx, inputs, interval_minutes=0.001, runs=2)
+    assert len(reports) == 2
+    second = {r["table_name"]: r["rows_inserted"] for r in reports[1].collect()}
+    assert second == {"air_readings": 0, "weather_readings": 0}
