@@ -33,7 +33,6 @@ PARTITION = "month"
 class UpsertReport:
     """What one upsert did to the store."""
 
-    rows_submitted: int = 0
     keys_submitted: int = 0
     rows_inserted: int = 0
     rows_updated: int = 0
