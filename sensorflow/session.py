@@ -41,3 +41,24 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique sub-folder of the shared folder for one run."""
     return f"{shared_dir(spark)}/sensorflow/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def recommended_settings(total_cores: int) -> dict[str, str]:
+    """Session settings the jobs are tuned for on a cluster with ``total_cores`` task slots.
+
+    Adaptive execution re-plans joins and aggregations at run time from real
+    sizes: it coalesces small shuffle partitions, splits skewed join
+    partitions (a busy station or a crowded hour), and broadcasts a side only
+    when its measured size is under the threshold.  Three shuffle partitions
+    per core is a starting point that adaptive execution then merges; 256 MB
+    file splits keep scan tasks large enough for wide Parquet row groups.
+    """
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.shuffle.partitions": str(max(200, 3 * total_cores)),
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.session.timeZone": _UTC,
+    }

@@ -8,14 +8,20 @@ does not touch are never read or rewritten.  Each stored row keeps the arrival
 order of its last applied version, so replays and out-of-order micro-batches
 leave the table as a single ordered load would.
 
-Publishing replaces one month folder at a time and is not atomic across
-months; run one writer per store.
+With ``station_buckets`` above 1 the store is partitioned by month and by a
+hash bucket of the station code as well, so a correction for a few stations
+rewrites only their buckets of the touched months instead of the whole
+network's month.
+
+Publishing replaces one partition folder at a time and is not atomic across
+partitions; run one writer per store.
 """
 
 from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +33,7 @@ from ..schemas import (
 )
 
 PARTITION = "month"
+BUCKET = "station_bucket"
 
 
 @dataclass
@@ -44,21 +51,35 @@ class TableStore:
     """One keyed table under ``path``; see the module notes for the write protocol."""
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str], replaced: list[str],
-                 columns: list[str], defaults):
+                 columns: list[str], defaults, station_buckets: int = 1):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = keys
         self.replaced = replaced
         self.columns = columns
         self._defaults = defaults
+        self.station_buckets = station_buckets
+        self.partitions = [PARTITION] + ([BUCKET] if station_buckets > 1 else [])
 
     @classmethod
-    def air(cls, spark: SparkSession, path: str) -> "TableStore":
-        return cls(spark, path, AIR_KEYS, AIR_REPLACED, AIR_COLUMNS, air_defaults)
+    def air(cls, spark: SparkSession, path: str, station_buckets: int = 1) -> "TableStore":
+        return cls(spark, path, AIR_KEYS, AIR_REPLACED, AIR_COLUMNS, air_defaults, station_buckets)
 
     @classmethod
-    def weather(cls, spark: SparkSession, path: str) -> "TableStore":
-        return cls(spark, path, WEATHER_KEYS, WEATHER_MEASURES, WEATHER_COLUMNS, weather_defaults)
+    def weather(cls, spark: SparkSession, path: str, station_buckets: int = 1) -> "TableStore":
+        return cls(spark, path, WEATHER_KEYS, WEATHER_MEASURES, WEATHER_COLUMNS, weather_defaults, station_buckets)
+
+    def _with_partitions(self, df: DataFrame) -> DataFrame:
+        df = df.withColumn(PARTITION, month_of(F.col("dt")))
+        if self.station_buckets > 1:
+            df = df.withColumn(BUCKET, F.pmod(F.xxhash64("station_code"), F.lit(self.station_buckets)).cast("int"))
+        return df
+
+    def _only(self, parts: list) -> Column:
+        """A predicate on the partition columns that keeps exactly the listed partitions."""
+        if self.station_buckets <= 1:
+            return F.col(PARTITION).isin([p[0] for p in parts])
+        return reduce(lambda a, b: a | b, [(F.col(PARTITION) == m) & (F.col(BUCKET) == bkt) for m, bkt in parts])
 
     # Reading ---------------------------------------------------------------
 
@@ -83,8 +104,7 @@ class TableStore:
         """
         rows = rows.dropDuplicates(self.keys)
         df = with_order(rows.select(*self.columns, *(["load_order"] if "load_order" in rows.columns else [])))
-        df = df.withColumn(PARTITION, month_of(F.col("dt")))
-        df.write.mode("errorifexists").partitionBy(PARTITION).parquet(self.path)
+        self._with_partitions(df).write.mode("errorifexists").partitionBy(*self.partitions).parquet(self.path)
         return self
 
     def write_quarantine(self, rows: DataFrame) -> None:
@@ -108,14 +128,15 @@ class TableStore:
         """Merge a collapsed batch (one row per key, with ``load_order``) into the store."""
         staging = self.staging_dir()
         # The collapsed batch is written once, so listing its months and merging it do not recompute it.
-        batch = self.stage(batch.withColumn(PARTITION, month_of(F.col("dt"))), f"{staging}/batch")
-        # The distinct months of a batch: at most one entry per calendar month it covers.
-        months = [r[PARTITION] for r in batch.select(PARTITION).distinct().collect()]
-        if not months:
+        batch = self.stage(self._with_partitions(batch), f"{staging}/batch")
+        # The distinct partitions of a batch: at most one per calendar month (and station bucket) it covers.
+        parts = [tuple(r) for r in batch.select(*self.partitions).distinct().collect()]
+        if not parts:
             self.remove_staging(staging)
             return UpsertReport()
-        stored = self.read().where(F.col(PARTITION).isin(months))
-        merged = merge_keyed(stored, batch.drop(PARTITION), self.keys, self.replaced,
+        months = sorted({p[0] for p in parts})
+        stored = self.read().where(self._only(parts))
+        merged = merge_keyed(stored, batch.drop(*self.partitions), self.keys, self.replaced,
                              self._defaults(load_time if load_time is not None else F.current_timestamp()))
         obs = Observation("upsert")
         merged = merged.observe(
@@ -124,14 +145,14 @@ class TableStore:
             F.count_if(F.col("_action") == "updated").alias("updated"),
             F.count_if(F.col("_action") == "stale").alias("stale"),
         )
-        staged = merged.drop("_action").withColumn(PARTITION, month_of(F.col("dt")))
-        staged.write.partitionBy(PARTITION).parquet(f"{staging}/merged")
+        staged = self._with_partitions(merged.drop("_action"))
+        staged.write.partitionBy(*self.partitions).parquet(f"{staging}/merged")
         counts = obs.get
         (
             self.spark.read.parquet(f"{staging}/merged")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION)
+            .partitionBy(*self.partitions)
             .parquet(self.path)
         )
         _remove_own_folder(self.spark, staging)

@@ -162,3 +162,27 @@ def test_refresh_on_an_interval(spark, sf0001):
     assert len(reports) == 2
     second = {r["table_name"]: r["rows_inserted"] for r in reports[1].collect()}
     assert second == {"air_readings": 0, "weather_readings": 0}
+
+
+def test_station_buckets_rewrite_only_touched_buckets(spark, sf0001):
+    base = read_table(spark, sf0001, "air_readings")
+    bucketed = TableStore.air(spark, f"{_work()}/air", station_buckets=4).create(base)
+    plain = TableStore.air(spark, f"{_work()}/air", station_buckets=1).create(base)
+    month_dirs = sorted(d for d in os.listdir(bucketed.path) if d.startswith("month="))
+    row = base.orderBy("dt").first()
+    month = f"month={row['dt'].strftime('%Y-%m')}-01"
+    buckets = sorted(os.listdir(os.path.join(bucketed.path, month)))
+
+    def stamp(path):
+        return {f: os.stat(os.path.join(path, f)).st_mtime_ns for f in os.listdir(path)}
+
+    before = {b: stamp(os.path.join(bucketed.path, month, b)) for b in buckets}
+    fix = spark.createDataFrame([(1, row["station_code"], "Fixed", row["dt"], row["pollutant"], 1.5, "ppm")],
+                                INCOMING_SCHEMA)
+    ingest.load_air_batch(bucketed, fix)
+    ingest.load_air_batch(plain, fix)
+    after = {b: stamp(os.path.join(bucketed.path, month, b)) for b in buckets}
+    changed = [b for b in buckets if before[b] != after[b]]
+    assert len(changed) == 1 and len(buckets) > 1
+    assert sorted(d for d in os.listdir(bucketed.path) if d.startswith("month=")) == month_dirs
+    assert _without_created(bucketed.table()) == _without_created(plain.table())
