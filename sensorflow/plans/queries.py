@@ -116,6 +116,10 @@ def pollutant_weather_corr_matrix(spark, folder):
     return stats.pollutant_weather_corr_matrix(_air(spark, folder), _weather(spark, folder))
 
 
+
+def pollutant_weather_corr_matrix_by_station(spark, folder):
+    return stats.pollutant_weather_corr_matrix_by_station(_air(spark, folder), _weather(spark, folder))
+
 def station_pollutant_corr(spark, folder, pollutant=DEFAULT_POLLUTANT):
     return stats.station_pollutant_corr(_air(spark, folder), _weather(spark, folder), pollutant)
 
