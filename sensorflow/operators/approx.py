@@ -1,8 +1,10 @@
 """Approximate distinct counts and quantiles, sized for very large tables.
 
-``approx_count_distinct`` keeps a fixed-size HyperLogLog++ sketch per group and
-``percentile_approx`` a bounded Greenwald-Khanna summary, both merged across
-partitions, so memory per group does not grow with the data.
+``hll_sketch_agg`` keeps a fixed-size DataSketches HyperLogLog sketch per group
+and ``percentile_approx`` a bounded Greenwald-Khanna summary, both merged across
+partitions, so memory per group does not grow with the data.  While a group
+holds few distinct values the HLL sketch keeps one 26-bit hash per value
+instead of registers, so small counts come out exact.
 """
 
 from __future__ import annotations
@@ -13,8 +15,9 @@ from pyspark.sql import functions as F
 from ..functions.times import hour_of, month_of
 from .joins import pollutant_rows
 
-# Relative standard deviation of the distinct-count sketch (2^14 registers).
-DISTINCT_RSD = 0.01
+# log2 of the distinct-count sketch's register count: 2^14 registers, about
+# 0.8% relative standard error, at most 16 KiB per group.
+DISTINCT_LG_K = 14
 # Quantile summary accuracy: rank error at most n / ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
@@ -23,7 +26,7 @@ def approx_station_counts(air: DataFrame) -> DataFrame:
     """Per pollutant and month: exact rows and an approximate count of distinct stations."""
     return air.groupBy("pollutant", month_of(F.col("dt")).alias("month")).agg(
         F.count("*").alias("n_rows"),
-        F.approx_count_distinct("station_code", DISTINCT_RSD).alias("n_stations"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("station_code", DISTINCT_LG_K)).alias("n_stations"),
     )
 
 

@@ -44,6 +44,30 @@ def test_approx_station_counts(spark, request, folder_fixture):
         assert got[k][1] == s if s <= 10 else abs(got[k][1] - s) <= 0.05 * s
 
 
+def test_station_sketch_exact_when_small_and_close_when_large(spark):
+    """Built groups of 1..120 distinct codes (with copies, case and accent variants) and one of 20,000."""
+    from sensorflow.operators import approx
+
+    sizes = list(range(1, 121)) + [20_000]
+    rows = []
+    for i, n in enumerate(sizes):
+        month_dt = datetime(2000 + i // 12, i % 12 + 1, 3, 4)
+        codes = [f"S{k:05d}" for k in range(n - 2)] + ["é", "É"][: min(n, 2)]
+        rows += [(month_dt, "pm10", c, 1.0) for c in codes]
+        rows += [(month_dt, "pm10", codes[0], 2.0)] * 3
+    air = spark.createDataFrame(rows, "dt timestamp, pollutant string, station_code string, value double").repartition(8)
+    got = {(r["month"].year, r["month"].month): (r["n_rows"], r["n_stations"])
+           for r in approx.approx_station_counts(air).collect()}
+    assert len(got) == len(sizes)
+    for i, n in enumerate(sizes):
+        n_rows, n_stations = got[(2000 + i // 12, i % 12 + 1)]
+        assert n_rows == n + 3
+        if n <= 120:
+            assert n_stations == n
+        else:
+            assert abs(n_stations - n) <= 0.05 * n
+
+
 @pytest.mark.parametrize("folder_fixture", FOLDERS)
 def test_value_quantiles_within_rank_error(spark, request, folder_fixture):
     folder = request.getfixturevalue(folder_fixture)
