@@ -170,7 +170,7 @@ def hourly_mean_approx(spark, folder, pollutant=DEFAULT_POLLUTANT):
 
 
 def station_clusters(spark, folder):
-    return clusters.station_clusters(_air(spark, folder))
+    return clusters.station_clusters(_air(spark, folder), run_dir(spark, "station-clusters"))
 
 
 def station_daily_profile(spark, folder):

@@ -12,6 +12,7 @@ from sensorflow.operators.timeseries import weather_gap_fill
 from sensorflow.plans import queries as q
 from sensorflow.schemas import WEATHER_MEASURES
 from sensorflow.sources.tables import read_table
+from sensorflow.session import run_dir
 
 
 def _brute_fill(rows, max_gap):
@@ -75,7 +76,7 @@ def test_clusters_separate_known_profiles(spark):
                     level = 50.0 * math.exp(-((h - peak) ** 2) / 8.0) + float(rng.normal(0, 1))
                     rows.append((f"S{s}", t0 + timedelta(days=day, hours=h), p, level))
     air = spark.createDataFrame(rows, "station_code string, dt timestamp_ntz, pollutant string, value double")
-    got = {r["station_code"]: r["cluster"] for r in station_clusters(air, k=2).collect()}
+    got = {r["station_code"]: r["cluster"] for r in station_clusters(air, run_dir(spark, "clusters-test"), k=2).collect()}
     assert len(got) == 6
     assert got["S0"] == got["S1"] == got["S2"]
     assert got["S3"] == got["S4"] == got["S5"]
