@@ -19,6 +19,7 @@ partitions; run one writer per store.
 
 from __future__ import annotations
 
+import re
 import uuid
 from dataclasses import dataclass, field
 from functools import reduce
@@ -136,8 +137,13 @@ class TableStore:
             return UpsertReport()
         months = sorted({p[0] for p in parts})
         stored = self.read().where(self._only(parts))
+        # A staged batch within the broadcast limit is broadcast, so the touched
+        # months stream through the merge unshuffled; a larger one is joined
+        # with a shuffle of both sides.
+        small = _folder_bytes(self.spark, f"{staging}/batch") <= broadcast_limit(self.spark)
         merged = merge_keyed(stored, batch.drop(*self.partitions), self.keys, self.replaced,
-                             self._defaults(load_time if load_time is not None else F.current_timestamp()))
+                             self._defaults(load_time if load_time is not None else F.current_timestamp()),
+                             broadcast_batch=small)
         obs = Observation("upsert")
         merged = merged.observe(
             obs,
@@ -165,6 +171,27 @@ class TableStore:
         )
 
 
+_UNITS = {"": 1, "b": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40, "p": 1 << 50}
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's broadcast join limit in bytes (``spark.sql.autoBroadcastJoinThreshold``); -1 when off."""
+    raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10MB").strip().lower()
+    m = re.fullmatch(r"(-?\d+)\s*([kmgtp]?)b?", raw)
+    if not m:
+        return -1
+    n = int(m.group(1))
+    return n * _UNITS[m.group(2)] if n >= 0 else -1
+
+
+def _folder_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path``, read from the cluster file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getContentSummary(hpath).getLength()
+
+
 def _remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this process created, through the cluster file system."""
     jvm = getattr(spark.sparkContext, "_jvm", None)

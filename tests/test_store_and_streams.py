@@ -6,6 +6,7 @@ import os
 import tempfile
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from sensorflow.plans import ingest
@@ -114,6 +115,31 @@ def test_store_upsert_equals_lazy_merge(spark, sf001):
     assert _without_created(q.upsert_air(spark, sf001)) == _without_created(lazy)
 
 
+@pytest.mark.parametrize("folder_fixture", ["sf001", "odd"])
+def test_broadcast_merge_plan_equals_full_outer_join(spark, request, folder_fixture):
+    """Both join plans of the keyed merge give the same rows and actions, stale arrivals included."""
+    from sensorflow.operators.dedupe import dedupe_air
+    from sensorflow.operators.merge import air_defaults, merge_keyed, with_order
+    from sensorflow.schemas import AIR_KEYS, AIR_REPLACED
+
+    folder = request.getfixturevalue(folder_fixture)
+    batch = dedupe_air(read_table(spark, folder, "air_incoming"))
+    # Half of the stored rows carry a recent arrival order, so some incoming rows lose as stale.
+    order = F.struct(F.lit(datetime(2100, 1, 1)).cast("timestamp_ntz").alias("t"), F.lit(0).cast("bigint").alias("id"),
+                     F.lit(0).cast("bigint").alias("p1"), F.lit(0).cast("bigint").alias("p2"))
+    stored = with_order(read_table(spark, folder, "air_readings").dropDuplicates(AIR_KEYS))
+    stored = stored.withColumn("load_order", F.when(F.xxhash64("station_code", "dt") % 2 == 0, order))
+    load_time = F.lit(datetime(2024, 6, 1)).cast("timestamp")
+
+    def rows(broadcast):
+        df = merge_keyed(stored, batch, AIR_KEYS, AIR_REPLACED, air_defaults(load_time), broadcast_batch=broadcast)
+        return sorted((tuple(r) for r in df.select(*[c for c in df.columns if c != "load_order"]).collect()), key=repr)
+
+    got, want = rows(True), rows(False)
+    assert got == want
+    assert {r[-1] for r in want} >= {"inserted", "updated", "stale", "unchanged"}
+
+
 def test_stream_hourly_mean_equals_batch(spark, sf0001):
     from sensorflow.operators.aggregates import hourly_mean
 
