@@ -111,8 +111,13 @@ def upsert_weather(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 def _key_match(stored: DataFrame, batch: DataFrame, keys: list[str], compared: list[str]) -> DataFrame:
     """Batch keys with whether each is stored and whether its compared values differ (NULL equals NULL)."""
-    s = stored.select(*keys, F.struct(*compared).alias("_old"), F.lit(True).alias("_stored"))
-    j = batch.select(*keys, F.struct(*compared).alias("_new")).join(s, keys, "left")
+    n = batch.select(*keys, F.struct(*compared).alias("_new"))
+    # Stored rows are first cut to the batch's keys with a semi join, whose build
+    # side is the batch: Spark broadcasts a batch under its size limit and the
+    # stored table streams through unshuffled.  Only the hits meet the batch.
+    hits = stored.join(n.select(*keys), keys, "left_semi")
+    s = hits.select(*keys, F.struct(*compared).alias("_old"), F.lit(True).alias("_stored"))
+    j = n.join(s, keys, "left")
     return j.select(
         *keys,
         F.coalesce(F.col("_stored"), F.lit(False)).alias("stored"),
