@@ -137,10 +137,12 @@ class TableStore:
             return UpsertReport()
         months = sorted({p[0] for p in parts})
         stored = self.read().where(self._only(parts))
-        # A staged batch within the broadcast limit is broadcast, so the touched
+        # A staged batch within the broadcast limit (its files weighed as Spark
+        # weighs them for its own broadcast choice) is broadcast, so the touched
         # months stream through the merge unshuffled; a larger one is joined
         # with a shuffle of both sides.
-        small = _folder_bytes(self.spark, f"{staging}/batch") <= broadcast_limit(self.spark)
+        factor = float(self.spark.conf.get("spark.sql.sources.fileCompressionFactor", "1.0"))
+        small = _folder_bytes(self.spark, f"{staging}/batch") * factor <= broadcast_limit(self.spark)
         merged = merge_keyed(stored, batch.drop(*self.partitions), self.keys, self.replaced,
                              self._defaults(load_time if load_time is not None else F.current_timestamp()),
                              broadcast_batch=small)
