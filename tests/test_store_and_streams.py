@@ -108,11 +108,20 @@ def test_air_batch_stream_equals_batch_upsert(spark, sf0001):
     assert _without_created(store.table()) == expected
 
 
-def test_store_upsert_equals_lazy_merge(spark, sf001):
+@pytest.mark.parametrize("limit", [None, "-1"])
+def test_store_upsert_equals_lazy_merge(spark, sf001, limit):
+    """The store's merge equals the lazy merge with the batch broadcast (default limit) and without (-1)."""
     from sensorflow.operators.merge import upsert_air
 
-    lazy = upsert_air(read_table(spark, sf001, "air_readings"), read_table(spark, sf001, "air_incoming"))
-    assert _without_created(q.upsert_air(spark, sf001)) == _without_created(lazy)
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    try:
+        if limit is not None:
+            spark.conf.set(key, limit)
+        lazy = upsert_air(read_table(spark, sf001, "air_readings"), read_table(spark, sf001, "air_incoming"))
+        assert _without_created(q.upsert_air(spark, sf001)) == _without_created(lazy)
+    finally:
+        spark.conf.set(key, before)
 
 
 @pytest.mark.parametrize("folder_fixture", ["sf001", "odd"])
@@ -212,3 +221,16 @@ def test_station_buckets_rewrite_only_touched_buckets(spark, sf0001):
     assert len(changed) == 1 and len(buckets) > 1
     assert sorted(d for d in os.listdir(bucketed.path) if d.startswith("month=")) == month_dirs
     assert _without_created(bucketed.table()) == _without_created(plain.table())
+
+
+def test_broadcast_limit_reads_the_session_setting(spark):
+    from sensorflow.sources.store import broadcast_limit
+
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    try:
+        for raw, want in [("10485760b", 10 << 20), ("20MB", 20 << 20), ("512k", 512 << 10), ("100", 100), ("-1", -1)]:
+            spark.conf.set(key, raw)
+            assert broadcast_limit(spark) == want
+    finally:
+        spark.conf.set(key, before)
