@@ -146,10 +146,14 @@ def _cut(text: str, spans) -> str:
     return "".join(out) + text[at:]
 
 
-@F.pandas_udf("string")
-def cut_spans(texts: pd.Series, spans: pd.Series) -> pd.Series:
+def cut_spans(text: Column, spans: Column) -> Column:
     """Texts without the given word ranges."""
-    return pd.Series([t if t is None or not len(s) else _cut(t, s) for t, s in zip(texts, spans)], dtype=object)
+
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, found: pd.Series) -> pd.Series:
+        return pd.Series([t if t is None or not len(s) else _cut(t, s) for t, s in zip(texts, found)], dtype=object)
+
+    return cut(text, spans)
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, remove: str = "documents", size: int = WINDOW) -> DataFrame:
@@ -163,5 +167,5 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, remove: str = "document
     found = find_benchmark(docs, benchmark, size)
     if remove == "documents":
         return found.where(F.size("found.spans") == 0).select("row.*")
-    text = F.when(F.size("found.spans") == 0, F.col("row.text")).otherwise(cut_spans("row.text", "found.spans"))
+    text = F.when(F.size("found.spans") == 0, F.col("row.text")).otherwise(cut_spans(F.col("row.text"), F.col("found.spans")))
     return found.select(F.col("row").withField("text", text).alias("row")).select("row.*")

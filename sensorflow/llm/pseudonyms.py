@@ -78,14 +78,19 @@ def _refilled(text: Column, digits: Column) -> Column:
     return F.array_join(F.transform(F.sequence(F.lit(1), F.length(text)), place), "")
 
 
+def _valid(digits: Column) -> Column:
+    """Whether the last digit is the right check digit of a card number."""
+    return F.call_function("luhn_check", digits)
+
+
 def _card(found: Column, key: str) -> Column:
     """A card number with a right check digit becomes another; other numbers stay."""
     def other(digits: Column) -> Column:
         body = permuted(F.substr(digits, F.lit(1), F.length(digits) - 1), DIGITS, key, "card")
         return _named(body, lambda b: F.filter(F.transform(
-            F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(b, d.cast("string"))), F.luhn_check)[0])
+            F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(b, d.cast("string"))), _valid)[0])
 
-    return _named(_digits(found), lambda d: F.when(F.luhn_check(d), _refilled(found, other(d))).otherwise(found))
+    return _named(_digits(found), lambda d: F.when(_valid(d), _refilled(found, other(d))).otherwise(found))
 
 
 def _phone(found: Column, key: str) -> Column:
