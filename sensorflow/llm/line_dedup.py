@@ -49,8 +49,9 @@ def remove_repeated_lines(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     windows = staged(packed.select("doc", F.explode(_windows(F.col("row.text"), size)).alias("w"))
                      .select("doc", "w.*"), "line-windows")
     place = F.struct("doc", "lines")
-    repeated = (windows.groupBy("k1", "k2").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                .where("first != last").drop("last"))
+    # written first, so that Spark can split the join where one window is very frequent
+    repeated = staged(windows.groupBy("k1", "k2").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                      .where("first != last").drop("last"), "repeated-windows")
     later = windows.join(repeated, ["k1", "k2"]).where(place > F.col("first"))
     covered = later.groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_set("lines"))).alias("covered"))
     joined = packed.join(covered.withColumnRenamed("doc", "cut"), F.col("doc").eqNullSafe(F.col("cut")), "left")

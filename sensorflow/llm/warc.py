@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import datasource as ds
 from pyspark.sql import functions as F
 
+from sensorflow.llm.staging import staged
 from sensorflow.session import run_dir
 
 SCHEMA = ("record_id string, record_type string, target_uri string, date string, payload_digest string, "
@@ -295,8 +296,10 @@ def archive_pages(pages: DataFrame, least_bytes: int = 1000) -> str:
     folder = run_dir(pages.sparkSession, "warc")
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     records = pages.select("page_id", "url", payload.alias("payload")).withColumn("digest", F.sha1("payload"))
-    stored = (records.where(F.octet_length("payload") >= least_bytes).groupBy("digest")
-              .agg(F.max("page_id").alias("stored"), F.min("page_id").alias("least")).where("stored != least").drop("least"))
+    # written first, so that Spark can split the join where one payload is very frequent
+    stored = staged(records.where(F.octet_length("payload") >= least_bytes).groupBy("digest")
+                    .agg(F.max("page_id").alias("stored"), F.min("page_id").alias("least")).where("stored != least").drop("least"),
+                    "stored-pages")
     revisit = F.col("page_id") < F.col("stored")
 
     def urn(page_id):
