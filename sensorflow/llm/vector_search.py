@@ -23,9 +23,11 @@ from sensorflow.llm.staging import staged
 NEAREST = 20
 RECALL = 0.96
 BRANCHES = 8
-# The tree is fitted to about SAMPLE vectors; a leaf holds at most LEAF of them.
+# The tree is fitted to about SAMPLE vectors; a leaf holds at least about LEAF of them, and in a small table more:
+# with leaves of some times sqrt(rows) vectors, choosing leaves and searching them cost about the same.
 SAMPLE = 20_000
 LEAF = 40
+LEAF_ROOTS = 8
 # Queries that are also searched exactly, to learn how many leaves to visit.
 CALIBRATION = 256
 # Most vectors, and most queries, of a leaf that meet in one task.
@@ -195,8 +197,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, most: int = NEAREST, recall:
     share = min(1.0, SAMPLE / size["count"])
     sample = rows.where(F.pmod(F.xxhash64("vec_id", F.lit("tree")), F.lit(1_000_000)) < share * 1_000_000)
     sample = sample.orderBy("vec_id").limit(2 * SAMPLE).select("vector").toPandas()
+    leaf_size = max(LEAF, int(LEAF_ROOTS * len(sample) / size["count"]**0.5))
     tree = Tree()
-    tree.grow(_matrix(sample["vector"]) if len(sample) else np.zeros((1, size["size"])), np.random.default_rng(3), LEAF, BRANCHES)
+    tree.grow(_matrix(sample["vector"]) if len(sample) else np.zeros((1, size["size"])), np.random.default_rng(3), leaf_size, BRANCHES)
     shared = spark.sparkContext.broadcast(tree)
 
     @F.pandas_udf("bigint")
