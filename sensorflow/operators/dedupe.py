@@ -30,6 +30,7 @@ def seq_order(seq: Column) -> Column:
         seq.cast("bigint").alias("id"),
         F.lit(0).cast("bigint").alias("p1"),
         F.lit(0).cast("bigint").alias("p2"),
+        F.lit(None).cast("string").alias("stream"),
     )
 
 

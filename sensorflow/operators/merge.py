@@ -21,7 +21,8 @@ from ..schemas import (
 )
 from .dedupe import DEDUPE_AIR_BATCH_SQL, DEDUPE_WEATHER_BATCH_SQL, dedupe_air, dedupe_weather
 
-ORDER_TYPE = "struct<t:timestamp_ntz,id:bigint,p1:bigint,p2:bigint>"
+# ``stream`` names the stream that a row came with; it is NULL for rows of a batch load.
+ORDER_TYPE = "struct<t:timestamp_ntz,id:bigint,p1:bigint,p2:bigint,stream:string>"
 
 
 def air_defaults(load_time: Column) -> dict[str, Column]:
@@ -72,9 +73,9 @@ def merge_keyed(stored: DataFrame, batch: DataFrame, keys: list[str], replaced:
     else:
         j = s.join(n, keys, "full_outer")
     old, new = F.col("_s"), F.col("_n")
-    take_new = new.isNotNull() & (
-        old.isNull() | old["load_order"].isNull() | (new["load_order"] >= old["load_order"])
-    )
+    # orders of different loads can't be compared: only a micro-batch of the same stream can be late
+    late = (new["load_order"]["stream"] == old["load_order"]["stream"]) & (new["load_order"] < old["load_order"])
+    take_new = new.isNotNull() & ~F.coalesce(late, F.lit(False))
     action = (
         F.when(old.isNull(), F.lit("inserted"))
         .when(new.isNull(), F.lit("unchanged"))

@@ -7,7 +7,7 @@ instead of landing in one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.times import epoch_micros, hour_of
@@ -15,6 +15,8 @@ from ..schemas import WEATHER_MEASURES
 
 DAY_US = 86_400_000_000
 HOUR_US = 3_600_000_000
+# Sentinel that some weather stations store for a missing measure.
+MISSING = -9999.0
 
 
 def rolling_24h_mean(air: DataFrame) -> DataFrame:
@@ -49,8 +51,9 @@ def weather_gap_fill(weather: DataFrame, max_gap_hours: int = 3) -> DataFrame:
 
     A gap of at most ``max_gap_hours`` missing hours between two present hours
     is filled hour by hour, each measure interpolated between its values at the
-    neighbouring hours (NULL if either neighbour is NULL).  Longer gaps stay
-    open.  Present hours are returned as stored, averaged if an hour holds
+    neighbouring hours (NULL if either neighbour is NULL or the sentinel -9999).
+    Wind direction turns the shorter way round, and stays NULL between opposite
+    winds.  Longer gaps stay open.  Present hours are returned as stored, averaged if an hour holds
     several rows; ``filled`` tells the two apart.
     """
     hourly = weather.groupBy("station_code", hour_of(F.col("dt")).alias("hr")).agg(
@@ -68,10 +71,18 @@ def weather_gap_fill(weather: DataFrame, max_gap_hours: int = 3) -> DataFrame:
     )
     gaps = gaps.withColumn("_k", F.explode(F.sequence(F.lit(1), F.col("_steps").cast("int") - 1)))
     frac = F.col("_k") / F.col("_steps")
+
+    def between(measure: str) -> Column:
+        a, b = (F.nullif(F.col(c), F.lit(MISSING)) for c in (measure, f"_next_{measure}"))
+        if measure != "wind_dir_deg":
+            return a + (b - a) * frac
+        turn = F.pmod(b - a + 180, F.lit(360.0)) - 180
+        return F.when(turn != -180, F.pmod(a + turn * frac, F.lit(360.0)))
+
     filled = gaps.select(
         "station_code",
         (F.col("hr") + F.make_dt_interval(hours=F.col("_k"))).alias("hr"),
-        *[(F.col(m) + (F.col(f"_next_{m}") - F.col(m)) * frac).alias(m) for m in WEATHER_MEASURES],
+        *[between(m).alias(m) for m in WEATHER_MEASURES],
         F.lit(True).alias("filled"),
     )
     present = hourly.withColumn("filled", F.lit(False))

@@ -108,15 +108,23 @@ def weather_candidates_from_batch(incoming: DataFrame) -> DataFrame:
     )
 
 
-def load_candidates(store: TableStore, candidates: DataFrame, table_name: str) -> LoadReport:
-    """Stage, quarantine, collapse and upsert candidate rows into ``store``."""
+def load_candidates(store: TableStore, candidates: DataFrame, table_name: str, stream: str | None = None,
+                    load_id: str | None = None) -> LoadReport:
+    """Stage, quarantine, collapse and upsert candidate rows into ``store``.
+
+    A load replaces what is stored.  Only between micro-batches of one
+    ``stream`` does the later arrival win.  A load that runs again under the
+    same ``load_id`` replaces its quarantined rows.
+    """
+    if stream is not None:
+        candidates = candidates.withColumn("load_order", F.col("load_order").withField("stream", F.lit(stream)))
     staging = store.staging_dir()
     rows = store.stage(candidates, f"{staging}/rows")
     counts = rows.agg(
         F.count_if(F.col("reason").isNull()).alias("ok"), F.count_if(F.col("reason").isNotNull()).alias("bad")
     ).first()
     if counts["bad"]:
-        store.write_quarantine(rows.where(F.col("reason").isNotNull()))
+        store.write_quarantine(rows.where(F.col("reason").isNotNull()), load_id)
     ok = rows.where(F.col("reason").isNull())
     batch = latest_per_key(ok, store.keys, store.replaced, F.col("load_order")).drop("n_rows")
     report: UpsertReport = store.upsert(batch) if counts["ok"] else UpsertReport()

@@ -209,6 +209,7 @@ def export_load_order(rows: DataFrame) -> Column:
         rows["export_id"].cast("bigint").alias("id"),
         rows["column_no"].cast("bigint").alias("p1"),
         rows["line_no"].cast("bigint").alias("p2"),
+        F.lit(None).cast("string").alias("stream"),
     )
 
 

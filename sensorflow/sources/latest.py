@@ -22,9 +22,7 @@ LATEST_SCHEMA = (
 
 
 def _error(status: Column, body: Column) -> Column:
-    parsed = F.call_function("try_parse_json", body)
-    is_object = F.coalesce(F.startswith(F.call_function("schema_of_variant", parsed), F.lit("OBJECT")), F.lit(False))
-    return F.when(status != 200, F.lit("http_status")).when(~is_object, F.lit("not_json"))
+    return F.when(status != 200, F.lit("http_status")).when(F.json_object_keys(body).isNull(), F.lit("not_json"))
 
 
 def with_results(docs: DataFrame) -> DataFrame:
@@ -70,14 +68,6 @@ def flatten_measurements(docs: DataFrame) -> DataFrame:
     )
 
 
-def _air_row_parts(m: Column) -> dict[str, Column]:
-    return {
-        "dt": parse_iso_offset(m["lastUpdated"]),
-        "pollutant": F.lower(m["parameter"]),
-        "value": plain_number(m["value"]),
-    }
-
-
 def parse_latest_docs(docs: DataFrame) -> DataFrame:
     """Air rows from documents: parsed time, lower-cased parameter, numeric value.
 
@@ -105,6 +95,7 @@ def latest_load_order(rows: DataFrame) -> Column:
         rows["doc_id"].cast("bigint").alias("id"),
         rows["location_pos"].cast("bigint").alias("p1"),
         rows["measurement_pos"].cast("bigint").alias("p2"),
+        F.lit(None).cast("string").alias("stream"),
     )
 
 

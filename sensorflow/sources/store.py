@@ -108,9 +108,10 @@ class TableStore:
         self._with_partitions(df).write.mode("errorifexists").partitionBy(*self.partitions).parquet(self.path)
         return self
 
-    def write_quarantine(self, rows: DataFrame) -> None:
-        """Append rows held back by validation, with their reason, beside the table."""
-        rows.write.mode("append").parquet(self.quarantine_path())
+    def write_quarantine(self, rows: DataFrame, load_id: str | None = None) -> None:
+        """Write rows held back by validation, with their reason, beside the table, in a part for each load."""
+        part = load_id or uuid.uuid4().hex
+        rows.write.mode("overwrite").parquet(f"{self.quarantine_path()}/load={part}")
 
     def staging_dir(self) -> str:
         """A new hidden folder inside the store for one run's intermediate files."""

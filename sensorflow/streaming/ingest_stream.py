@@ -12,6 +12,7 @@ and the table itself.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,8 +63,11 @@ def upsert_stream(stream: DataFrame, store: TableStore, to_candidates: Callable[
     without it, it processes what is available and stops.
     """
 
+    # the checkpoint folder stays with a stream over restarts, so it names the stream
+    name = hashlib.sha1(checkpoint.encode()).hexdigest()[:16]
+
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        load_candidates(store, to_candidates(batch), table_name)
+        load_candidates(store, to_candidates(batch), table_name, name, f"{name}-{epoch_id}")
         if after_batch is not None:
             after_batch(batch, epoch_id)
 

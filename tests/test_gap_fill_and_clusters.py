@@ -6,6 +6,7 @@ import math
 from datetime import datetime, timedelta
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from sensorflow.operators.clusters import station_clusters
 from sensorflow.operators.timeseries import weather_gap_fill
@@ -15,6 +16,16 @@ from sensorflow.sources.tables import read_table
 from sensorflow.session import run_dir
 
 
+def _between(measure, a, b, share):
+    if measure == "wind_dir_deg":
+        if abs(a - b) == 180:
+            return None
+        if abs(a - b) > 180:
+            a, b = (a + 360, b) if a < b else (a, b + 360)
+        return (a + (b - a) * share) % 360
+    return a + (b - a) * share
+
+
 def _brute_fill(rows, max_gap):
     """rows: {(station, hour): [measures]} of present hours -> filled rows {(station, hour): [measures]}."""
     out = {}
@@ -28,7 +39,8 @@ def _brute_fill(rows, max_gap):
             if 1 < steps <= max_gap + 1:
                 for k in range(1, steps):
                     out[(s, h0 + timedelta(hours=k))] = [
-                        None if a is None or b is None else a + (b - a) * k / steps for a, b in zip(v0, v1)
+                        None if None in (a, b) or -9999 in (a, b) else _between(m, a, b, k / steps)
+                        for m, a, b in zip(WEATHER_MEASURES, v0, v1)
                     ]
     return out
 
@@ -81,3 +93,14 @@ def test_clusters_separate_known_profiles(spark):
     assert got["S0"] == got["S1"] == got["S2"]
     assert got["S3"] == got["S4"] == got["S5"]
     assert got["S0"] != got["S3"]
+
+
+def test_gap_fill_skips_the_sentinel_and_turns_the_short_way(spark):
+    rows = [("M1", datetime(2024, 1, 1, 0), -9999.0, 350.0), ("M1", datetime(2024, 1, 1, 2), 20.0, 10.0),
+            ("M1", datetime(2024, 1, 1, 4), 24.0, 40.0)]
+    wx = spark.createDataFrame(rows, "station_code string, dt timestamp_ntz, temp_c double, wind_dir_deg double")
+    for m in WEATHER_MEASURES:
+        if m not in wx.columns:
+            wx = wx.withColumn(m, F.lit(1.0))
+    got = {r["hr"].hour: (r["temp_c"], r["wind_dir_deg"]) for r in weather_gap_fill(wx).where("filled").collect()}
+    assert got == {1: (None, 0.0), 3: (22.0, 25.0)}

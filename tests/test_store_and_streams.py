@@ -73,14 +73,48 @@ def test_only_touched_months_are_rewritten(spark):
     assert files(jan) == before
 
 
-def test_out_of_order_arrival_keeps_latest(spark):
+def _reading(spark, seq, value):
+    return spark.createDataFrame([(seq, "S1", "N", datetime(2024, 2, 1, 1), "co", value, "ppm")], INCOMING_SCHEMA)
+
+
+def _value(store):
+    return store.table().where(F.col("dt") == datetime(2024, 2, 1, 1)).first()["value"]
+
+
+def test_late_micro_batch_of_a_stream_loses(spark):
+    store = TableStore.air(spark, f"{_work()}/air").create(_stored(spark))
+    for seq, value in ((9, 9.0), (5, 5.0)):
+        ingest.load_candidates(store, ingest.air_candidates_from_batch(_reading(spark, seq, value)), "air_readings", "s1")
+    assert _value(store) == 9.0
+
+
+def test_later_load_wins_whatever_its_order(spark):
+    """A restarted seq, and a batch after a stream, replace what is stored."""
     store = TableStore.air(spark, f"{_work()}/air").create(_stored(spark))
-    late = spark.createDataFrame([(9, "S1", "Late", datetime(2024, 2, 1, 1), "co", 9.0, "ppm")], INCOMING_SCHEMA)
-    early = spark.createDataFrame([(5, "S1", "Early", datetime(2024, 2, 1, 1), "co", 5.0, "ppm")], INCOMING_SCHEMA)
-    ingest.load_air_batch(store, late)
-    ingest.load_air_batch(store, early)
-    row = store.table().where(F.col("dt") == datetime(2024, 2, 1, 1)).first()
-    assert (row["station_name"], row["value"]) == ("Late", 9.0)
+    ingest.load_air_batch(store, _reading(spark, 500, 1.5))
+    ingest.load_air_batch(store, _reading(spark, 1, 2.5))
+    assert _value(store) == 2.5
+    ingest.load_candidates(store, ingest.air_candidates_from_batch(_reading(spark, 900, 3.5)), "air_readings", "s1")
+    ingest.load_air_batch(store, _reading(spark, 2, 4.5))
+    assert _value(store) == 4.5
+
+
+def test_older_document_loaded_later_wins(spark):
+    store = TableStore.air(spark, f"{_work()}/air").create(_stored(spark))
+    body = ('{"results": [{"location": "L", "measurements": [{"parameter": "co", "value": %s, "unit": "ppm", '
+            '"lastUpdated": "2024-02-01T01:00:00+00:00"}]}]}')
+    schema = "doc_id bigint, station_code string, fetched_at timestamp_ntz, status int, body string"
+    for day, value in ((3, 7.5), (2, 8.5)):
+        ingest.load_air_latest(store, spark.createDataFrame([(1, "S1", datetime(2024, 2, day), 200, body % value)], schema))
+    assert _value(store) == 8.5
+
+
+def test_replayed_micro_batch_keeps_one_quarantined_row(spark):
+    store = TableStore.air(spark, f"{_work()}/air").create(_stored(spark))
+    bad = spark.createDataFrame([(4, "S1", "x", datetime(2024, 2, 1, 4), "a" * 17, 1.0, None)], INCOMING_SCHEMA)
+    for _ in range(2):
+        ingest.load_candidates(store, ingest.air_candidates_from_batch(bad), "air_readings", "s1", "s1-0")
+    assert spark.read.parquet(store.quarantine_path()).count() == 1
 
 
 def _without_created(df):
@@ -133,9 +167,10 @@ def test_broadcast_merge_plan_equals_full_outer_join(spark, request, folder_fixt
 
     folder = request.getfixturevalue(folder_fixture)
     batch = dedupe_air(read_table(spark, folder, "air_incoming"))
+    batch = batch.withColumn("load_order", F.col("load_order").withField("stream", F.lit("s1")))
     # Half of the stored rows carry a recent arrival order, so some incoming rows lose as stale.
     order = F.struct(F.lit(datetime(2100, 1, 1)).cast("timestamp_ntz").alias("t"), F.lit(0).cast("bigint").alias("id"),
-                     F.lit(0).cast("bigint").alias("p1"), F.lit(0).cast("bigint").alias("p2"))
+                     F.lit(0).cast("bigint").alias("p1"), F.lit(0).cast("bigint").alias("p2"), F.lit("s1").alias("stream"))
     stored = with_order(read_table(spark, folder, "air_readings").dropDuplicates(AIR_KEYS))
     stored = stored.withColumn("load_order", F.when(F.xxhash64("station_code", "dt") % 2 == 0, order))
     load_time = F.lit(datetime(2024, 6, 1)).cast("timestamp")
