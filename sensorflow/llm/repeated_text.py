@@ -277,11 +277,12 @@ def _resolved(contested: DataFrame, docs: DataFrame, size: int) -> DataFrame:
 def repeated_spans(docs: DataFrame, size: int) -> DataFrame:
     """(doc, spans) from (doc, text): stretches that occur again; spans may overlap."""
     found = staged(docs.mapInPandas(_scan(size), ANCHORS), "anchors")
-    again = found.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor")
+    # keys are written before a join on them, so that Spark can split it where one anchor is very frequent
+    again = staged(found.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor"), "anchor-keys")
     found = staged(found.join(again, "anchor"), "repeated-anchors")
     regions = staged(found.groupBy("anchor", "region").agg(
         F.count("*").alias("count"), F.min(F.struct("doc", "lo", "ahead", "n")).alias("one")), "regions")
-    shared = regions.groupBy("anchor").agg(F.count("*").alias("regions")).where("regions > 1")
+    shared = staged(regions.groupBy("anchor").agg(F.count("*").alias("regions")).where("regions > 1"), "anchor-keys")
     contested = regions.join(shared.withColumn("crowded", F.col("regions") > CROWD).drop("regions"), "anchor")
     copied = regions.where("count > 1").select(
         "anchor", "region", F.lit(0).alias("first"), (F.col("one.n") - 1).alias("last"))
