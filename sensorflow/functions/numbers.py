@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # An optional sign, digits and an optional '.' fraction; nothing else counts as a number.
 PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
+# Spark's spelling of a very small or large JSON number that is read as text, as in 2.0E-5.
+JSON_EXPONENT = r"^-?[1-9]\.[0-9]+E-?[0-9]+$"
+
 
 def plain_number(c: Column) -> Column:
     """The double spelled by a plain decimal string; NULL for anything else.
@@ -17,6 +20,11 @@ def plain_number(c: Column) -> Column:
     return F.when(c.rlike(PLAIN_DECIMAL), c.try_cast("double"))
 
 
+def json_number(c: Column) -> Column:
+    """The double of a JSON number read as text, or of a plain decimal string; NULL for anything else."""
+    return F.when(c.rlike(PLAIN_DECIMAL) | c.rlike(JSON_EXPONENT), c.try_cast("double"))
+
+
 def decimal_comma_number(c: Column, decimal: str = ",", thousands: str = ".") -> Column:
     """Read a locale-formatted number: every thousands mark removed, the decimal mark made '.'.
 

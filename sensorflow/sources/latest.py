@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.arrays import size_or_null, size_or_zero
-from ..functions.numbers import plain_number
+from ..functions.numbers import json_number
 from ..functions.times import parse_iso_offset
 from .tables import spread
 
@@ -81,7 +81,7 @@ def parse_latest_docs(docs: DataFrame) -> DataFrame:
         F.col("location").alias("station_name"),
         parse_iso_offset(F.col("last_updated")).alias("dt"),
         F.lower("parameter").alias("pollutant"),
-        plain_number(F.col("value_text")).alias("value"),
+        json_number(F.col("value_text")).alias("value"),
         "unit",
         "fetched_at",
     )
@@ -122,5 +122,5 @@ def latest_load_counts(docs: DataFrame) -> DataFrame:
         count(size_or_zero(F.col("results"))).alias("locations"),
         count(F.size(ms)).alias("measurements"),
         count(F.size(kept)).alias("rows_submitted"),
-        count(F.size(F.filter(kept, lambda m: plain_number(m["value"]).isNull()))).alias("null_values"),
+        count(F.size(F.filter(kept, lambda m: json_number(m["value"]).isNull()))).alias("null_values"),
     )

@@ -155,3 +155,25 @@ def test_unparsed_weather_records(spark, request, folder_fixture):
     scanned = {(r["payload_id"], r["record_pos"]) for r in q.scan_weather_records(spark, folder).collect()}
     unparsed = {(r["payload_id"], r["record_pos"]) for r in q.unparsed_weather_records(spark, folder).collect()}
     assert unparsed == scanned - parsed
+
+
+def test_json_values_of_any_size(spark):
+    """Small and large numbers are read, number-like text with an exponent is not; odd documents are still read."""
+    from datetime import datetime
+
+    from sensorflow.sources.latest import parse_latest_docs
+    from sensorflow.sources.weather import parse_weather_payloads
+
+    values = ["0.00002", "12345678.5", '"1e-5"', '"12.5"', "3"]
+    ms = ", ".join('{"parameter": "co", "value": %s, "unit": "u", "lastUpdated": "2024-02-01T01:00:00+00:00"}' % v for v in values)
+    body = '{"meta": 1, "meta": 2, "results": [{"location": "L", "measurements": [%s]}]}' % ms
+    docs = spark.createDataFrame([(1, "S1", datetime(2024, 2, 1), 200, body)],
+                                 "doc_id bigint, station_code string, fetched_at timestamp_ntz, status int, body string")
+    got = parse_latest_docs(docs).orderBy("measurement_pos").collect()
+    assert [r["value"] for r in got] == [0.00002, 12345678.5, None, 12.5, 3.0]
+
+    body = '[null, {"DT_MEDICAO": "2024-02-01", "HR_MEDICAO": "0100", "CHUVA": 0.00002}]'
+    payloads = spark.createDataFrame([(1, "M1", datetime(2024, 2, 1), 200, body)],
+                                     "payload_id bigint, station_code string, fetched_at timestamp_ntz, status int, body string")
+    rows = parse_weather_payloads(payloads).collect()
+    assert [(r["dt"], r["rain_mm"]) for r in rows] == [(datetime(2024, 2, 1, 1), 0.00002)]
