@@ -1,12 +1,10 @@
 """Keyed upsert of a collapsed batch into a stored table, as a lazy DataFrame.
 
-The merge matches rows on the key (``merge_keyed`` has two join plans, chosen
-by the batch's size).  An incoming row replaces the stored row's replaceable
-columns (an incoming NULL overwrites) when the stored row has no recorded
-arrival order or an order that is not later; the kept
-columns (flags, source, creation time) survive every update.  Keeping the
-arrival order with each row is what lets micro-batches arrive out of order and
-be replayed without changing the result.
+An incoming row replaces the stored row's replaceable columns (an incoming
+NULL overwrites), unless both came with the same stream and the stored one
+arrived later; the kept columns (flags, source, creation time) survive every
+update.  Keeping the arrival order with each row is what lets micro-batches
+arrive out of order and be replayed without changing the result.
 """
 
 from __future__ import annotations
@@ -47,31 +45,23 @@ def with_order(stored: DataFrame) -> DataFrame:
 
 
 def merge_keyed(stored: DataFrame, batch: DataFrame, keys: list[str], replaced: list[str],
-                defaults: dict[str, Column], broadcast_batch: bool = False) -> DataFrame:
+                defaults: dict[str, Column]) -> DataFrame:
     """Merge ``batch`` (one row per key, with ``load_order``) into ``stored``.
 
     Returns every key of either side with the table's columns, ``load_order``
     and ``_action``: 'inserted', 'updated', 'stale' (an older arrival that lost
     to the stored row) or 'unchanged'.
 
-    By default the two sides meet in one full outer join, which shuffles both
-    and suits a batch of any size.  Pass ``broadcast_batch=True`` only for a
-    batch whose size has been checked against the broadcast limit: the stored
-    rows then take their incoming row in a left join against the broadcast
-    batch, so the stored side streams through without a shuffle, and the
-    incoming keys that matched no stored row are found among the batch alone.
+    Stored rows take their incoming row in a left join; incoming keys without a
+    stored row are added.  In both joins over the stored rows the batch is the
+    side that Spark may broadcast, so a small batch leaves them unshuffled.
     """
     kept = list(defaults)
     s = with_order(stored).select(*keys, F.struct(*replaced, *kept, "load_order").alias("_s"))
     n = batch.select(*keys, F.struct(*replaced, "load_order").alias("_n"))
-    if broadcast_batch:
-        stored_side = s.join(F.broadcast(n), keys, "left")
-        matched = stored_side.where(F.col("_n").isNotNull()).select(*keys)
-        new_only = n.join(F.broadcast(matched), keys, "left_anti").select(
-            *keys, F.lit(None).cast(s.schema["_s"].dataType).alias("_s"), "_n")
-        j = stored_side.unionByName(new_only)
-    else:
-        j = s.join(n, keys, "full_outer")
+    hits = stored.select(*keys).join(n.select(*keys), keys, "left_semi")
+    new_only = n.join(hits, keys, "left_anti").select(*keys, F.lit(None).cast(s.schema["_s"].dataType).alias("_s"), "_n")
+    j = s.join(n, keys, "left").unionByName(new_only)
     old, new = F.col("_s"), F.col("_n")
     # orders of different loads can't be compared: only a micro-batch of the same stream can be late
     late = (new["load_order"]["stream"] == old["load_order"]["stream"]) & (new["load_order"] < old["load_order"])

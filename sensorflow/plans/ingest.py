@@ -129,8 +129,7 @@ def load_candidates(store: TableStore, candidates: DataFrame, table_name: str, s
     batch = latest_per_key(ok, store.keys, store.replaced, F.col("load_order")).drop("n_rows")
     report: UpsertReport = store.upsert(batch) if counts["ok"] else UpsertReport()
     store.remove_staging(staging)
-    total = store.read().count()
-    return LoadReport(table_name, counts["ok"], report.rows_inserted, report.rows_updated, counts["bad"], total)
+    return LoadReport(table_name, counts["ok"], report.rows_inserted, report.rows_updated, counts["bad"], store.count())
 
 
 def load_air_exports(store: TableStore, exports: DataFrame) -> LoadReport:

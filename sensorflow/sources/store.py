@@ -1,20 +1,21 @@
-"""A keyed table stored as Parquet partitioned by calendar month.
-
-An upsert reads only the months its batch touches (partition pruning), merges
-them with the batch, stages the merged months in a hidden folder of the store
-(which also cuts the lineage back to the source), and then replaces exactly
-those month partitions with a dynamic partition overwrite.  Months the batch
-does not touch are never read or rewritten.  Each stored row keeps the arrival
-order of its last applied version, so replays and out-of-order micro-batches
-leave the table as a single ordered load would.
-
-With ``station_buckets`` above 1 the store is partitioned by month and by a
-hash bucket of the station code as well, so a correction for a few stations
-rewrites only their buckets of the touched months instead of the whole
-network's month.
-
-Publishing replaces one partition folder at a time and is not atomic across
-partitions; run one writer per store.
+"""A keyed table stored as Parquet, one folder per calendar month and load.
+
+    <path>/data/load=<id>/month=<month>/...    rows, written once and never changed
+    <path>/state/version=<n>/                  which load holds each month after the n-th change
+
+An upsert reads only the months its batch touches, merges them with the batch,
+writes them once into a folder of their own, and then publishes a new version
+of the state.  Readers see the table before or after a load, never half of it,
+and a load that fails leaves the table as it was.  Two writers at once can't
+both publish: the second finds its version taken and fails.  Each stored row
+keeps the arrival order of its last applied version, so replays and
+out-of-order micro-batches leave the table as a single ordered load would.
+
+With ``station_buckets`` above 1 each month is split by a hash bucket of the
+station code as well, so a correction for a few stations rewrites only their
+buckets of the touched months instead of the whole network's month.
+
+Replaced folders stay, for readers of older versions; ``superseded`` lists them.
 """
 
 from __future__ import annotations
@@ -22,19 +23,19 @@ from __future__ import annotations
 import re
 import uuid
 from dataclasses import dataclass, field
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegerType, StructType
 
 from ..functions.times import month_of
-from ..operators.merge import merge_keyed, with_order, air_defaults, weather_defaults
-from ..schemas import (
-    AIR_COLUMNS, AIR_KEYS, AIR_REPLACED, WEATHER_COLUMNS, WEATHER_KEYS, WEATHER_MEASURES,
-)
+from ..operators.merge import ORDER_TYPE, air_defaults, merge_keyed, weather_defaults, with_order
+from ..schemas import AIR_KEYS, AIR_REPLACED, AIR_SCHEMA, WEATHER_KEYS, WEATHER_MEASURES, WEATHER_SCHEMA
 
 PARTITION = "month"
 BUCKET = "station_bucket"
+# One row per month (and station bucket); every row repeats the table's row count.
+STATE = "month date, station_bucket int, load string, rows_total bigint"
 
 
 @dataclass
@@ -49,26 +50,30 @@ class UpsertReport:
 
 
 class TableStore:
-    """One keyed table under ``path``; see the module notes for the write protocol."""
+    """One keyed table under ``path``; see the module notes for its layout."""
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str], replaced: list[str],
-                 columns: list[str], defaults, station_buckets: int = 1):
+                 schema: StructType, defaults, station_buckets: int = 1):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = keys
         self.replaced = replaced
-        self.columns = columns
+        self.columns = schema.names
         self._defaults = defaults
         self.station_buckets = station_buckets
         self.partitions = [PARTITION] + ([BUCKET] if station_buckets > 1 else [])
+        order = StructType.fromDDL(f"load_order {ORDER_TYPE}")
+        self._schema = StructType([*schema.fields, *order.fields]).add(PARTITION, DateType())
+        if station_buckets > 1:
+            self._schema = self._schema.add(BUCKET, IntegerType())
 
     @classmethod
     def air(cls, spark: SparkSession, path: str, station_buckets: int = 1) -> "TableStore":
-        return cls(spark, path, AIR_KEYS, AIR_REPLACED, AIR_COLUMNS, air_defaults, station_buckets)
+        return cls(spark, path, AIR_KEYS, AIR_REPLACED, AIR_SCHEMA, air_defaults, station_buckets)
 
     @classmethod
     def weather(cls, spark: SparkSession, path: str, station_buckets: int = 1) -> "TableStore":
-        return cls(spark, path, WEATHER_KEYS, WEATHER_MEASURES, WEATHER_COLUMNS, weather_defaults, station_buckets)
+        return cls(spark, path, WEATHER_KEYS, WEATHER_MEASURES, WEATHER_SCHEMA, weather_defaults, station_buckets)
 
     def _with_partitions(self, df: DataFrame) -> DataFrame:
         df = df.withColumn(PARTITION, month_of(F.col("dt")))
@@ -76,36 +81,78 @@ class TableStore:
             df = df.withColumn(BUCKET, F.pmod(F.xxhash64("station_code"), F.lit(self.station_buckets)).cast("int"))
         return df
 
-    def _only(self, parts: list) -> Column:
-        """A predicate on the partition columns that keeps exactly the listed partitions."""
-        if self.station_buckets <= 1:
-            return F.col(PARTITION).isin([p[0] for p in parts])
-        return reduce(lambda a, b: a | b, [(F.col(PARTITION) == m) & (F.col(BUCKET) == bkt) for m, bkt in parts])
+    # State -------------------------------------------------------------------
+
+    def version(self) -> int:
+        """Number of the newest published version."""
+        files = self.spark.read.schema(STATE).parquet(f"{self.path}/state").inputFiles()
+        return max(int(re.search(r"/version=(\d+)/", f)[1]) for f in files)
+
+    def _state(self, version: int) -> list[Row]:
+        """The months (and station buckets) of a version: as many as the calendar span holds, whatever the data."""
+        return self.spark.read.schema(STATE).parquet(f"{self.path}/state/version={version}").collect()
 
-    # Reading ---------------------------------------------------------------
+    def _publish(self, version: int, state: list[Row]) -> None:
+        """Make ``state`` the table, in one file that appears whole."""
+        self.spark.createDataFrame(state, STATE).coalesce(1).write.parquet(f"{self.path}/state/version={version}")
 
-    def read(self) -> DataFrame:
-        """All stored rows with ``load_order`` and the ``month`` partition column."""
-        return self.spark.read.parquet(self.path)
+    def _folder(self, part: Row) -> str:
+        bucket = f"/{BUCKET}={part[BUCKET]}" if self.station_buckets > 1 else ""
+        return f"{self.path}/data/load={part['load']}/{PARTITION}={part[PARTITION]}{bucket}"
+
+    def _rows(self, state: list[Row]) -> DataFrame:
+        if not state:
+            return self.spark.createDataFrame([], self._schema)
+        reader = self.spark.read.schema(self._schema).option("basePath", f"{self.path}/data")
+        return reader.parquet(*map(self._folder, state)).select(*self._schema.names)
+
+    # Reading -----------------------------------------------------------------
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """All rows of the newest (or the given) version, with ``load_order`` and the partition columns."""
+        return self._rows(self._state(self.version() if version is None else version))
 
     def table(self) -> DataFrame:
         """The table as users see it: its own columns only."""
         return self.read().select(*self.columns)
 
+    def count(self) -> int:
+        """Rows of the table, as counted by its loads."""
+        return max((p["rows_total"] for p in self._state(self.version())), default=0)
+
+    def superseded(self) -> list[str]:
+        """Folders that only older versions read; delete them once no reader needs those versions."""
+        states = self.spark.read.schema(STATE).parquet(f"{self.path}/state").select(PARTITION, BUCKET, "load").distinct()
+        current = set(map(self._folder, self._state(self.version())))
+        return sorted(set(map(self._folder, states.collect())) - current)
+
     def quarantine_path(self) -> str:
         return f"{self.path}_quarantine"
 
-    # Writing ---------------------------------------------------------------
+    # Writing -----------------------------------------------------------------
 
-    def create(self, rows: DataFrame) -> "TableStore":
-        """Write an initial table into the store, replacing nothing else.
+    def _write(self, rows: DataFrame) -> str:
+        """Write rows with their partition columns as a new load, each month by as many tasks as its size needs."""
+        load = f"l{uuid.uuid4().hex}"
+        grouped = rows.hint("rebalance", *map(F.col, self.partitions))
+        grouped.write.partitionBy(*self.partitions).parquet(f"{self.path}/data/load={load}")
+        return load
 
-        Rows repeating a key are exact copies of one stored reading, so one row
-        per key is kept.
+    def create(self, rows: DataFrame, has_copies: bool = False) -> "TableStore":
+        """Write an initial table into the store; fails if the store exists.
+
+        ``rows`` holds one row per key.  With ``has_copies`` repeated keys are
+        first reduced to one row each, which takes another shuffle of the table.
         """
-        rows = rows.dropDuplicates(self.keys)
+        if has_copies:
+            rows = rows.dropDuplicates(self.keys)
         df = with_order(rows.select(*self.columns, *(["load_order"] if "load_order" in rows.columns else [])))
-        self._with_partitions(df).write.mode("errorifexists").partitionBy(*self.partitions).parquet(self.path)
+        seen = Observation("create")
+        load = self._write(self._with_partitions(df).observe(seen, F.count(F.lit(1)).alias("n")))
+        total = seen.get["n"]
+        written = self.spark.read.schema(self._schema).parquet(f"{self.path}/data/load={load}")
+        parts = written.select(*self.partitions).distinct().collect() if total else []
+        self._publish(0, [Row(p[0], p[1] if len(p) > 1 else None, load, total) for p in parts])
         return self
 
     def write_quarantine(self, rows: DataFrame, load_id: str | None = None) -> None:
@@ -132,69 +179,32 @@ class TableStore:
         # The collapsed batch is written once, so listing its months and merging it do not recompute it.
         batch = self.stage(self._with_partitions(batch), f"{staging}/batch")
         # The distinct partitions of a batch: at most one per calendar month (and station bucket) it covers.
-        parts = [tuple(r) for r in batch.select(*self.partitions).distinct().collect()]
-        if not parts:
+        touched = {(p[0], p[1] if len(p) > 1 else None) for p in batch.select(*self.partitions).distinct().collect()}
+        if not touched:
             self.remove_staging(staging)
             return UpsertReport()
-        months = sorted({p[0] for p in parts})
-        stored = self.read().where(self._only(parts))
-        # A staged batch within the broadcast limit (its files weighed as Spark
-        # weighs them for its own broadcast choice) is broadcast, so the touched
-        # months stream through the merge unshuffled; a larger one is joined
-        # with a shuffle of both sides.
-        factor = float(self.spark.conf.get("spark.sql.sources.fileCompressionFactor", "1.0"))
-        small = _folder_bytes(self.spark, f"{staging}/batch") * factor <= broadcast_limit(self.spark)
+        version = self.version()
+        state = self._state(version)
+        stored = self._rows([p for p in state if (p[PARTITION], p[BUCKET]) in touched])
         merged = merge_keyed(stored, batch.drop(*self.partitions), self.keys, self.replaced,
-                             self._defaults(load_time if load_time is not None else F.current_timestamp()),
-                             broadcast_batch=small)
-        obs = Observation("upsert")
-        merged = merged.observe(
-            obs,
-            F.count_if(F.col("_action") == "inserted").alias("inserted"),
-            F.count_if(F.col("_action") == "updated").alias("updated"),
-            F.count_if(F.col("_action") == "stale").alias("stale"),
-        )
-        staged = self._with_partitions(merged.drop("_action"))
-        staged.write.partitionBy(*self.partitions).parquet(f"{staging}/merged")
-        counts = obs.get
-        (
-            self.spark.read.parquet(f"{staging}/merged")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*self.partitions)
-            .parquet(self.path)
-        )
-        _remove_own_folder(self.spark, staging)
+                             self._defaults(load_time if load_time is not None else F.current_timestamp()))
+        seen = Observation("upsert")
+        merged = merged.observe(seen, *(F.count_if(F.col("_action") == a).alias(a) for a in ("inserted", "updated", "stale")))
+        load = self._write(self._with_partitions(merged.drop("_action")))
+        counts = seen.get
+        total = max((p["rows_total"] for p in state), default=0) + counts["inserted"]
+        kept = [(p[PARTITION], p[BUCKET], p["load"]) for p in state if (p[PARTITION], p[BUCKET]) not in touched]
+        self._publish(version + 1, [Row(*p, total) for p in kept + [(*t, load) for t in touched]])
+        self.remove_staging(staging)
         return UpsertReport(
             keys_submitted=counts["inserted"] + counts["updated"] + counts["stale"],
             rows_inserted=counts["inserted"],
             rows_updated=counts["updated"] + counts["stale"],
             rows_stale=counts["stale"],
-            months_rewritten=sorted(str(m) for m in months),
+            months_rewritten=sorted({str(month) for month, _ in touched}),
         )
 
 
-_UNITS = {"": 1, "b": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40, "p": 1 << 50}
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast join limit in bytes (``spark.sql.autoBroadcastJoinThreshold``); -1 when off."""
-    raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10MB").strip().lower()
-    m = re.fullmatch(r"(-?\d+)\s*([kmgtp]?)b?", raw)
-    if not m:
-        return -1
-    n = int(m.group(1))
-    return n * _UNITS[m.group(2)] if n >= 0 else -1
-
-
-def _folder_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the files under ``path``, read from the cluster file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getContentSummary(hpath).getLength()
-
-
 def _remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this process created, through the cluster file system."""
     jvm = getattr(spark.sparkContext, "_jvm", None)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 from datetime import datetime
 
@@ -24,6 +23,15 @@ def _work():
     return tempfile.mkdtemp(prefix="sensorflow-test-")
 
 
+def _files_of(store):
+    """The current data files of each month (and station bucket)."""
+    out = {}
+    for f in store.read().inputFiles():
+        folder = f.partition("/load=")[2].partition("/")[2].rpartition("/")[0]
+        out.setdefault(folder, set()).add(f)
+    return out
+
+
 def _stored(spark):
     rows = [
         ("S1", "Old", datetime(2024, 2, 1, 1), "co", 10.0, "ppm", 1, "MANUAL", T0),
@@ -61,16 +69,51 @@ def test_upsert_rules(spark):
 
 def test_only_touched_months_are_rewritten(spark):
     store = TableStore.air(spark, f"{_work()}/air").create(_stored(spark))
-    jan = os.path.join(store.path, "month=2024-01-01")
-
-    def files(d):
-        return {f: os.stat(os.path.join(d, f)).st_mtime_ns for f in os.listdir(d)}
-
-    before = files(jan)
+    before = _files_of(store)
     incoming = spark.createDataFrame([(1, "S1", "N", datetime(2024, 2, 1, 1), "co", 1.0, "ppm")], INCOMING_SCHEMA)
     rep = ingest.load_air_batch(store, incoming)
     assert rep.rows_updated == 1
-    assert files(jan) == before
+    after = _files_of(store)
+    assert after["month=2024-01-01"] == before["month=2024-01-01"]
+    assert after["month=2024-02-01"].isdisjoint(before["month=2024-02-01"])
+    assert [f.split("/")[-1] for f in store.superseded()] == ["month=2024-02-01"]
+    assert store.read(0).where("value = 10").count() == 1  # the version before is still whole
+
+
+def test_failed_publish_leaves_the_table(spark, monkeypatch):
+    """A load that dies after writing its months changes nothing, and can run again."""
+    store = TableStore.air(spark, f"{_work()}/air").create(_stored(spark))
+    before = sorted(map(tuple, store.table().collect()))
+
+    def fail(*_):
+        raise OSError("made up for the test")
+
+    with monkeypatch.context() as m, pytest.raises(OSError):
+        m.setattr(store, "_publish", fail)
+        ingest.load_air_batch(store, _reading(spark, 1, 2.5))
+    assert sorted(map(tuple, store.table().collect())) == before
+    ingest.load_air_batch(store, _reading(spark, 1, 2.5))
+    assert _value(store) == 2.5
+
+
+def test_many_months_and_buckets(spark):
+    """24 months by 16 station buckets: planning a load must not grow with a predicate per partition."""
+    rows = spark.range(24 * 600).select(
+        F.concat(F.lit("S"), F.col("id") % 600).alias("station_code"), F.lit("N").alias("station_name"),
+        F.expr("cast(add_months(date'2023-01-15', cast(id div 600 as int)) as timestamp_ntz)").alias("dt"),
+        F.lit("co").alias("pollutant"), F.lit(1.0).alias("value"), F.lit("ppm").alias("unit"),
+        F.lit(None).cast("tinyint").alias("valid_flag"), F.lit("AGENCY").alias("source"), F.lit(T0).alias("created_at"))
+    store = TableStore.air(spark, f"{_work()}/air", station_buckets=16).create(rows)
+    report = ingest.load_air_batch(store, rows.select(F.monotonically_increasing_id().alias("seq"), *AIR_SCHEMA.names[:6])
+                                   .withColumn("value", F.lit(2.0)))
+    assert (report.rows_updated, report.rows_inserted, report.rows_total) == (14400, 0, 14400)
+    assert store.table().agg(F.sum("value")).first()[0] == 28800.0
+
+
+def test_empty_store_takes_rows(spark):
+    store = TableStore.air(spark, f"{_work()}/air").create(_stored(spark).limit(0))
+    assert (store.count(), store.table().count()) == (0, 0)
+    assert ingest.load_air_batch(store, _reading(spark, 1, 2.5)).rows_total == 1
 
 
 def _reading(spark, seq, value):
@@ -159,8 +202,8 @@ def test_store_upsert_equals_lazy_merge(spark, sf001, limit):
 
 
 @pytest.mark.parametrize("folder_fixture", ["sf001", "odd"])
-def test_broadcast_merge_plan_equals_full_outer_join(spark, request, folder_fixture):
-    """Both join plans of the keyed merge give the same rows and actions, stale arrivals included."""
+def test_merge_equals_full_outer_join(spark, request, folder_fixture):
+    """The keyed merge, with and without broadcasting, and a plain full outer join give the same rows and actions, stale arrivals included."""
     from sensorflow.operators.dedupe import dedupe_air
     from sensorflow.operators.merge import air_defaults, merge_keyed, with_order
     from sensorflow.schemas import AIR_KEYS, AIR_REPLACED
@@ -175,12 +218,26 @@ def test_broadcast_merge_plan_equals_full_outer_join(spark, request, folder_fixt
     stored = stored.withColumn("load_order", F.when(F.xxhash64("station_code", "dt") % 2 == 0, order))
     load_time = F.lit(datetime(2024, 6, 1)).cast("timestamp")
 
-    def rows(broadcast):
-        df = merge_keyed(stored, batch, AIR_KEYS, AIR_REPLACED, air_defaults(load_time), broadcast_batch=broadcast)
+    def rows(limit):
+        spark.conf.set(key, limit)
+        df = merge_keyed(stored, batch, AIR_KEYS, AIR_REPLACED, air_defaults(load_time))
         return sorted((tuple(r) for r in df.select(*[c for c in df.columns if c != "load_order"]).collect()), key=repr)
 
-    got, want = rows(True), rows(False)
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    try:
+        got, want = rows("10MB"), rows("-1")
+    finally:
+        spark.conf.set(key, before)
     assert got == want
+    s, n = stored.alias("s"), batch.alias("n")
+    late = F.coalesce(F.col("n.load_order") < F.col("s.load_order"), F.lit(False))
+    action = (F.when(F.col("s.dt").isNull(), "inserted").when(F.col("n.dt").isNull(), "unchanged")
+              .when(late, "stale").otherwise("updated"))
+    value = F.when(action.isin("inserted", "updated"), F.col("n.value")).otherwise(F.col("s.value"))
+    plain = s.join(n, [F.col(f"s.{k}") == F.col(f"n.{k}") for k in AIR_KEYS], "full_outer").select(
+        *(F.coalesce(f"s.{k}", f"n.{k}") for k in AIR_KEYS), value, action)
+    assert sorted(((*r[:3], r[4], r[-1]) for r in want), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
     assert {r[-1] for r in want} >= {"inserted", "updated", "stale", "unchanged"}
 
 
@@ -216,7 +273,7 @@ def test_refresh_report_and_second_run(spark, sf0001):
 
 def test_create_keeps_one_row_per_key(spark):
     copies = _stored(spark).unionByName(_stored(spark))
-    store = TableStore.air(spark, f"{_work()}/air").create(copies)
+    store = TableStore.air(spark, f"{_work()}/air").create(copies, has_copies=True)
     assert store.table().count() == 3
 
 
@@ -238,34 +295,14 @@ def test_station_buckets_rewrite_only_touched_buckets(spark, sf0001):
     base = read_table(spark, sf0001, "air_readings")
     bucketed = TableStore.air(spark, f"{_work()}/air", station_buckets=4).create(base)
     plain = TableStore.air(spark, f"{_work()}/air", station_buckets=1).create(base)
-    month_dirs = sorted(d for d in os.listdir(bucketed.path) if d.startswith("month="))
     row = base.orderBy("dt").first()
-    month = f"month={row['dt'].strftime('%Y-%m')}-01"
-    buckets = sorted(os.listdir(os.path.join(bucketed.path, month)))
-
-    def stamp(path):
-        return {f: os.stat(os.path.join(path, f)).st_mtime_ns for f in os.listdir(path)}
-
-    before = {b: stamp(os.path.join(bucketed.path, month, b)) for b in buckets}
+    before = _files_of(bucketed)
     fix = spark.createDataFrame([(1, row["station_code"], "Fixed", row["dt"], row["pollutant"], 1.5, "ppm")],
                                 INCOMING_SCHEMA)
     ingest.load_air_batch(bucketed, fix)
     ingest.load_air_batch(plain, fix)
-    after = {b: stamp(os.path.join(bucketed.path, month, b)) for b in buckets}
-    changed = [b for b in buckets if before[b] != after[b]]
-    assert len(changed) == 1 and len(buckets) > 1
-    assert sorted(d for d in os.listdir(bucketed.path) if d.startswith("month=")) == month_dirs
+    after = _files_of(bucketed)
+    changed = [folder for folder in before if before[folder] != after[folder]]
+    assert after.keys() == before.keys()
+    assert len(changed) == 1 and changed[0].startswith(f"month={row['dt'].strftime('%Y-%m')}-01/")
     assert _without_created(bucketed.table()) == _without_created(plain.table())
-
-
-def test_broadcast_limit_reads_the_session_setting(spark):
-    from sensorflow.sources.store import broadcast_limit
-
-    key = "spark.sql.autoBroadcastJoinThreshold"
-    before = spark.conf.get(key)
-    try:
-        for raw, want in [("10485760b", 10 << 20), ("20MB", 20 << 20), ("512k", 512 << 10), ("100", 100), ("-1", -1)]:
-            spark.conf.set(key, raw)
-            assert broadcast_limit(spark) == want
-    finally:
-        spark.conf.set(key, before)
