@@ -13,17 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import aggregates as agg
-from ..operators import approx, clusters, conform, dedupe, joins, merge, quality, stats, timeseries
-from ..schemas import AIR_COLUMNS, WEATHER_COLUMNS
+from ..operators import approx, clusters, conform, dedupe, joins, labels, merge, quality, rose, stats, timeseries, validity
 from ..session import run_dir
 from ..sources import exports as ex
 from ..sources import latest as lt
 from ..sources import weather as wx
-from ..sources.reports import write_text_line
+from ..sources.reports import write_csv_report, write_text_line
 from ..sources.store import TableStore
 from ..sources.tables import read_table, register_views
 from ..streaming import ingest_stream as st
-from . import ingest, report
+from . import history, ingest, report
 
 DEFAULT_POLLUTANT = "pm2_5"
 DEFAULT_AIR_STATION = "39990001"
@@ -133,6 +132,10 @@ def write_corr_text(spark, folder, pollutant=DEFAULT_POLLUTANT):
     return spark.createDataFrame([], "line string")
 
 
+def pollution_rose(spark, folder):
+    return rose.pollution_rose(_air(spark, folder), _weather(spark, folder))
+
+
 def missing_weather_hours(spark, folder):
     return quality.missing_weather_hours(_weather(spark, folder))
 
@@ -347,6 +350,35 @@ def refresh_tables(spark, folder):
     )
 
 
+def load_history(spark, folder):
+    """What each raw payload does to the stored tables when loaded in turn."""
+    return history.load_history(_air(spark, folder), _weather(spark, folder), *(
+        read_table(spark, folder, name) for name in ("air_exports", "latest_docs", "weather_payloads")))
+
+
+# Rewrites of the air table -----------------------------------------------------
+
+def flag_air_readings(spark, folder):
+    """Fill empty validity flags in a copy of the air table, with a report per pollutant and reason."""
+    work = run_dir(spark, "flag-air")
+    validity.flag_air_readings(_air(spark, folder)).write.parquet(f"{work}/flagged")
+    flagged = spark.read.parquet(f"{work}/flagged")
+    TableStore.air(spark, f"{work}/air_readings").create(flagged)
+    write_csv_report(validity.flag_report(flagged), f"{work}/report")
+    return flagged.select("station_code", "dt", "pollutant", "value", "valid_flag", "reason")
+
+
+def merge_label_variants(spark, folder):
+    """Give spellings of one pollutant a common label in a copy of the air table, with a report per old label."""
+    work, air = run_dir(spark, "merge-labels"), _air(spark, folder)
+    names = labels.common_labels(air)
+    labels.merge_label_variants(air, names).write.parquet(f"{work}/merged")
+    merged = spark.read.parquet(f"{work}/merged")
+    TableStore.air(spark, f"{work}/air_readings").create(merged)
+    write_csv_report(labels.relabel_report(names, merged), f"{work}/report")
+    return merged
+
+
 # Reports ---------------------------------------------------------------------
 
 def profile_report(spark, folder, pollutant=DEFAULT_POLLUTANT):
@@ -416,6 +448,3 @@ def stream_hourly_mean(spark, folder, pollutant=DEFAULT_POLLUTANT):
                                after_batch=series.after_batch(store))
     _finish(q)
     return series.read()
-
-
-TABLE_COLUMNS = {"air_readings": AIR_COLUMNS, "weather_readings": WEATHER_COLUMNS}
