@@ -92,17 +92,20 @@ def daily_pollutant_stats(air: DataFrame) -> DataFrame:
 def monthly_coverage(air: DataFrame) -> DataFrame:
     """Per station, pollutant and month: rows, rows with a value, distinct hours, first and last time.
 
-    Distinct hours are counted after a first aggregation to (station, pollutant,
-    hour), so no distinct set is held per group.
+    A month's hours are marked in the bits of twelve numbers, which combine
+    before the only shuffle; no distinct set is held per group.
     """
-    per_hour = air.groupBy("station_code", "pollutant", hour_of(F.col("dt")).alias("hr")).agg(
+    hour = (F.dayofmonth("dt") - 1) * 24 + F.hour("dt")
+    marked = [f"hours_{k}" for k in range(12)]
+    bits = [F.bit_or(F.when(F.shiftright("hour", 6) == k, F.expr("shiftleft(1L, hour % 64)"))).alias(name)
+            for k, name in enumerate(marked)]
+    months = air.withColumn("hour", hour).groupBy("station_code", "pollutant", month_of(F.col("dt")).alias("month")).agg(
         F.count("*").alias("n_rows"), F.count("value").alias("n_values"),
-        F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt"),
-    )
-    return per_hour.groupBy("station_code", "pollutant", month_of(F.col("hr")).alias("month")).agg(
-        F.sum("n_rows").alias("n_rows"), F.sum("n_values").alias("n_values"), F.count("*").alias("n_hours"),
-        F.min("first_dt").alias("first_dt"), F.max("last_dt").alias("last_dt"),
+        F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt"), *bits,
     )
+    n_hours = sum((F.coalesce(F.bit_count(c), F.lit(0)) for c in marked), F.lit(0))
+    return months.select("station_code", "pollutant", "month", "n_rows", "n_values", n_hours.cast("bigint").alias("n_hours"),
+                         "first_dt", "last_dt")
 
 
 # Reference SQL (DuckDB dialect) over the stored tables, used by the tests as an

@@ -23,15 +23,15 @@ def rolling_24h_mean(air: DataFrame) -> DataFrame:
     """Trailing 24-hour mean per station and pollutant at every stored reading.
 
     The window for a reading at ``t`` holds the same series' rows with time in
-    (t - 24h, t].  Each row is placed in its own day bucket and, as context
-    only, in the next day's bucket; a window over (series, bucket) then sees
-    every row it needs while holding at most two days of one series.
+    (t - 24h, t].  Rows are grouped by week; those of a week's last day also go
+    to the next week, as context only.  A task thus sees every row it needs
+    while holding at most eight days of one series.
     """
-    base = air.select("station_code", "pollutant", "dt", "value").withColumn("_t", epoch_micros(F.col("dt")))
-    base = base.withColumn("_day", F.floor(F.col("_t") / F.lit(DAY_US)))
-    # One scan: each row goes to its own day (offset 0) and, as context, to the next day (offset 1).
-    both = base.withColumn("_offset", F.explode(F.array(F.lit(0), F.lit(1)))).select(
-        "*", (F.col("_day") + F.col("_offset")).alias("_bucket"), (F.col("_offset") == 0).alias("_own")
+    day = F.floor(epoch_micros(F.col("dt")) / F.lit(DAY_US))
+    base = air.select("station_code", "pollutant", "dt", "value", epoch_micros(F.col("dt")).alias("_t"), day.alias("_day"))
+    weeks = F.when(F.pmod("_day", F.lit(7)) == 6, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    both = base.withColumn("_offset", F.explode(weeks)).select(
+        "*", (F.floor(F.col("_day") / 7) + F.col("_offset")).alias("_bucket"), (F.col("_offset") == 0).alias("_own")
     )
     w = (
         Window.partitionBy("station_code", "pollutant", "_bucket")

@@ -257,20 +257,15 @@ def export_load_counts(exports: DataFrame) -> DataFrame:
 def export_body_duplicates(exports: DataFrame) -> DataFrame:
     """Exports whose body repeats an earlier export's body byte for byte.
 
-    Only a SHA-256 digest and the body length are shuffled to find candidates;
-    the bodies of candidate pairs are then compared in full.
+    Bodies are compared by length and SHA-256 digest, so no body leaves its task.
     """
     keyed = exports.select(
-        "export_id", "fetched_at", "body",
-        F.sha2(F.col("body"), 256).alias("digest"), F.length("body").alias("n_bytes"),
+        "export_id", "fetched_at", F.sha2(F.col("body"), 256).alias("digest"), F.length("body").alias("n_bytes"),
     )
+    arrived = F.struct("fetched_at", "export_id")
     first = keyed.groupBy("digest", "n_bytes").agg(
-        F.min(F.struct("fetched_at", "export_id")).alias("first"), F.count("*").alias("n")
+        F.min(arrived).alias("first"), F.count("*").alias("n")
     ).where(F.col("n") > 1)
-    firsts = keyed.select(F.col("export_id").alias("first_export_id"), F.col("body").alias("first_body"))
-    cand = keyed.join(first, ["digest", "n_bytes"]).where(
-        F.struct("fetched_at", "export_id") > F.col("first")
-    ).select("export_id", "fetched_at", "body", F.col("first.export_id").alias("first_export_id"))
-    return cand.join(firsts, "first_export_id").where(F.col("body") == F.col("first_body")).select(
-        "export_id", "first_export_id", "fetched_at"
+    return keyed.join(first, ["digest", "n_bytes"]).where(arrived > F.col("first")).select(
+        "export_id", F.col("first.export_id").alias("first_export_id"), "fetched_at"
     )
