@@ -55,6 +55,12 @@ def remove_repeated_lines(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     later = windows.join(repeated, ["k1", "k2"]).where(place > F.col("first"))
     covered = later.groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_set("lines"))).alias("covered"))
     joined = packed.join(covered.withColumnRenamed("doc", "cut"), F.col("doc").eqNullSafe(F.col("cut")), "left")
-    kept = F.array_join(F.filter(F.split("row.text", "\n"), lambda x, i: ~F.array_contains("covered", i)), "\n")
+
+    def rest(lines: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "covered")
+        return F.array_join(F.transform(left, lambda i: lines[i]), "\n")
+
+    # the outer transform names the lines; the set difference keeps a long text's cost linear
+    kept = F.transform(F.array(F.split("row.text", "\n")), rest)[0]
     text = F.when(F.col("covered").isNull(), F.col("row.text")).otherwise(kept)
     return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")
