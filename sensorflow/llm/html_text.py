@@ -39,6 +39,9 @@ ASIDE = set("nav aside footer form menu dialog button head".split())
 ASIDE_NAMES = set("ad ads adbox advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies "
                   "disqus footer menu nav navbar navigation newsletter notice pager popup promo related replies "
                   "respond share sharing sidebar social sponsor sponsored subscribe widget".split())
+# Names such as "with-sidebar" tell what else a page has; those of the whole page tell nothing of its text.
+STATE_NAME = re.compile(r"(?<![\w-])(?:with|without|has|no)[_-][\w-]+")
+WHOLE_PAGE = {"html", "body", "main"}
 # Tokens that open or close no part of a page.
 _PLAIN = {"#", "p", "/p"} | VOID | INLINE | {f"/{x}" for x in INLINE}
 LONGEST_GROUP = 8
@@ -61,7 +64,8 @@ def tokens(page: str | None) -> list[tuple[str, str]]:
         at = m.end()
         name, closing, rest = (m[3] or m[6] or "").lower(), m[2] or m[5], m[4] or m[7] or ""
         if name:
-            names = re.split(r"[\s_-]+", " ".join(NAMED.findall(rest)).lower()) if rest else []
+            named = " ".join(NAMED.findall(rest)).lower() if rest and name not in WHOLE_PAGE else ""
+            names = re.split(r"[\s_-]+", STATE_NAME.sub("", named)) if named else []
             mark = next((f".{x}" for x in names if x in ASIDE_NAMES), "")
             out.append((f"/{name}" if closing else name + mark, ""))
     text(len(page))

@@ -128,6 +128,16 @@ def test_page_text(spark):
     assert got == {k: f"Head & {k}\nOne two three" for k in range(3)} | {8: "", 9: ""}
 
 
+def test_page_text_of_other_layouts():
+    """Pages without an article element, and names that only say what else the page has."""
+    plain = ("<body class='home with-sidebar'><header>Site</header><div id=menu>Home</div><div class=content><h1>Head</h1>"
+             "<p>Text &lt;1&gt;</div><div class=sidebar>Popular</div><div id='comments'>Nice</div><footer>F</footer>")
+    marked = ("<main class='has-sidebar sidebar-left'><article class='post no-comments'><header><h1>Head</h1></header>"
+              "<p>Text &lt;1&gt;</p><aside>More</aside></article><article class='comment-body'>Nice</article></main>")
+    for page in (plain, marked):
+        assert html_text.main_text(page, None) == "Head\nText <1>"
+
+
 def test_pseudonyms(spark):
     card = "4111 1111 1111 1111"  # a well-known test number
     rows = [(1, f"Card {card}, born 1980-02-29."), (2, f"again {card}; 31.02.2020, 4111 1111 1111 1112"), (3, None), (4, "")]
