@@ -37,10 +37,17 @@ def _weather(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "weather_readings")
 
 
+def _reported(df: DataFrame, out: str | None, label: str) -> DataFrame:
+    """Write a small result as a CSV report into ``out`` (by default a new run folder) and return it, computed once."""
+    df = df.persist()
+    write_csv_report(df, out or run_dir(df.sparkSession, label))
+    return df
+
+
 # Stored-table analytics --------------------------------------------------
 
-def table_counts(spark, folder):
-    return agg.table_counts(_air(spark, folder), _weather(spark, folder))
+def table_counts(spark, folder, out=None):
+    return _reported(agg.table_counts(_air(spark, folder), _weather(spark, folder)), out, "table-counts")
 
 
 def union_table_counts(spark, folder):
@@ -51,20 +58,20 @@ def date_ranges(spark, folder):
     return agg.date_ranges(_air(spark, folder), _weather(spark, folder))
 
 
-def date_ranges_transposed(spark, folder):
-    return agg.date_ranges_transposed(_air(spark, folder), _weather(spark, folder))
+def date_ranges_transposed(spark, folder, out=None):
+    return _reported(agg.date_ranges_transposed(_air(spark, folder), _weather(spark, folder)), out, "date-ranges")
 
 
-def pollutant_overview(spark, folder):
-    return agg.pollutant_overview(_air(spark, folder))
+def pollutant_overview(spark, folder, out=None):
+    return _reported(agg.pollutant_overview(_air(spark, folder)), out, "pollutant-overview")
 
 
 def top_pollutants(spark, folder):
     return agg.top_pollutants(_air(spark, folder))
 
 
-def hourly_mean(spark, folder, pollutant=DEFAULT_POLLUTANT):
-    return agg.hourly_mean(_air(spark, folder), pollutant)
+def hourly_mean(spark, folder, pollutant=DEFAULT_POLLUTANT, out=None):
+    return _reported(agg.hourly_mean(_air(spark, folder), pollutant), out, "hourly-mean")
 
 
 def hourly_mean_by_station(spark, folder, pollutant=DEFAULT_POLLUTANT):
@@ -91,8 +98,12 @@ def pollutant_temp_pairs(spark, folder, pollutant=DEFAULT_POLLUTANT):
     return joins.pollutant_temp_pairs(_air(spark, folder), _weather(spark, folder), pollutant)
 
 
-def complete_pairs(spark, folder, pollutant=DEFAULT_POLLUTANT):
-    return joins.complete_pairs(_air(spark, folder), _weather(spark, folder), pollutant)
+def complete_pairs(spark, folder, pollutant=DEFAULT_POLLUTANT, out=None):
+    """Complete pairs in time order; also written as chart data, in as many files as Spark has tasks."""
+    air, weather = _air(spark, folder), _weather(spark, folder)
+    write_csv_report(joins.complete_pairs(air, weather, pollutant, ordered=False), out or run_dir(spark, "complete-pairs"),
+                     single_file=False)
+    return joins.complete_pairs(air, weather, pollutant)
 
 
 def scatter_pairs(spark, folder):
@@ -268,12 +279,22 @@ def weather_load_counts(spark, folder):
 
 # Upsert batches (lazy) ------------------------------------------------------
 
-def conform_air_rows(spark, folder):
-    return conform.conform_air_rows(read_table(spark, folder, "air_incoming"))
+def _held_back(conformed: DataFrame, out: str) -> None:
+    """Report the rows per outcome, then write the quarantined rows with their reason."""
+    write_csv_report(conform.outcome_counts(conformed), f"{out}/outcomes")
+    conformed.where("outcome = 'quarantined'").write.parquet(f"{out}/quarantine")
+
 
+def conform_air_rows(spark, folder, out=None):
+    incoming = read_table(spark, folder, "air_incoming")
+    _held_back(conform.conform_air(incoming), out or run_dir(spark, "conform-air"))
+    return conform.conform_air_rows(incoming)
 
-def conform_weather_rows(spark, folder):
-    return conform.conform_weather_rows(read_table(spark, folder, "weather_incoming"))
+
+def conform_weather_rows(spark, folder, out=None):
+    incoming = read_table(spark, folder, "weather_incoming")
+    _held_back(conform.conform_weather(incoming), out or run_dir(spark, "conform-weather"))
+    return conform.conform_weather_rows(incoming)
 
 
 def dedupe_air_batch(spark, folder):
@@ -310,35 +331,37 @@ def _weather_store(spark, folder, work) -> TableStore:
     return TableStore.weather(spark, f"{work}/weather_readings").create(_weather(spark, folder))
 
 
-def upsert_air(spark, folder):
-    """Validate, quarantine and merge the air batch into a store; return the table after the merge."""
-    store = _air_store(spark, folder, run_dir(spark, "upsert-air"))
-    ingest.load_air_batch(store, read_table(spark, folder, "air_incoming"))
+def _loaded(store: TableStore, load, rows: DataFrame, work: str) -> DataFrame:
+    """Load ``rows`` into the store, write the load's report beside it and return the table."""
+    report_row = load(store, rows).as_row()
+    write_csv_report(store.spark.createDataFrame([report_row], ingest.REPORT_SCHEMA), f"{work}/load_report")
     return store.table()
 
 
-def upsert_weather(spark, folder):
-    store = _weather_store(spark, folder, run_dir(spark, "upsert-weather"))
-    ingest.load_weather_batch(store, read_table(spark, folder, "weather_incoming"))
-    return store.table()
+def upsert_air(spark, folder, out=None):
+    """Validate, quarantine and merge the air batch into a store; return the table after the merge."""
+    work = out or run_dir(spark, "upsert-air")
+    return _loaded(_air_store(spark, folder, work), ingest.load_air_batch, read_table(spark, folder, "air_incoming"), work)
 
 
-def ingest_air_exports(spark, folder):
-    store = _air_store(spark, folder, run_dir(spark, "ingest-exports"))
-    ingest.load_air_exports(store, read_table(spark, folder, "air_exports"))
-    return store.table()
+def upsert_weather(spark, folder, out=None):
+    work = out or run_dir(spark, "upsert-weather")
+    return _loaded(_weather_store(spark, folder, work), ingest.load_weather_batch, read_table(spark, folder, "weather_incoming"), work)
 
 
-def ingest_air_latest(spark, folder):
-    store = _air_store(spark, folder, run_dir(spark, "ingest-latest"))
-    ingest.load_air_latest(store, read_table(spark, folder, "latest_docs"))
-    return store.table()
+def ingest_air_exports(spark, folder, out=None):
+    work = out or run_dir(spark, "ingest-air-exports")
+    return _loaded(_air_store(spark, folder, work), ingest.load_air_exports, read_table(spark, folder, "air_exports"), work)
 
 
-def ingest_weather(spark, folder):
-    store = _weather_store(spark, folder, run_dir(spark, "ingest-weather"))
-    ingest.load_weather(store, read_table(spark, folder, "weather_payloads"))
-    return store.table()
+def ingest_air_latest(spark, folder, out=None):
+    work = out or run_dir(spark, "ingest-air-latest")
+    return _loaded(_air_store(spark, folder, work), ingest.load_air_latest, read_table(spark, folder, "latest_docs"), work)
+
+
+def ingest_weather(spark, folder, out=None):
+    work = out or run_dir(spark, "ingest-weather")
+    return _loaded(_weather_store(spark, folder, work), ingest.load_weather, read_table(spark, folder, "weather_payloads"), work)
 
 
 def refresh_tables(spark, folder):
