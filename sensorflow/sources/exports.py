@@ -129,8 +129,13 @@ def header_layouts(exports: DataFrame) -> DataFrame:
     )
 
 
-def _data_lines(exports: DataFrame) -> DataFrame:
-    """One row per data line with its parsed time and the export's pollutant columns."""
+def _data_lines(exports: DataFrame, parsed: bool | None = None) -> DataFrame:
+    """One row per data line with its parsed time and the export's pollutant columns.
+
+    ``parsed`` keeps only lines whose time parses (True) or does not (False).
+    Lines are split, timed and filtered inside their export's array, each once,
+    so that only wanted lines become rows.
+    """
     df = with_layout(exports)
     pollutant_cols = F.transform(
         F.filter(F.col("columns"), lambda c: c["role"] == "pollutant"),
@@ -140,31 +145,35 @@ def _data_lines(exports: DataFrame) -> DataFrame:
             F.lit("unit"), unit_in_parens(c["name"]),
         ),
     )
-    # Header-level columns are computed before the explode, once per export rather than once per line.
-    df = df.withColumn("pollutant_cols", pollutant_cols)
-    df = df.select(
-        "export_id", "station_code", "station_name", "fetched_at", "time_rule",
-        "data_pos", "hora_pos", "time_pos", "pollutant_cols",
-        F.posexplode(F.slice(F.col("lines"), 2, F.greatest(F.size("lines") - 1, F.lit(0)))).alias("pos", "line"),
-    )
-    cells = _cells(F.col("line"))
 
-    def cell_at(p: Column) -> Column:
-        return F.when(p >= 0, F.try_element_at(cells, p + 1))
-
-    time_text = F.when(
-        F.col("time_rule") == "data_hora",
-        F.concat(cell_at(F.col("data_pos")), F.lit(" "), cell_at(F.col("hora_pos"))),
-    ).otherwise(cell_at(F.col("time_pos")))
-    df = df.select(
-        "export_id", "station_code", "station_name", "fetched_at", "pollutant_cols", "time_rule",
-        (F.col("pos") + 1).cast("int").alias("line_no"),
-        cells.alias("cells"),
-        time_text.alias("time_text"),
-    )
-    text = F.col("time_text")
-    dt = F.when(F.col("time_rule") == "data_hora", parse_day_first(text)).otherwise(parse_iso_then_month_first(text))
-    return df.withColumn("dt", dt).drop("time_rule")
+    def cell_at(cells: Column, position: str) -> Column:
+        return F.when(F.col(position) >= 0, F.try_element_at(cells, F.col(position) + 1))
+
+    two_columns = F.col("time_rule") == "data_hora"
+
+    def timed(line: Column) -> Column:
+        cells = line["cells"]
+        text = F.when(
+            two_columns, F.concat(cell_at(cells, "data_pos"), F.lit(" "), cell_at(cells, "hora_pos"))
+        ).otherwise(cell_at(cells, "time_pos"))
+        return F.struct(line["line_no"].alias("line_no"), cells.alias("cells"), text.alias("time_text"))
+
+    def dated(line: Column) -> Column:
+        text = line["time_text"]
+        dt = F.when(two_columns, parse_day_first(text)).otherwise(parse_iso_then_month_first(text))
+        return F.struct(line["line_no"].alias("line_no"), line["cells"].alias("cells"), text.alias("time_text"), dt.alias("dt"))
+
+    lines = F.slice(F.col("lines"), 2, F.greatest(F.size("lines") - 1, F.lit(0)))
+    lines = F.transform(lines, lambda line, i: F.struct((i + 1).alias("line_no"), _cells(line).alias("cells")))
+    lines = F.transform(F.transform(lines, timed), dated)
+    if parsed is not None:
+        lines = F.filter(lines, lambda line: line["dt"].isNotNull() == parsed)
+    # explode_outer: for explode, Spark would evaluate the whole array a second time to skip empty ones
+    return df.select(
+        "export_id", "station_code", "station_name", "fetched_at", pollutant_cols.alias("pollutant_cols"),
+        F.explode_outer(lines).alias("line"),
+    ).where(F.col("line").isNotNull()).select(
+        "export_id", "station_code", "station_name", "fetched_at", "pollutant_cols", "line.*")
 
 
 def parse_air_exports(exports: DataFrame) -> DataFrame:
@@ -172,7 +181,7 @@ def parse_air_exports(exports: DataFrame) -> DataFrame:
 
     Also carries ``fetched_at`` so callers can order rows for the upsert.
     """
-    df = _data_lines(exports).where(F.col("dt").isNotNull())
+    df = _data_lines(exports, parsed=True)
     # Pair each pollutant column with its cell first, so the explode carries one cell, not the whole line.
     cells = F.col("cells")
     df = df.withColumn("pc", F.transform(
@@ -215,7 +224,7 @@ def export_load_order(rows: DataFrame) -> Column:
 
 def unparsed_export_lines(exports: DataFrame) -> DataFrame:
     """Data lines dropped because their time does not parse, with the text that was read."""
-    return _data_lines(exports).where(F.col("dt").isNull()).select("export_id", "line_no", "time_text")
+    return _data_lines(exports, parsed=False).select("export_id", "line_no", "time_text")
 
 
 def export_load_counts(exports: DataFrame) -> DataFrame:
