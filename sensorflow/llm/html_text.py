@@ -23,7 +23,8 @@ from sensorflow.llm.staging import staged
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|iframe|select|textarea|title)\b.*?(?:</\1\s*>|\Z)"
+    r"""|<svg(?=[\s/>])(?:[^>"']++|"[^"]*+"|'[^']*+')*+(?<=/)>"""  # closed in itself
+    r"|<(script|style|noscript|template|svg|iframe|select|textarea|title)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
     r"|<(/?)([a-z][^\s/>]*)([^>]*)>"
     r"|<[!?][^>]*>", re.S | re.I)

@@ -138,6 +138,13 @@ def test_page_text_of_other_layouts():
         assert html_text.main_text(page, None) == "Head\nText <1>"
 
 
+def test_page_text_after_drawings():
+    """A drawing closed in its own tag hides no text; one with a closing tag hides only what it holds."""
+    page = ("<body><p>One <svg class='a>b'/> two</p><svg viewBox='0 0 1 1'><text>Drawn</text></svg><p>Three</p>"
+            "<svg-icon name='x'></svg-icon><svg/><p>Four</p>")
+    assert html_text.main_text(page, None) == "One two\nThree\nFour"
+
+
 def test_pseudonyms(spark):
     card = "4111 1111 1111 1111"  # a well-known test number
     rows = [(1, f"Card {card}, born 1980-02-29."), (2, f"again {card}; 31.02.2020, 4111 1111 1111 1112"), (3, None), (4, "")]
