@@ -3,8 +3,9 @@
 A wrapper is a regular expression without unions over the tags of a host's
 pages.  It starts as one page and is aligned with every other: tags that only
 some pages have become optional, runs of alike tags become a repeated group,
-and texts that differ become slots.  Texts that never differ are part of the
-layout.  A page's main text is what fills the slots of the article.
+and texts that differ become slots.  A text that never differs and that several
+different pages share is part of the layout.  A page's main text is what fills
+the slots of the article.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import json
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from zlib import crc32
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -46,6 +48,8 @@ WHOLE_PAGE = {"html", "body", "main"}
 # Tokens that open or close no part of a page.
 _PLAIN = {"#", "p", "/p"} | VOID | INLINE | {f"/{x}" for x in INLINE}
 LONGEST_GROUP = 8
+# So many different pages share a text that is layout.
+SEVERAL = 3
 # Wrappers held at once by a task that learns them.
 HELD = 5000
 
@@ -93,7 +97,8 @@ def in_article(kinds: list[str]) -> list[bool]:
     return out
 
 
-# An item of a wrapper: [kinds of a tag, text or repeated group; optional; text if always the same; in the article]
+# An item of a wrapper: [kinds of a tag, text or repeated group; optional; text if always the same; in the article;
+# tokens of the page; checksums of up to SEVERAL different pages with this text]
 Item = list
 
 
@@ -120,7 +125,7 @@ def folded(items: list[Item], groups: set[str]) -> list[Item]:
                 groups.add(" ".join(kinds[i:i + size]))
                 kind = f"({'_'.join(kinds[i:i + size])})"
             part = items[i:i + n * size]
-            out.append([kind, all(x[1] for x in part), None, part[0][3], [t for x in part for t in x[4]]])
+            out.append([kind, all(x[1] for x in part), None, part[0][3], [t for x in part for t in x[4]], []])
             i += n * size
         items = out
     return items
@@ -129,7 +134,8 @@ def folded(items: list[Item], groups: set[str]) -> list[Item]:
 def page_items(page: list[tuple[str, str]]) -> list[Item]:
     """A page as a wrapper of its own; the fifth field lists the tokens that an item stands for."""
     inside = in_article([k for k, _ in page])
-    return [[k, False, " ".join(t.split()) if k == "#" else None, a, [i]]
+    own = [crc32(" ".join("".join(t for _, t in page).split()).encode("utf-8", "replace"))]  # equal pages count once
+    return [[k, False, " ".join(t.split()) if k == "#" else None, a, [i], own if k == "#" else []]
             for i, ((k, t), a) in enumerate(zip(page, inside)) if k.strip("/") not in INLINE]
 
 
@@ -141,6 +147,13 @@ def aligned(a: list[Item], b: list[Item]) -> list[tuple[str, int, int, int, int]
     return SequenceMatcher(None, left, right, autojunk=False).get_opcodes()
 
 
+def both(x: Item, y: Item) -> Item:
+    """The item that stands for two aligned ones."""
+    same = x[2] == y[2]
+    pages = x[5] if x[5] == y[5] else sorted({*x[5], *y[5]})[:SEVERAL]
+    return [x[0], x[1] or y[1], x[2] if same else None, x[3] or y[3], [], pages if same else []]
+
+
 def generalised(wrapper: dict | None, items: list[Item], pages: int = 1, groups: set[str] | None = None) -> dict:
     """The wrapper that fits all its pages so far and also ``items``."""
     groups = set(groups or ()) | set(wrapper["groups"] if wrapper else ())
@@ -153,12 +166,11 @@ def generalised(wrapper: dict | None, items: list[Item], pages: int = 1, groups:
         runs = aligned(old, items)
         for how, a, b, c, d in runs:
             if how == "equal":
-                merged += [[x[0], x[1] or y[1], x[2] if x[2] == y[2] else None, x[3] or y[3], []]
-                           for x, y in zip(old[a:b], items[c:d])]
+                merged += map(both, old[a:b], items[c:d])
             else:  # no union: what one side lacks is optional
-                merged += [[x[0], True, x[2], x[3], []] for x in (*old[a:b], *items[c:d])]
+                merged += [[x[0], True, x[2], x[3], [], x[5]] for x in (*old[a:b], *items[c:d])]
         merged = merged if len(runs) == 1 else folded(merged, groups)
-    return {"items": [[*x[:4], []] for x in merged], "groups": sorted(groups),
+    return {"items": [[*x[:4], [], x[5]] for x in merged], "groups": sorted(groups),
             "pages": pages + (wrapper["pages"] if wrapper else 0)}
 
 
@@ -172,8 +184,8 @@ def main_text(page: str | None, wrapper: dict | None) -> str:
         items, slots = folded(items, set(wrapper["groups"])), wrapper["items"]
         for how, a, b, c, d in aligned(slots, items):
             for slot, item in zip(slots[a:b], items[c:d]) if how == "equal" else ():
-                # outside an article, a text that all of several pages share is layout
-                layout = not has_article and slot[2] is not None and wrapper["pages"] > 2
+                # outside an article, a text that several pages share is layout
+                layout = not has_article and len(slot[5]) >= SEVERAL
                 if layout or not slot[3]:
                     keep.difference_update(item[4])
     blocks = [""]

@@ -145,6 +145,24 @@ def test_page_text_after_drawings():
     assert html_text.main_text(page, None) == "One two\nThree\nFour"
 
 
+def _wrapped(pages):
+    """Main text of each page, with a wrapper learned in two parts from all."""
+    halves = [None, None]
+    for i, page in enumerate(pages):
+        halves[i % 2] = html_text.generalised(halves[i % 2], html_text.page_items(html_text.tokens(page)))
+    a, b = halves
+    wrapper = html_text.generalised(a, b["items"], b["pages"], b["groups"])
+    return [html_text.main_text(page, wrapper) for page in pages]
+
+
+def test_page_text_that_one_page_has():
+    """Only a text that several different pages share is layout."""
+    page = "<body><div>Welcome</div><h1>Head %d</h1>%s<div>Text %d</div>"
+    pages = [page % (i, "<blockquote>Quote</blockquote>" if i == 2 else "", i) for i in range(6)]
+    assert _wrapped(pages) == [f"Head {i}\n{'Quote' * (i == 2)}\nText {i}".replace("\n\n", "\n") for i in range(6)]
+    assert _wrapped(pages[:1] * 5) == ["Welcome\nHead 0\nText 0"] * 5
+
+
 def test_pseudonyms(spark):
     card = "4111 1111 1111 1111"  # a well-known test number
     rows = [(1, f"Card {card}, born 1980-02-29."), (2, f"again {card}; 31.02.2020, 4111 1111 1111 1112"), (3, None), (4, "")]
