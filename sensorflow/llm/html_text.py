@@ -4,8 +4,9 @@ A wrapper is a regular expression without unions over the tags of a host's
 pages.  It starts as one page and is aligned with every other: tags that only
 some pages have become optional, runs of alike tags become a repeated group,
 and texts that differ become slots.  A text that never differs and that several
-different pages share is part of the layout.  A page's main text is what fills
-the slots of the article.
+different pages share is part of the layout.  Each page votes on which slots
+hold article text, by where its text stands; a page's main text is what fills
+the slots that most pages take for the article.
 """
 
 from __future__ import annotations
@@ -37,11 +38,15 @@ INLINE = set("a abbr b bdi bdo br cite code data del dfn em font i ins kbd label
              "sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 ARTICLE = {"article", "main"}
-ASIDE = set("nav aside footer form menu dialog button head".split())
-# Words in a class, id or role that mark a part of a page as no article text.
+ASIDE = set("nav aside footer menu dialog button head".split())
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Words in a class, id or role that hint at a part of a page without article text.
 ASIDE_NAMES = set("ad ads adbox advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies "
                   "disqus footer menu nav navbar navigation newsletter notice pager popup promo related replies "
                   "respond share sharing sidebar social sponsor sponsored subscribe widget".split())
+# Of these, words that say so without any doubt if they are the whole name.
+PLAIN_NAMES = set("ad ads advert advertisement breadcrumb breadcrumbs comment comments cookie cookies disqus footer menu "
+                  "nav navbar navigation replies respond sidebar".split())
 # Names such as "with-sidebar" tell what else a page has; those of the whole page tell nothing of its text.
 STATE_NAME = re.compile(r"(?<![\w-])(?:with|without|has|no)[_-][\w-]+")
 WHOLE_PAGE = {"html", "body", "main"}
@@ -55,7 +60,10 @@ HELD = 5000
 
 
 def tokens(page: str | None) -> list[tuple[str, str]]:
-    """(kind, text): ``#`` and a decoded text, or an opening or closing tag with its first telling name."""
+    """(kind, text): ``#`` and a decoded text, or an opening or closing tag with the telling words of its names.
+
+    A word that is a whole name in PLAIN_NAMES ends in an exclamation mark.
+    """
     out, at, page = [], 0, page or ""
 
     def text(until: int) -> None:
@@ -69,36 +77,89 @@ def tokens(page: str | None) -> list[tuple[str, str]]:
         at = m.end()
         name, closing, rest = (m[3] or m[6] or "").lower(), m[2] or m[5], m[4] or m[7] or ""
         if name:
-            named = " ".join(NAMED.findall(rest)).lower() if rest and name not in WHOLE_PAGE else ""
-            names = re.split(r"[\s_-]+", STATE_NAME.sub("", named)) if named else []
-            mark = next((f".{x}" for x in names if x in ASIDE_NAMES), "")
-            out.append((f"/{name}" if closing else name + mark, ""))
+            named = " ".join(NAMED.findall(rest)).lower() if rest and name not in WHOLE_PAGE | HEADINGS else ""
+            whole = STATE_NAME.sub("", named).split() if named else []
+            marks = {x for w in whole for x in re.split("[_-]+", w) if x in ASIDE_NAMES}
+            marks = sorted(f"{x}!" if x in PLAIN_NAMES and x in whole else x for x in marks)
+            out.append((f"/{name}" if closing else ".".join((name, *marks)), ""))
     text(len(page))
     return out
 
 
-def in_article(kinds: list[str]) -> list[bool]:
-    """Whether each token stands in article text: inside the article, if there is one, and in no side part."""
-    has, stack, out = any(k.split(".")[0] in ARTICLE for k in set(kinds)), [], []
-    for kind in kinds:
+OUT, DOUBTFUL, IN = -1, 1, 2
+
+
+def in_article(page: list[tuple[str, str]]) -> list[int]:
+    """Whether each token stands in article text: OUT, IN, or DOUBTFUL for text under a single telling word.
+
+    Out is what stands outside the article element, if there is one, and in side
+    parts.  A form, a header or a telling word says nothing if little text is
+    left without it.  Otherwise a word needs a second sign: another telling word,
+    mostly links, or a place apart from the rest of the text.
+    """
+    has = any(k.split(".")[0] in ARTICLE for k, _ in page)
+    outside = frozenset({"outside!"} if has else ())
+    stack, spans, over, linked = [], [], [], False
+    # lengths of text by (marks over it, start of the outermost part with a telling word) and whether it is a link
+    weight: dict[tuple[tuple[frozenset, int], bool], int] = {}
+    for i, (kind, text) in enumerate(page):
         if kind in _PLAIN:
-            out.append((stack[-1][1] and not stack[-1][2]) if stack else not has)
-            continue
-        name, _, mark = kind.partition(".")
-        if name.startswith("/"):
-            at = max((i for i, x in enumerate(stack) if x[0] == name[1:]), default=None)
+            if kind in ("a", "/a"):
+                linked = kind == "a"
+        elif kind[0] == "/":
+            at = max((n for n, x in enumerate(stack) if x[0] == kind[1:]), default=None)
             if at is not None:
+                spans += [(x[2], i, x[0]) for x in stack[at:]]
                 del stack[at:]
         else:
-            inside, aside = stack[-1][1:] if stack else (not has, False)
-            aside = aside or bool(mark) or name in ASIDE or name == "header" and not (has and inside)
-            stack.append((name, inside or name in ARTICLE, aside))
-        out.append((stack[-1][1] and not stack[-1][2]) if stack else not has)
+            name, *words = kind.split(".")
+            marks, part = stack[-1][1] if stack else (outside, -1)
+            if name in ARTICLE:
+                marks -= outside
+            if name in ASIDE:
+                marks |= {f"{name}!"}
+            elif name == "form" or name == "header" and (not has or outside <= marks):
+                marks |= {f"<{name}"}
+            if words:
+                marks, part = marks.union(words), i if part < 0 else part
+            stack.append((name, (marks, part), i))
+        over.append(stack[-1][1] if stack else (outside, -1))
+        if text:
+            key = over[-1], linked
+            weight[key] = weight.get(key, 0) + len(text.strip())
+    spans += [(x[2], len(page), x[0]) for x in stack]
+
+    # marks that nearly all text stands under say nothing
+    open_: dict[frozenset, int] = {}
+    for ((marks, _), link), n in weight.items():
+        if not link and not any(x[-1] == "!" for x in marks):
+            open_[marks] = open_.get(marks, 0) + n
+    void: set[str] = set()
+    while sum(n for m, n in open_.items() if m <= void) * 5 < sum(open_.values()):
+        left = {x for m in open_ for x in m} - void
+        void.add(max(sorted(left), key=lambda x: sum(n for m, n in open_.items() if x in m)))
+
+    verdict = {}
+    for key in set(over):
+        own = key[0] - void
+        menu = weight.get((key, True), 0) > weight.get((key, False), 0)
+        sure = menu or len(own) > 1 or any(x[-1] == "!" or x[0] == "<" for x in own)
+        verdict[key] = IN if not own else OUT if sure else DOUBTFUL
+    out = [verdict[m] for m in over]
+    if DOUBTFUL in out:
+        total = [0]  # text under no mark, up to each token
+        for (_, text), how in zip(page, out):
+            total.append(total[-1] + (len(text.strip()) if how == IN else 0))
+        # the smallest part with most of it; an article is never cut into parts
+        most = [(b - a, a, b) for a, b, name in spans
+                if (name in ARTICLE or not has) and (total[b] - total[a]) * 5 >= total[-1] * 4]
+        _, a, b = min(most, default=(0, 0, len(page)))
+        out = [OUT if how == DOUBTFUL and not a <= i < b else how for i, how in enumerate(out)]
     return out
 
 
-# An item of a wrapper: [kinds of a tag, text or repeated group; optional; text if always the same; in the article;
-# tokens of the page; checksums of up to SEVERAL different pages with this text]
+# An item of a wrapper: [kinds of a tag, text or repeated group; optional; text if always the same; for how many more
+# texts it is in the article than not; tokens of the page; checksums of up to SEVERAL different pages with this text]
 Item = list
 
 
@@ -125,17 +186,17 @@ def folded(items: list[Item], groups: set[str]) -> list[Item]:
                 groups.add(" ".join(kinds[i:i + size]))
                 kind = f"({'_'.join(kinds[i:i + size])})"
             part = items[i:i + n * size]
-            out.append([kind, all(x[1] for x in part), None, part[0][3], [t for x in part for t in x[4]], []])
+            out.append([kind, all(x[1] for x in part), None, sum(x[3] for x in part), [t for x in part for t in x[4]], []])
             i += n * size
         items = out
     return items
 
 
-def page_items(page: list[tuple[str, str]]) -> list[Item]:
+def page_items(page: list[tuple[str, str]], inside: list[int] | None = None) -> list[Item]:
     """A page as a wrapper of its own; the fifth field lists the tokens that an item stands for."""
-    inside = in_article([k for k, _ in page])
+    inside = in_article(page) if inside is None else inside
     own = [crc32(" ".join("".join(t for _, t in page).split()).encode("utf-8", "replace"))]  # equal pages count once
-    return [[k, False, " ".join(t.split()) if k == "#" else None, a, [i], own if k == "#" else []]
+    return [[k, False, " ".join(t.split()), 1 if a > 0 else -1, [i], own] if k == "#" else [k, False, None, 0, [i], []]
             for i, ((k, t), a) in enumerate(zip(page, inside)) if k.strip("/") not in INLINE]
 
 
@@ -151,7 +212,7 @@ def both(x: Item, y: Item) -> Item:
     """The item that stands for two aligned ones."""
     same = x[2] == y[2]
     pages = x[5] if x[5] == y[5] else sorted({*x[5], *y[5]})[:SEVERAL]
-    return [x[0], x[1] or y[1], x[2] if same else None, x[3] or y[3], [], pages if same else []]
+    return [x[0], x[1] or y[1], x[2] if same else None, x[3] + y[3], [], pages if same else []]
 
 
 def generalised(wrapper: dict | None, items: list[Item], pages: int = 1, groups: set[str] | None = None) -> dict:
@@ -177,17 +238,21 @@ def generalised(wrapper: dict | None, items: list[Item], pages: int = 1, groups:
 def main_text(page: str | None, wrapper: dict | None) -> str:
     """The blocks of text that fill article slots of the wrapper, one to a line."""
     found = tokens(page)
-    items = page_items(found)
-    keep = {i for x in items if x[3] for i in x[4]}
+    inside = in_article(found)
+    items = page_items(found, inside)
+    keep = {i for i, how in enumerate(inside) if how != OUT}
     if wrapper:
         has_article = any(k.split(".")[0] in ARTICLE for k, _ in found)
         items, slots = folded(items, set(wrapper["groups"])), wrapper["items"]
         for how, a, b, c, d in aligned(slots, items):
             for slot, item in zip(slots[a:b], items[c:d]) if how == "equal" else ():
-                # outside an article, a text that several pages share is layout
-                layout = not has_article and len(slot[5]) >= SEVERAL
-                if layout or not slot[3]:
-                    keep.difference_update(item[4])
+                texts = {i for i in item[4] if found[i][0] == "#"}
+                # a text that several pages share is layout, if it does not stand in an article beyond doubt
+                layout = len(slot[5]) >= SEVERAL and (not has_article or any(inside[i] == DOUBTFUL for i in texts))
+                if layout or slot[3] < 0 and texts <= keep:
+                    keep -= texts
+                elif slot[3] > 0 and not texts & keep:
+                    keep |= texts
     blocks = [""]
     for i, (kind, text) in enumerate(found):
         if kind == "#" and i in keep:

@@ -163,6 +163,26 @@ def test_page_text_that_one_page_has():
     assert _wrapped(pages[:1] * 5) == ["Welcome\nHead 0\nText 0"] * 5
 
 
+def test_page_text_under_telling_names():
+    """A form around the page, a heading's id or a part of a class name rules no text out."""
+    body = "<h2 id='related-work'>Head {0}</h2><p>A long text {0}</p><section id='related-work'><p>More {0}</p></section>"
+    side = "<div class='related-posts'><a>Other {0}</a></div><div class='site-footer'>Imprint {0}</div>"
+    want = [f"Head {i}\nA long text {i}\nMore {i}" for i in range(4)]
+    for layout in ("<form><main>{}</main>{}</form>", "<form><div>{}</div>{}</form>",
+                   "<main><div class='elementor-widget'>{}</div></main>{}", "<div class='elementor-widget'>{}</div>{}"):
+        pages = [f"<body>{layout.format(body, side)}".format(i) for i in range(4)]
+        assert _wrapped(pages) == want, layout
+        assert [html_text.main_text(p, None) for p in pages] == want, layout
+
+
+def test_page_text_by_vote():
+    """What most pages of a host take for comments is no article text on a page with hardly any other text."""
+    page = "<body><div>{}</div><div class='comment-list'><p>Reader {}</p></div>"
+    pages = [page.format(f"A text of some length {i}", i) for i in range(4)] + [page.format("Hi", "with much more to say")]
+    assert html_text.main_text(pages[4], None) != "Hi"
+    assert _wrapped(pages)[4] == "Hi"
+
+
 def test_pseudonyms(spark):
     card = "4111 1111 1111 1111"  # a well-known test number
     rows = [(1, f"Card {card}, born 1980-02-29."), (2, f"again {card}; 31.02.2020, 4111 1111 1111 1112"), (3, None), (4, "")]
