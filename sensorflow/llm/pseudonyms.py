@@ -20,10 +20,35 @@ OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}"
 PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{1,5}\)[ .-]?)?\d{2,5}(?:[ .-]?\d{2,5}){1,4}(?!\d)"
 ADDRESS = rf"(?<![\w.])(?:{OCTET}\.){{3}}{OCTET}(?!\w|\.\d)"
-ISO_DATE = r"(?<![\w-])\d{4}-\d{2}-\d{2}(?![\w-])"
+ISO_DATE = r"(?<![\w-])\d{4}-\d{2}-\d{2}(?!(?!T\d)[\w-])"
 DAY_FIRST = r"(?<![\w./])\d{1,2}([./])\d{1,2}\1\d{4}(?![\w/])"
 CARD = r"(?<!\w)(?:\d{13,19}|\d{4}([ -])\d{4}\2\d{4}\2\d{4}|\d{4}([ -])\d{6}\3\d{5})(?!\w)"
-PATTERN = "|".join((EMAIL, PHONE, ADDRESS, ISO_DATE, DAY_FIRST, CARD))
+# Names of the months: English, its short forms, German, French, Spanish, Italian, Portuguese, Dutch.
+MONTHS = [x.split() for x in (
+    "january february march april may june july august september october november december",
+    "jan feb mar apr may jun jul aug sep oct nov dec",
+    "januar februar märz april mai juni juli august september oktober november dezember",
+    "janvier février mars avril mai juin juillet août septembre octobre novembre décembre",
+    "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre",
+    "gennaio febbraio marzo aprile maggio giugno luglio agosto settembre ottobre novembre dicembre",
+    "janeiro fevereiro março abril maio junho julho agosto setembro outubro novembro dezembro",
+    "januari februari maart april mei juni juli augustus september oktober november december")]
+MONTH = f"(?iu:{'|'.join(sorted({m for names in MONTHS for m in names}, key=lambda m: (-len(m), m)))})"
+NAMED_DATE = (rf"(?<![\p{{L}}\w])(?:\d{{1,2}}(?:st|nd|rd|th|er|\.)?(?: of | de |[ -]){MONTH}\.?,?(?: de | of |[ -])\d{{4}}"
+              rf"|{MONTH}\.? \d{{1,2}}(?:st|nd|rd|th)?,? \d{{4}})(?!\w)")
+# Countries by the length of their account numbers.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+IBAN = "(?<!\\w)(?:" + "|".join(
+    rf"(?:{x.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{n - 4}}}" for n, x in IBAN_LENGTHS.items()) + ")(?!\\w)"
+SOCIAL = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])"
+# National numbers: ten digits in three groups, or with a leading zero.
+NATIONAL = (r"(?<![\w.,/+-])(?!\d{3}-\d\d-\d{4}(?!\d))(?:(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+            r"|(?:\(0[1-9]\d{0,3}\)|00?[1-9]\d{0,3})[ ./-]?\d{2,10}(?:[ .-]\d{2,8}){0,4})(?![\w/]|[.,-]\d)")
+PATTERN = "|".join((EMAIL, PHONE, ADDRESS, ISO_DATE, DAY_FIRST, CARD, NAMED_DATE, IBAN, SOCIAL, NATIONAL))
 # Dates of 100,000 days, five digits, from this day on (until 2123) are permuted among themselves.
 FIRST_DAY = "1850-01-01"
 
@@ -84,22 +109,48 @@ def _valid(digits: Column) -> Column:
 
 
 def _card(found: Column, key: str) -> Column:
-    """A card number with a right check digit becomes another; other numbers stay."""
+    """A card number with a right check digit becomes another; others may be phone numbers, or stay."""
     def other(digits: Column) -> Column:
         body = permuted(F.substr(digits, F.lit(1), F.length(digits) - 1), DIGITS, key, "card")
         return _named(body, lambda b: F.filter(F.transform(
             F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(b, d.cast("string"))), _valid)[0])
 
-    return _named(_digits(found), lambda d: F.when(_valid(d), _refilled(found, other(d))).otherwise(found))
+    return _named(_digits(found), lambda d: F.when(_valid(d), _refilled(found, other(d))).when(
+        found.rlike(f"^(?:{NATIONAL})$"), _phone(found, key)).otherwise(found))
+
+
+def _iban(found: Column, key: str) -> Column:
+    """An account number with right check digits becomes another of its country; its letters stay."""
+    def rest(code: Column) -> Column:  # by 97, with the first four characters last and letters as 10 to 35
+        turned = F.split(F.concat(F.substr(code, F.lit(5)), F.substr(code, F.lit(1), F.lit(4))), "")
+        return F.aggregate(F.filter(turned, lambda c: c != ""), F.lit(0), lambda n, c: F.when(
+            c.between("0", "9"), n * 10 + F.ascii(c) - 48).otherwise(n * 100 + F.ascii(c) - 55) % 97)
+
+    def other(code: Column) -> Column:
+        country = F.substr(code, F.lit(1), F.lit(2))
+        return _named(permuted(F.substr(code, F.lit(5)), DIGITS, key, "iban"), lambda b: F.concat(
+            F.lpad((98 - rest(F.concat(country, F.lit("00"), b))).cast("string"), 2, "0"), _digits(b)))
+
+    return _named(F.replace(found, F.lit(" "), F.lit("")), lambda c: F.when(rest(c) == 1, _refilled(found, other(c))).otherwise(found))
+
+
+def _social(found: Column, key: str) -> Column:
+    """A US social security number becomes another valid one."""
+    def turn(digits: Column, k: Column) -> Column:  # permuted until valid: once in nine times again
+        valid = digits.rlike(r"^(?!000|666|9)\d{3}(?!00)\d\d(?!0000)\d{4}$")
+        return F.when((k > 1) & valid, digits).otherwise(permuted(digits, DIGITS, key, "social"))
+
+    return _refilled(found, F.aggregate(F.sequence(F.lit(1), F.lit(40)), _digits(found), turn))
 
 
 def _phone(found: Column, key: str) -> Column:
-    """The last nine digits of an international number of 8 to 15 digits are permuted."""
+    """The last nine digits are permuted: of international numbers of 8 to 15 digits, of national ones from 9."""
     def other(digits: Column) -> Column:
         keep = F.greatest(F.length(digits) - 9, F.lit(1))
         return F.concat(F.substr(digits, F.lit(1), keep), permuted(F.substr(digits, keep + 1), DIGITS, key, "phone"))
 
-    return _named(_digits(found), lambda d: F.when(F.length(d).between(8, 15), _refilled(found, other(d))).otherwise(found))
+    return _named(_digits(found), lambda d: F.when(
+        F.length(d).between(F.when(found.startswith("+"), 8).otherwise(9), 15), _refilled(found, other(d))).otherwise(found))
 
 
 def _address(found: Column, key: str) -> Column:
@@ -110,16 +161,40 @@ def _address(found: Column, key: str) -> Column:
 
 
 def _date(found: Column, key: str) -> Column:
-    """A calendar date becomes another in the same notation; impossible dates stay."""
-    iso = found.rlike(r"^\d{4}-")
+    """A calendar date becomes another in the same notation; impossible dates stay.
+
+    A slashed date is read day first, or month first where that is impossible.
+    Pseudonyms follow the same rule, so that no two dates get the same one.
+    """
+    first_day = F.lit(FIRST_DAY).cast("date")
+    iso, word = found.rlike(r"^\d{4}-"), F.regexp_extract(found, r"(\p{L}{3,})", 1)
     parts = F.split(found, "[-./]")
-    year, month, day = F.when(iso, parts[0]).otherwise(parts[2]), parts[1], F.when(iso, parts[2]).otherwise(parts[0])
-    date = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0")).try_cast("date")
-    number = F.datediff(date, F.lit(FIRST_DAY).cast("date"))
-    new = F.date_add(F.lit(FIRST_DAY).cast("date"), permuted(F.lpad(number.cast("string"), 5, "0"), DIGITS, key, "date").cast("int"))
-    mark = F.substr(F.regexp_replace(found, r"\d", ""), F.lit(1), F.lit(1))
-    return F.when(number.between(0, 99_999), _named(new.cast("string"), lambda d: F.when(iso, d).otherwise(
-        F.concat(F.substr(d, F.lit(9), F.lit(2)), mark, F.substr(d, F.lit(6), F.lit(2)), mark, F.substr(d, F.lit(1), F.lit(4)))))).otherwise(found)
+    swapped = found.contains("/") & (parts[1].cast("int") > 12)
+    names = F.filter(F.array(*(F.array(*map(F.lit, x)) for x in MONTHS)), lambda x: F.array_contains(x, F.lower(word)))[0]
+    read = (F.when(word != "", F.concat_ws("-", F.regexp_extract(found, r"(\d{4})", 1), F.array_position(names, F.lower(word)).cast("string"),
+                                          F.regexp_extract(found, r"(?<!\d)(\d{1,2})(?!\d)", 1)))
+            .when(iso, found).when(swapped, F.concat_ws("-", parts[2], parts[0], parts[1]))
+            .otherwise(F.concat_ws("-", parts[2], parts[1], parts[0])))
+
+    def written(new: Column) -> Column:
+        year, month, day = (F.date_format(new, x) for x in ("yyyy", "MM", "dd"))
+        mark = F.substr(F.regexp_replace(found, r"\d", ""), F.lit(1), F.lit(1))
+        name = F.element_at(names, F.month(new))
+        name = F.when(word == F.upper(word), F.upper(name)).when(word == F.lower(word), name).otherwise(F.initcap(name))
+        n = F.dayofmonth(new)
+        ending = (F.when(found.rlike(r"\der "), F.when(n == 1, "er").otherwise("")).when(~found.rlike(r"\d(?:st|nd|rd|th)"), "")
+                  .when(n.isin(1, 21, 31), "st").when(n.isin(2, 22), "nd").when(n.isin(3, 23), "rd").otherwise("th"))
+        in_words = F.regexp_replace(F.regexp_replace(F.regexp_replace(
+            found, F.lit(r"\p{L}{3,}"), name), F.lit(r"(?<!\d)\d{1,2}(?:st|nd|rd|th|er)?(?!\d)"), F.concat(n.cast("string"), ending)),
+            F.lit(r"\d{4}"), year)
+        return (F.when(word != "", in_words).when(iso, new.cast("string"))
+                .when(swapped & (n > 12), F.concat_ws("/", month, day, year)).otherwise(F.concat(day, mark, month, mark, year)))
+
+    def moved(number: Column) -> Column:
+        code = permuted(F.lpad(number.cast("string"), 5, "0"), DIGITS, key, "date")
+        return F.when(number.between(0, 99_999), _named(F.date_add(first_day, code.cast("int")), written)).otherwise(found)
+
+    return _named(F.datediff(read.try_cast("date"), first_day), moved)
 
 
 def _email(found: Column, key: str) -> Column:
@@ -129,7 +204,8 @@ def _email(found: Column, key: str) -> Column:
 
 
 KINDS = ((rf"^(?:{EMAIL})$", _email), (r"^\+", _phone), (rf"^(?:{ADDRESS})$", _address),
-         (rf"^(?:{ISO_DATE}|{DAY_FIRST})$", _date), (r"^\d", _card))
+         (rf"^(?:{ISO_DATE}|{DAY_FIRST}|{NAMED_DATE})$", _date), (r"^[A-Z]{2}\d\d", _iban), (rf"^(?:{SOCIAL})$", _social),
+         (r"^[\d(]", _card))
 
 
 def pseudonym(found: Column, key: str) -> Column:
@@ -140,8 +216,9 @@ def pseudonym(found: Column, key: str) -> Column:
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """(row, n_replaced): ``docs`` as a struct with pseudonyms in ``text``, and how many each text has.
 
-    Replaced are card numbers with a right check digit, international phone
-    numbers, IPv4 addresses, calendar dates and the names in e-mail addresses.
+    Replaced are card and account numbers (IBAN) with right check digits, US
+    social security numbers, phone numbers, IPv4 addresses, calendar dates and
+    the names in e-mail addresses.
 
     - Whoever holds ``key`` can undo the permutation; another key gives other pseudonyms.
     - Numbers that fail their check (a wrong check digit, 31 February) stay as they are.

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+from datetime import date
 
 import numpy as np
 import pytest
@@ -194,6 +195,25 @@ def test_pseudonyms(spark):
     assert got[3] == (None, 0) and got[4] == ("", 0)
 
 
+def test_pseudonyms_of_more_notations(spark):
+    """Dates in all notations, account, social security and national phone numbers; all made up or published examples."""
+    found = ["12/31/1985", "31/12/1985", "1985-12-31", "1985-12-31T08:00", "December 31, 1985", "31. Dezember 1985", "31st December 1985",
+             "31 de diciembre de 1985", "31 Dec 1985", "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "BE68 5390 0754 7034 BIC",
+             "219-09-9999", "(555) 123-4567", "555-123-4567", "030 1234567", "01 23 45 67 89", "0171/1234567"]
+    stay = ["13/31/1985", "February 30, 1985", "DE88 3704 0044 0532 0130 00", "000-12-3456", "0.1234567890", "12 345", "2024-12-31x"]
+    rows = [(i, f"on {t}, and") for i, t in enumerate(found + stay)]
+    got = {r["row"]["doc_id"]: (r["row"]["text"], r["n_replaced"]) for r in pseudonyms.pseudonymise(_docs(spark, rows), "k").collect()}
+    for i, text in rows:
+        assert (got[i][0] != text, got[i][1]) == ((True, 1) if i < len(found) else (False, 0)), (text, got[i])
+    new = [got[i][0][3:-5] for i in range(len(found))]
+    day = date.fromisoformat(new[2])
+    assert new[3] == f"{day}T08:00" and new[4] == f"{day:%B} {day.day}, {day.year}" and new[8] == f"{day.day} {day:%b} {day.year}"
+    assert new[1] == f"{day:%d/%m/%Y}" and new[0] == (f"{day:%m/%d/%Y}" if day.day > 12 else new[1])
+    for iban in (new[9], new[10], new[11][:-4]):
+        code = iban.replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1
+
+
 def test_language(spark):
     rng = random.Random(1)
     syllables = {"aa": ["ka", "lo", "mi"], "bb": ["sch", "ung", "ie"]}
