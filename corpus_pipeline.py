@@ -15,11 +15,18 @@ from sensorflow.llm.queries import table, vocabulary
 from sensorflow.llm.staging import staged
 
 
-def in_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose text has no language: null, or without a letter."""
+def in_known_language(spark: SparkSession, docs: DataFrame, folder: str, wanted: list[str] | None = None) -> DataFrame:
+    """Keep documents that are predicted to be in a ``wanted`` language, by default in any that is learned.
+
+    Texts that are null or without a letter have no language.  Without labelled
+    documents to learn from, all others are kept.
+    """
     model = language_id.fit(docs)
+    if model.languages == [language_id.UNKNOWN]:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     predicted = docs.select(F.struct("*").alias("row"), model.predict(F.col("text")).alias("p"))
-    return predicted.where(F.col("p.lang") != language_id.UNKNOWN).select("row.*")
+    return predicted.where(
+        F.col("p.lang").isin(model.languages if wanted is None else wanted) & (F.col("p.score") > 0)).select("row.*")
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -51,9 +58,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the documents of ``folder``; each result is written and read again."""
+def run(spark: SparkSession, folder: str, languages: list[str] | None = None) -> DataFrame:
+    """All stages over the documents of ``folder``; each result is written and read again.
+
+    ``languages`` are those to keep, by default all that are learned.
+    """
     docs = table(spark, folder, "documents")
     for name, stage in STAGES:
-        docs = staged(stage(spark, docs, folder), name.replace(" ", "-").lower())
+        choice = {"wanted": languages} if stage is in_known_language else {}
+        docs = staged(stage(spark, docs, folder, **choice), name.replace(" ", "-").lower())
     return docs

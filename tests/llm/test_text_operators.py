@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sensorflow.llm import (decontaminate, html_text, language_id, line_dedup, packing, pseudonyms, repeated_text, simhash,
                             vector_search, warc)
 
@@ -226,6 +227,18 @@ def test_language(spark):
     assert all(tuple(got[i]["p"]) == ("und", 0.0) for i in (900, 901))
 
 
+def test_wanted_languages(spark):
+    rows = [(i, ("kalomi loka mika " if i % 2 else "schung ieung schie ") * 9, "aa" if i % 2 else "bb") for i in range(60)]
+    docs = spark.createDataFrame([*rows, (90, None, "aa"), (91, "12", None)], "doc_id bigint, text string, lang string")
+
+    def kept(table, wanted=None):
+        return {r["doc_id"] for r in corpus_pipeline.in_known_language(spark, table, "", wanted).collect()}
+
+    assert kept(docs) == set(range(60))
+    assert kept(docs, ["aa"]) == set(range(1, 60, 2))
+    assert kept(docs.withColumn("lang", F.lit(None).cast("string"))) == set(range(60))
+
+
 def test_empty_tables(spark, texts):
     none = _docs(spark, [])
     bench = spark.createDataFrame([], "item_id bigint, text string")
