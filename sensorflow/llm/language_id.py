@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 UNKNOWN = "und"
 UNITS = 8
 STRETCH = 96
-# Bounds of the training sample: documents per language, stretches from each, and languages.
+# Bounds of the training sample: documents per language, and stretches from each.
 SAMPLE_DOCS = 400
 SAMPLE_STRETCHES = 4
-MAX_LANGUAGES = 64
 PAD = 256
 
 PREDICTED = "struct<lang:string, score:double>"
@@ -198,11 +197,11 @@ def fit(labelled: DataFrame, docs_per_language: int = SAMPLE_DOCS) -> LanguageMo
     """Train on about ``docs_per_language`` rows (doc_id, text, lang) of each language.
 
     Rows are sampled by a hash of doc_id.  Null languages and letterless texts
-    teach nothing; of more than MAX_LANGUAGES languages the most frequent are
-    learned.  Without any labelled text every prediction is ``und``.
+    teach nothing; every other language is learned.  Without any labelled text
+    every prediction is ``und``.
     """
     labelled = labelled.where("lang is not null and text is not null")
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
+    counts = labelled.groupBy("lang").count().collect()
     if not counts:
         return LanguageModel(Network.new(1, UNITS, np.random.default_rng(0)), [UNKNOWN])
     share = F.create_map(*(F.lit(x) for r in counts for x in (r["lang"], min(1.0, docs_per_language / r["count"]))))

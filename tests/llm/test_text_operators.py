@@ -227,6 +227,13 @@ def test_language(spark):
     assert all(tuple(got[i]["p"]) == ("und", 0.0) for i in (900, 901))
 
 
+def test_every_language_is_learned(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "train", lambda texts, labels, languages: len(set(labels)))
+    docs = spark.range(140).selectExpr("id as doc_id", "'some text' as text", "concat('l', id % 70) as lang")
+    model = language_id.fit(docs)
+    assert model.languages == sorted(f"l{i}" for i in range(70)) and model.net == 70
+
+
 def test_wanted_languages(spark):
     rows = [(i, ("kalomi loka mika " if i % 2 else "schung ieung schie ") * 9, "aa" if i % 2 else "bb") for i in range(60)]
     docs = spark.createDataFrame([*rows, (90, None, "aa"), (91, "12", None)], "doc_id bigint, text string, lang string")
