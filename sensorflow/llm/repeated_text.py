@@ -5,7 +5,7 @@ sparse: in every stretch of ``size`` bytes the substring with the smallest hash
 is its anchor, so equal stretches have equal anchors, about one byte in 85 is
 one, and an anchor that occurs once rules out all stretches around it.  Where an
 anchor repeats, the texts after it and, read backwards, before it are sorted by
-deep-shallow sorting: multikey quicksort to a shallow depth, then blind tries
+deep-shallow sorting: by eight bytes at a time to a shallow depth, then blind tries
 for what still has a long common prefix.  Two stretches are equal if they are
 neighbours in both orders for as long as they reach to either side.
 """
@@ -24,7 +24,7 @@ from xxhash import xxh3_64_intdigest
 from sensorflow.llm.staging import staged
 
 SIZE = 200
-# Prefix that quicksort orders before blind tries take over.
+# Prefix that is sorted by words of eight bytes before blind tries take over.
 SHALLOW = 24
 # Most different contexts of one anchor that are sorted together.
 CROWD = 4096
@@ -160,7 +160,7 @@ def deep_shallow(texts: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.n
     """
     order, part = np.arange(len(texts)), group.copy()
     common = np.where(np.diff(group, prepend=group[:1] - 1) != 0, -1, texts.shape[1])
-    for depth in range(0, min(SHALLOW, texts.shape[1]), 8):  # quicksort by eight bytes at a time
+    for depth in range(0, min(SHALLOW, texts.shape[1]), 8):  # sort by eight bytes at a time
         inner = common == texts.shape[1]
         open_ = np.flatnonzero(inner | np.append(inner[1:], False))
         if not len(open_):
