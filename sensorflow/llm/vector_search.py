@@ -66,14 +66,18 @@ class Tree:
                 todo += [(c, own[near == k]) for k, c in enumerate(below)]
         return leaf
 
-    def visits(self, queries: np.ndarray, most: int) -> Iterator[list[int]]:
-        """For each query its first ``most`` leaves, best bin first."""
+    def visits(self, queries: np.ndarray, most: int, sizes: dict[int, int] | None = None, least: int = 0) -> Iterator[list[int]]:
+        """For each query its first ``most`` leaves, best bin first, and more until they hold ``least`` vectors.
+
+        ``sizes`` has the number of vectors of each leaf that is not empty.
+        """
         for scores in queries @ np.array(self.centres).T:
-            scores, queue, found = scores.tolist(), [(0.0, 0)], []
-            while queue and len(found) < most:
+            scores, queue, found, held = scores.tolist(), [(0.0, 0)], [], 0
+            while queue and (len(found) < most or held < least):
                 node = heapq.heappop(queue)[1]
                 if not self.children[node]:
                     found.append(node)
+                    held += sizes.get(node, 0) if sizes else 0
                 for c in self.children[node]:
                     heapq.heappush(queue, (-scores[c], c))
             yield found
@@ -208,10 +212,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, most: int = NEAREST, recall:
 
     index = staged(rows.withColumn("leaf", leaf("vector")), "vector-index")
     wide = leaves_to_visit(tree, index, probes, most + 1, recall)
+    sizes = {r["leaf"]: r["n"] for r in index.groupBy("leaf").agg(F.count("*").alias("n")).collect()}
 
     @F.pandas_udf("array<bigint>")
     def visited(v: pd.Series) -> pd.Series:
-        return pd.Series(list(shared.value.visits(_matrix(v), wide)))
+        return pd.Series(list(shared.value.visits(_matrix(v), wide, sizes, most + 1)))
 
     visits = probes.withColumn("leaf", F.explode(visited("vector")))
 

@@ -108,6 +108,15 @@ def test_nearest_vectors(spark):
     assert hits >= 0.9 * 400 and {r["query_id"] for r in got} == set(range(0, 400, 20))
 
 
+def test_nearest_vectors_of_a_small_cluster(spark):
+    """A query whose own leaf holds few vectors goes on to others."""
+    rng = np.random.default_rng(3)
+    x = np.concatenate([rng.standard_normal((300, 4)) + [9, 0, 0, 0], rng.standard_normal((5, 4)) / 9 + [0, 90, 0, 0]])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
+    got = vector_search.nearest(table, table.where("vec_id % 8 = 0"), 20, recall=0.05).groupBy("query_id").count().collect()
+    assert {r["query_id"]: r["count"] for r in got} == dict.fromkeys(range(0, 305, 8), 20)
+
+
 def test_archives(spark):
     big = "<p>" + "é" * 600
     rows = [(1, "http://a.example/x y", big), (2, None, big), (3, "u", "short"), (4, "u", "short"), (5, "u", None)]
