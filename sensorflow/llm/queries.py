@@ -1,4 +1,4 @@
-"""The text jobs over the tables ``documents``, ``pages``, ``embeddings`` and ``benchmark`` of a folder.
+"""The text jobs over the tables ``documents``, ``labels``, ``pages``, ``embeddings`` and ``benchmark`` of a folder.
 
 Each function takes the session and the folder that holds ``<table>.parquet``.
 """
@@ -10,8 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.llm import (decontaminate, html_text, language_id, line_dedup, packing, pseudonyms, repeated_text, simhash,
-                            vector_search, warc)
+from sensorflow.llm import (decontaminate, html_text, language_id, line_dedup, packing, pseudonyms, quality, repeated_text,
+                            resampling, simhash, vector_codes, vector_search, warc)
 
 # Demonstration key; pass a secret of your own to ``pseudonyms.pseudonymise``.
 PSEUDONYM_KEY = "corpus-2024"
@@ -91,3 +91,22 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language_id.fit(docs.where(~held_out(F.col("doc_id"))))
     return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), model.predict(F.col("text")).alias("p")).select(
         "doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score")
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each document resembles the benchmark in its word runs, and the rank of those drawn for it."""
+    return resampling.importance(table(spark, folder, "documents"), table(spark, folder, "benchmark")).select(
+        "doc_id", "n_features", "weight", "score", "rank")
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of four bytes for each vector, and what it loses."""
+    return vector_codes.compress(table(spark, folder, "embeddings"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality, by a model trained on four fifths of the labelled ones."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    model = quality.fit(docs, labels.where(~held_out(F.col("doc_id"))))
+    return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), model.rate(F.col("text")).alias("score")).select(
+        "*", (F.col("score") >= quality.LIKELY).cast("int").alias("predicted"))
