@@ -18,14 +18,11 @@ def _too_long(c: Column, limit: int) -> Column:
     return F.coalesce(F.length(c) > limit, F.lit(False))
 
 
-def air_limit_reason(station_code: Column, station_name: Column, pollutant: Column, unit: Column,
-                     check_null_station: bool = True) -> Column:
+def air_limit_reason(station_code: Column, station_name: Column, pollutant: Column, unit: Column) -> Column:
     """The first air-table rule a row breaks, or NULL.  Lengths count characters."""
-    reason = F.when(F.lit(False), F.lit(None).cast("string"))
-    if check_null_station:
-        reason = reason.when(station_code.isNull(), F.lit("station_code_null"))
     return (
-        reason.when(_too_long(station_code, AIR_LIMITS["station_code"]), F.lit("station_code_length"))
+        F.when(station_code.isNull(), F.lit("station_code_null"))
+        .when(_too_long(station_code, AIR_LIMITS["station_code"]), F.lit("station_code_length"))
         .when(_too_long(station_name, AIR_LIMITS["station_name"]), F.lit("station_name_length"))
         .when(_too_long(pollutant, AIR_LIMITS["pollutant"]), F.lit("pollutant_length"))
         .when(_too_long(unit, AIR_LIMITS["unit"]), F.lit("unit_length"))
@@ -89,8 +86,7 @@ def quarantined_payload_rows(export_rows: DataFrame, latest_rows: DataFrame) ->
     measurement) into one number.
     """
     def limits(df: DataFrame) -> Column:
-        return air_limit_reason(F.col("station_code"), F.col("station_name"), F.col("pollutant"), F.col("unit"),
-                                check_null_station=False)
+        return air_limit_reason(F.col("station_code"), F.col("station_name"), F.col("pollutant"), F.col("unit"))
 
     ex = export_rows.select(
         F.lit("export").alias("source"), F.col("export_id").cast("bigint").alias("id"),

@@ -27,6 +27,7 @@ def seq_order(seq: Column) -> Column:
     """Arrival order of a batch row given by its sequence number."""
     return F.struct(
         F.lit(None).cast("timestamp_ntz").alias("t"),
+        F.lit(None).cast("string").alias("feed"),
         seq.cast("bigint").alias("id"),
         F.lit(0).cast("bigint").alias("p1"),
         F.lit(0).cast("bigint").alias("p2"),

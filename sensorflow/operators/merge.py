@@ -20,7 +20,7 @@ from ..schemas import (
 from .dedupe import DEDUPE_AIR_BATCH_SQL, DEDUPE_WEATHER_BATCH_SQL, dedupe_air, dedupe_weather
 
 # ``stream`` names the stream that a row came with; it is NULL for rows of a batch load.
-ORDER_TYPE = "struct<t:timestamp_ntz,id:bigint,p1:bigint,p2:bigint,stream:string>"
+ORDER_TYPE = "struct<t:timestamp_ntz,feed:string,id:bigint,p1:bigint,p2:bigint,stream:string>"
 
 
 def air_defaults(load_time: Column) -> dict[str, Column]:

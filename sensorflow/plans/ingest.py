@@ -109,12 +109,13 @@ def weather_candidates_from_batch(incoming: DataFrame) -> DataFrame:
 
 
 def load_candidates(store: TableStore, candidates: DataFrame, table_name: str, stream: str | None = None,
-                    load_id: str | None = None) -> LoadReport:
+                    load_id: str | None = None, counts_to: str | None = None) -> LoadReport:
     """Stage, quarantine, collapse and upsert candidate rows into ``store``.
 
     A load replaces what is stored.  Only between micro-batches of one
     ``stream`` does the later arrival win.  A load that runs again under the
-    same ``load_id`` replaces its quarantined rows.
+    same ``load_id`` replaces its quarantined rows.  ``counts_to`` names a new
+    folder for the rows that each payload brings (feed, id, rows_submitted).
     """
     if stream is not None:
         candidates = candidates.withColumn("load_order", F.col("load_order").withField("stream", F.lit(stream)))
@@ -126,6 +127,8 @@ def load_candidates(store: TableStore, candidates: DataFrame, table_name: str, s
     if counts["bad"]:
         store.write_quarantine(rows.where(F.col("reason").isNotNull()), load_id)
     ok = rows.where(F.col("reason").isNull())
+    if counts_to is not None:
+        ok.groupBy("load_order.feed", "load_order.id").agg(F.count("*").alias("rows_submitted")).write.parquet(counts_to)
     batch = latest_per_key(ok, store.keys, store.replaced, F.col("load_order")).drop("n_rows")
     report: UpsertReport = store.upsert(batch) if counts["ok"] else UpsertReport()
     store.remove_staging(staging)

@@ -215,6 +215,7 @@ def export_load_order(rows: DataFrame) -> Column:
     """
     return F.struct(
         rows["fetched_at"].alias("t"),
+        F.lit("export").alias("feed"),
         rows["export_id"].cast("bigint").alias("id"),
         rows["column_no"].cast("bigint").alias("p1"),
         rows["line_no"].cast("bigint").alias("p2"),

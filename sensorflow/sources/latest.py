@@ -92,6 +92,7 @@ def latest_load_order(rows: DataFrame) -> Column:
     """Arrival order: document time and id, then location, then measurement position."""
     return F.struct(
         rows["fetched_at"].alias("t"),
+        F.lit("latest").alias("feed"),
         rows["doc_id"].cast("bigint").alias("id"),
         rows["location_pos"].cast("bigint").alias("p1"),
         rows["measurement_pos"].cast("bigint").alias("p2"),

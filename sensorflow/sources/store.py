@@ -147,10 +147,9 @@ class TableStore:
         if has_copies:
             rows = rows.dropDuplicates(self.keys)
         df = with_order(rows.select(*self.columns, *(["load_order"] if "load_order" in rows.columns else [])))
-        seen = Observation("create")
-        load = self._write(self._with_partitions(df).observe(seen, F.count(F.lit(1)).alias("n")))
-        total = seen.get["n"]
+        load = self._write(self._with_partitions(df))
         written = self.spark.read.schema(self._schema).parquet(f"{self.path}/data/load={load}")
+        total = written.count()  # from the file footers
         parts = written.select(*self.partitions).distinct().collect() if total else []
         self._publish(0, [Row(p[0], p[1] if len(p) > 1 else None, load, total) for p in parts])
         return self

@@ -150,6 +150,8 @@ def test_quarantined_export_rows(spark, request, folder_fixture):
     folder = request.getfixturevalue(folder_fixture)
 
     def reason(code, name, pollutant, unit):
+        if code is None:
+            return "station_code_null"
         for label, v, lim in [("station_code_length", code, 20), ("station_name_length", name, 100),
                               ("pollutant_length", pollutant, 16), ("unit_length", unit, 16)]:
             if v is not None and len(v) > lim:

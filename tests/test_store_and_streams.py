@@ -212,7 +212,7 @@ def test_merge_equals_full_outer_join(spark, request, folder_fixture):
     batch = dedupe_air(read_table(spark, folder, "air_incoming"))
     batch = batch.withColumn("load_order", F.col("load_order").withField("stream", F.lit("s1")))
     # Half of the stored rows carry a recent arrival order, so some incoming rows lose as stale.
-    order = F.struct(F.lit(datetime(2100, 1, 1)).cast("timestamp_ntz").alias("t"), F.lit(0).cast("bigint").alias("id"),
+    order = F.struct(F.lit(datetime(2100, 1, 1)).cast("timestamp_ntz").alias("t"), F.lit(None).cast("string").alias("feed"), F.lit(0).cast("bigint").alias("id"),
                      F.lit(0).cast("bigint").alias("p1"), F.lit(0).cast("bigint").alias("p2"), F.lit("s1").alias("stream"))
     stored = with_order(read_table(spark, folder, "air_readings").dropDuplicates(AIR_KEYS))
     stored = stored.withColumn("load_order", F.when(F.xxhash64("station_code", "dt") % 2 == 0, order))
