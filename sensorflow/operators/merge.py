@@ -239,3 +239,13 @@ m AS (SELECT month, count(*) FILTER (WHERE NOT stored) AS keys_new, count(*) FIL
 s AS (SELECT CAST(date_trunc('month', dt) AS DATE) AS month, count(*) AS rows_stored FROM air_readings GROUP BY 1)
 SELECT m.month, keys_new, keys_existing, coalesce(rows_stored, 0) AS rows_stored FROM m LEFT JOIN s USING (month)
 """
+
+READING_CHANGES_SQL = f"""
+WITH d AS ({DEDUPE_AIR_BATCH_SQL})
+SELECT station_code, dt, pollutant, CASE WHEN s.dt IS NULL THEN 'inserted' ELSE 'updated' END AS change,
+       s.station_name AS old_station_name, d.station_name AS new_station_name, s.value AS old_value, d.value AS new_value,
+       s.unit AS old_unit, d.unit AS new_unit
+FROM d LEFT JOIN air_readings s USING (station_code, dt, pollutant)
+WHERE s.dt IS NULL OR d.station_name IS DISTINCT FROM s.station_name OR d.value IS DISTINCT FROM s.value
+   OR d.unit IS DISTINCT FROM s.unit
+"""

@@ -9,17 +9,21 @@ table after the load.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import aggregates as agg
-from ..operators import approx, clusters, conform, dedupe, joins, labels, merge, quality, rose, stats, timeseries, validity
+from ..operators import (approx, asof, clusters, conform, dedupe, episodes, forecast, joins, labels, merge, quality, rose,
+                         shifts, stats, timeseries, trend, validity)
 from ..session import run_dir
 from ..sources import exports as ex
 from ..sources import latest as lt
 from ..sources import weather as wx
 from ..sources.reports import write_csv_report, write_text_line
 from ..sources.store import TableStore
+from ..sources.summaries import DailySketches, touched_days
 from ..sources.tables import read_table, register_views
 from ..streaming import ingest_stream as st
 from . import history, ingest, report
@@ -171,6 +175,42 @@ def weather_gap_fill(spark, folder):
     return timeseries.weather_gap_fill(_weather(spark, folder))
 
 
+def pollutant_trend(spark, folder):
+    return trend.pollutant_trend(_air(spark, folder))
+
+
+def latest_weather_before(spark, folder, max_age_hours=3):
+    return asof.latest_weather_before(read_table(spark, folder, "air_network"), read_table(spark, folder, "network_sites"),
+                                      read_table(spark, folder, "weather_network"), max_age_hours)
+
+
+def overlapping_episodes(spark, folder, pollutant=DEFAULT_POLLUTANT, limit=50.0):
+    return episodes.overlapping_episodes(read_table(spark, folder, "air_network"), read_table(spark, folder, "network_sites"), pollutant, limit)
+
+
+def sensor_shifts(spark, folder, price=10.0):
+    return shifts.sensor_shifts(read_table(spark, folder, "air_network"), price)
+
+
+def pollutant_forecast(spark, folder, pollutant=DEFAULT_POLLUTANT, out=None):
+    """Forecasts for the last tenth of the time span by a model of the rest, with what was measured.
+
+    The model stays in ``<out>/model`` for later forecasts; ``<out>/error``
+    sets its error beside that of the stations' mean levels.
+    """
+    work = out or run_dir(spark, "forecast")
+    forecast.hourly_series(_air(spark, folder), pollutant).write.parquet(f"{work}/series")
+    series, weather = spark.read.parquet(f"{work}/series"), _weather(spark, folder)
+    known = forecast.split_time(series)
+    if series.isEmpty():
+        return series.withColumn("predicted", F.lit(None).cast("double"))
+    model = forecast.Forecaster(f"{work}/model").train(series.where(known), weather)
+    model.forecast(series, weather).where(~known).write.parquet(f"{work}/forecasts")
+    forecasts = spark.read.parquet(f"{work}/forecasts")
+    write_csv_report(forecast.forecast_error(forecasts), f"{work}/error")
+    return forecasts.drop("level")
+
+
 def approx_station_counts(spark, folder):
     return approx.approx_station_counts(_air(spark, folder))
 
@@ -344,6 +384,23 @@ def upsert_air(spark, folder, out=None):
     return _loaded(_air_store(spark, folder, work), ingest.load_air_batch, read_table(spark, folder, "air_incoming"), work)
 
 
+def reading_changes(spark, folder):
+    """What loading the air batch inserts and really changes, by comparing the store's versions."""
+    work = run_dir(spark, "reading-changes")
+    store = _air_store(spark, folder, work)
+    before = store.version()
+    ingest.load_air_batch(store, read_table(spark, folder, "air_incoming"))
+    return store.changes(before, store.version())
+
+
+def period_quantiles(spark, folder, first=date(2024, 1, 1), last=date(2024, 12, 31)):
+    """Median and 98th percentile of a period per station and pollutant, from daily sketches of the air table."""
+    work = run_dir(spark, "period-quantiles")
+    sketches = DailySketches(spark, f"{work}/daily")
+    sketches.refresh(_air_store(spark, folder, work))
+    return sketches.quantiles(first, last, {"median": 0.5, "p98": 0.98})
+
+
 def upsert_weather(spark, folder, out=None):
     work = out or run_dir(spark, "upsert-weather")
     return _loaded(_weather_store(spark, folder, work), ingest.load_weather_batch, read_table(spark, folder, "weather_incoming"), work)

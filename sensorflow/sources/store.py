@@ -116,6 +116,23 @@ class TableStore:
         """The table as users see it: its own columns only."""
         return self.read().select(*self.columns)
 
+    def changes(self, before: int, after: int) -> DataFrame:
+        """Keys that version ``after`` has new or with other values than the earlier version ``before``.
+
+        ``change`` is 'inserted' or 'updated'; each replaceable column comes with
+        its old and new value.  NULL equals NULL.  Only folders that the loads
+        in between replaced are read: the others hold the same rows.
+        """
+        old, new = self._state(before), self._state(after)
+        shared = {self._folder(p) for p in old} & {self._folder(p) for p in new}
+        was, now = (self._rows([p for p in state if self._folder(p) not in shared]).select(*self.keys, F.struct(*self.replaced).alias(name))
+                    for state, name in ((old, "old"), (new, "new")))
+        both = now.join(was.withColumn("known", F.lit(True)), self.keys, "left")
+        known = F.col("known").isNotNull()
+        return both.where(~known | ~F.col("old").eqNullSafe(F.col("new"))).select(
+            *self.keys, F.when(known, F.lit("updated")).otherwise(F.lit("inserted")).alias("change"),
+            *(F.col(side)[c].alias(f"{side}_{c}") for c in self.replaced for side in ("old", "new")))
+
     def count(self) -> int:
         """Rows of the table, as counted by its loads."""
         return max((p["rows_total"] for p in self._state(self.version())), default=0)

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 PROJECT_TABLES = [
     "air_readings", "air_incoming", "weather_readings", "weather_incoming",
-    "air_exports", "latest_docs", "weather_payloads",
+    "air_exports", "latest_docs", "weather_payloads", "air_network", "weather_network", "network_sites",
 ]
 
 
