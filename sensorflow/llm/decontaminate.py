@@ -96,7 +96,7 @@ def _scan(shared, size: int, text: Column, before: Column) -> Column:
         for t, spans, items in zip(texts, so_far["spans"], so_far["items"]):
             n, new, found = made["set"].find(t)
             spans = merged([(x["start"], x["end"]) for x in spans] + new)
-            rows.append((n, [{"start": a, "end": b} for a, b in spans], sorted({*items, *filter(None, found)})))
+            rows.append((n, [{"start": a, "end": b} for a, b in spans], sorted({*items, *found} - {None})))
         return pd.DataFrame(rows, columns=["n_words", "spans", "items"])
 
     return scan(text, before)

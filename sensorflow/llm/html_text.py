@@ -6,7 +6,12 @@ some pages have become optional, runs of alike tags become a repeated group,
 and texts that differ become slots.  A text that never differs and that several
 different pages share is part of the layout.  Each page votes on which slots
 hold article text, by where its text stands; a page's main text is what fills
-the slots that most pages take for the article.
+the slots that most pages take for the article.  Shared texts between its varying
+texts, such as the headings of a recipe, belong to the article.
+
+A wrapper keeps what more than a small share of the pages have, so it stays
+small on a host of any size and variety.  Parts that it doesn't know keep the text
+that their own page takes for the article.
 """
 
 from __future__ import annotations
@@ -55,6 +60,8 @@ _PLAIN = {"#", "p", "/p"} | VOID | INLINE | {f"/{x}" for x in INLINE}
 LONGEST_GROUP = 8
 # So many different pages share a text that is layout.
 SEVERAL = 3
+# A wrapper may forget what at most one in so many pages has.
+RARE = 16
 # Wrappers held at once by a task that learns them.
 HELD = 5000
 
@@ -159,7 +166,8 @@ def in_article(page: list[tuple[str, str]]) -> list[int]:
 
 
 # An item of a wrapper: [kinds of a tag, text or repeated group; optional; text if always the same; for how many more
-# texts it is in the article than not; tokens of the page; checksums of up to SEVERAL different pages with this text]
+# texts it is in the article than not; tokens of the page; checksums of up to SEVERAL different pages with this text;
+# in how many pages it can have been at most]
 Item = list
 
 
@@ -186,7 +194,7 @@ def folded(items: list[Item], groups: set[str]) -> list[Item]:
                 groups.add(" ".join(kinds[i:i + size]))
                 kind = f"({'_'.join(kinds[i:i + size])})"
             part = items[i:i + n * size]
-            out.append([kind, all(x[1] for x in part), None, sum(x[3] for x in part), [t for x in part for t in x[4]], []])
+            out.append([kind, all(x[1] for x in part), None, sum(x[3] for x in part), [t for x in part for t in x[4]], [], max(x[6] for x in part)])
             i += n * size
         items = out
     return items
@@ -196,7 +204,7 @@ def page_items(page: list[tuple[str, str]], inside: list[int] | None = None) ->
     """A page as a wrapper of its own; the fifth field lists the tokens that an item stands for."""
     inside = in_article(page) if inside is None else inside
     own = [crc32(" ".join("".join(t for _, t in page).split()).encode("utf-8", "replace"))]  # equal pages count once
-    return [[k, False, " ".join(t.split()), 1 if a > 0 else -1, [i], own] if k == "#" else [k, False, None, 0, [i], []]
+    return [[k, False, " ".join(t.split()), 1 if a > 0 else -1, [i], own, 1] if k == "#" else [k, False, None, 0, [i], [], 1]
             for i, ((k, t), a) in enumerate(zip(page, inside)) if k.strip("/") not in INLINE]
 
 
@@ -212,11 +220,12 @@ def both(x: Item, y: Item) -> Item:
     """The item that stands for two aligned ones."""
     same = x[2] == y[2]
     pages = x[5] if x[5] == y[5] else sorted({*x[5], *y[5]})[:SEVERAL]
-    return [x[0], x[1] or y[1], x[2] if same else None, x[3] + y[3], [], pages if same else []]
+    return [x[0], x[1] or y[1], x[2] if same else None, x[3] + y[3], [], pages if same else [], x[6] + y[6]]
 
 
 def generalised(wrapper: dict | None, items: list[Item], pages: int = 1, groups: set[str] | None = None) -> dict:
     """The wrapper that fits all its pages so far and also ``items``."""
+    before = wrapper["pages"] if wrapper else 0
     groups = set(groups or ()) | set(wrapper["groups"] if wrapper else ())
     items = folded(items, groups)
     if not wrapper:
@@ -229,10 +238,37 @@ def generalised(wrapper: dict | None, items: list[Item], pages: int = 1, groups:
             if how == "equal":
                 merged += map(both, old[a:b], items[c:d])
             else:  # no union: what one side lacks is optional
-                merged += [[x[0], True, x[2], x[3], [], x[5]] for x in (*old[a:b], *items[c:d])]
+                for part, others in ((old[a:b], pages), (items[c:d], before)):  # the others may have forgotten it
+                    merged += [[x[0], True, x[2], x[3], [], x[5], x[6] + others // RARE] for x in part]
         merged = merged if len(runs) == 1 else folded(merged, groups)
-    return {"items": [[*x[:4], [], x[5]] for x in merged], "groups": sorted(groups),
-            "pages": pages + (wrapper["pages"] if wrapper else 0)}
+        merged = [x for x in merged if not x[1] or x[6] > (before + pages) // RARE]
+        named = {x[0] for x in merged}
+        groups = {g for g in groups if f"({g.replace(' ', '_')})" in named}
+    return {"items": [[*x[:4], [], *x[5:]] for x in merged], "groups": sorted(groups), "pages": before + pages}
+
+
+def smallest_part(page: list[tuple[str, str]], texts: set[int]) -> tuple[int, int]:
+    """First token and end of the smallest element below the body with at least four fifths of the given texts.
+
+    Without such an element it is the stretch from the first to the last of them, and without texts the whole page.
+    """
+    total = [0]
+    for i, (_, text) in enumerate(page):
+        total.append(total[-1] + (len(text.strip()) if i in texts else 0))
+    best, stack = None, []
+    for i, (kind, _) in enumerate(page):
+        if kind in _PLAIN or kind.strip("/") in ("html", "body"):
+            continue
+        if kind[0] != "/":
+            stack.append((kind.split(".")[0], i))
+        elif kind[1:] in (x[0] for x in stack):
+            while stack:
+                name, start = stack.pop()
+                if total[-1] and (total[i] - total[start]) * 5 >= total[-1] * 4 and (best is None or i - start < best[1] - best[0]):
+                    best = start, i
+                if name == kind[1:]:
+                    break
+    return best or (min(texts, default=0), max(texts, default=len(page)) + 1)
 
 
 def main_text(page: str | None, wrapper: dict | None) -> str:
@@ -244,15 +280,16 @@ def main_text(page: str | None, wrapper: dict | None) -> str:
     if wrapper:
         has_article = any(k.split(".")[0] in ARTICLE for k, _ in found)
         items, slots = folded(items, set(wrapper["groups"])), wrapper["items"]
-        for how, a, b, c, d in aligned(slots, items):
-            for slot, item in zip(slots[a:b], items[c:d]) if how == "equal" else ():
-                texts = {i for i in item[4] if found[i][0] == "#"}
-                # a text that several pages share is layout, if it does not stand in an article beyond doubt
-                layout = len(slot[5]) >= SEVERAL and (not has_article or any(inside[i] == DOUBTFUL for i in texts))
-                if layout or slot[3] < 0 and texts <= keep:
-                    keep -= texts
-                elif slot[3] > 0 and not texts & keep:
-                    keep |= texts
+        filled = [(slot, {i for i in item[4] if found[i][0] == "#"}) for how, a, b, c, d in aligned(slots, items) if how == "equal"
+                  for slot, item in zip(slots[a:b], items[c:d])]
+        # a text that several pages share is layout if it stands neither in an article beyond doubt nor amid varying text
+        shared = {i for slot, texts in filled if len(slot[5]) >= SEVERAL for i in texts if not has_article or inside[i] == DOUBTFUL}
+        start, end = smallest_part(found, {i for i in keep - shared if found[i][1]}) if shared else (0, 0)
+        for slot, texts in filled:
+            if any(i in shared and not start <= i < end for i in texts) or slot[3] < 0 and texts <= keep:
+                keep -= texts
+            elif slot[3] > 0 and not texts & keep:
+                keep |= texts
     blocks = [""]
     for i, (kind, text) in enumerate(found):
         if kind == "#" and i in keep:

@@ -80,17 +80,17 @@ def _pieces(path: str, length: int, end: int, with_ids: bool):
                     part = ids[at:at + 4 * length]
                     rows.append((doc, k, at // 4, len(part) // 4, zlib.crc32(part),
                                  *([np.frombuffer(part, "<i4")] if with_ids else [])))
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids"][:5 + with_ids])
-            yield out.astype({"doc_id": pdf["doc_id"].dtype})
+            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids"][:5 + with_ids])
 
     return run
 
 
 def tokenised(docs: DataFrame, path: str, length: int = LENGTH, end: int = END, with_ids: bool = False) -> DataFrame:
     """Pieces of at most ``length`` tokens of every document, each document closed by the id ``end``."""
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(
-        _pieces(path, length, end, with_ids), f"doc_id {id_type}, {PIECES}" + ", ids array<int>" * with_ids)
+    # as text, ids pass through Python unchanged, also beside null ones
+    return docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(
+        _pieces(path, length, end, with_ids), f"doc_id string, {PIECES}" + ", ids array<int>" * with_ids).withColumn(
+        "doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
 def fullest(counts: dict[int, int], room: int) -> list[int]:

@@ -20,19 +20,21 @@ OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}"
 PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{1,5}\)[ .-]?)?\d{2,5}(?:[ .-]?\d{2,5}){1,4}(?!\d)"
 ADDRESS = rf"(?<![\w.])(?:{OCTET}\.){{3}}{OCTET}(?!\w|\.\d)"
-ISO_DATE = r"(?<![\w-])\d{4}-\d{2}-\d{2}(?!(?!T\d)[\w-])"
-DAY_FIRST = r"(?<![\w./])\d{1,2}([./])\d{1,2}\1\d{4}(?![\w/])"
+ISO_DATE = r"(?<![\w/-])(?:\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2})(?!(?!T\d)[\w/-])"
+DAY_FIRST = r"(?<![\w./-])\d{1,2}([./-])\d{1,2}\1\d{4}(?![\w/-])"
 CARD = r"(?<!\w)(?:\d{13,19}|\d{4}([ -])\d{4}\2\d{4}\2\d{4}|\d{4}([ -])\d{6}\3\d{5})(?!\w)"
-# Names of the months: English, its short forms, German, French, Spanish, Italian, Portuguese, Dutch.
+# Names of the months: English, its short forms in two spellings, German, French, Spanish, Italian, Portuguese, Dutch.
 MONTHS = [x.split() for x in (
     "january february march april may june july august september october november december",
     "jan feb mar apr may jun jul aug sep oct nov dec",
+    "jan feb mar apr may june july aug sept oct nov dec",
     "januar februar märz april mai juni juli august september oktober november dezember",
     "janvier février mars avril mai juin juillet août septembre octobre novembre décembre",
     "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre",
     "gennaio febbraio marzo aprile maggio giugno luglio agosto settembre ottobre novembre dicembre",
     "janeiro fevereiro março abril maio junho julho agosto setembro outubro novembro dezembro",
     "januari februari maart april mei juni juli augustus september oktober november december")]
+GERMAN = "januar"
 MONTH = f"(?iu:{'|'.join(sorted({m for names in MONTHS for m in names}, key=lambda m: (-len(m), m)))})"
 NAMED_DATE = (rf"(?<![\p{{L}}\w])(?:\d{{1,2}}(?:st|nd|rd|th|er|\.)?(?: of | de |[ -]){MONTH}\.?,?(?: de | of |[ -])\d{{4}}"
               rf"|{MONTH}\.? \d{{1,2}}(?:st|nd|rd|th)?,? \d{{4}})(?!\w)")
@@ -167,13 +169,16 @@ def _date(found: Column, key: str) -> Column:
     Pseudonyms follow the same rule, so that no two dates get the same one.
     """
     first_day = F.lit(FIRST_DAY).cast("date")
-    iso, word = found.rlike(r"^\d{4}-"), F.regexp_extract(found, r"(\p{L}{3,})", 1)
+    iso, word = found.rlike(r"^\d{4}[-/]"), F.regexp_extract(found, r"(\p{L}{3,})", 1)
     parts = F.split(found, "[-./]")
-    swapped = found.contains("/") & (parts[1].cast("int") > 12)
-    names = F.filter(F.array(*(F.array(*map(F.lit, x)) for x in MONTHS)), lambda x: F.array_contains(x, F.lower(word)))[0]
+    swapped = ~iso & found.contains("/") & (parts[1].cast("int") > 12)
+    known = F.filter(F.array(*(F.array(*map(F.lit, x)) for x in MONTHS)), lambda x: F.array_contains(x, F.lower(word)))
+    # German alone puts a point after the day, which tells "5. Mai" from the French "5 mai"
+    point = found.rlike(r"^\d{1,2}\.")
+    names = F.coalesce(F.get(F.filter(known, lambda x: (x[0] == GERMAN) == point), F.lit(0)), F.get(known, F.lit(0)))
     read = (F.when(word != "", F.concat_ws("-", F.regexp_extract(found, r"(\d{4})", 1), F.array_position(names, F.lower(word)).cast("string"),
                                           F.regexp_extract(found, r"(?<!\d)(\d{1,2})(?!\d)", 1)))
-            .when(iso, found).when(swapped, F.concat_ws("-", parts[2], parts[0], parts[1]))
+            .when(iso, F.translate(found, "/", "-")).when(swapped, F.concat_ws("-", parts[2], parts[0], parts[1]))
             .otherwise(F.concat_ws("-", parts[2], parts[1], parts[0])))
 
     def written(new: Column) -> Column:
@@ -187,7 +192,7 @@ def _date(found: Column, key: str) -> Column:
         in_words = F.regexp_replace(F.regexp_replace(F.regexp_replace(
             found, F.lit(r"\p{L}{3,}"), name), F.lit(r"(?<!\d)\d{1,2}(?:st|nd|rd|th|er)?(?!\d)"), F.concat(n.cast("string"), ending)),
             F.lit(r"\d{4}"), year)
-        return (F.when(word != "", in_words).when(iso, new.cast("string"))
+        return (F.when(word != "", in_words).when(iso, F.concat(year, mark, month, mark, day))
                 .when(swapped & (n > 12), F.concat_ws("/", month, day, year)).otherwise(F.concat(day, mark, month, mark, year)))
 
     def moved(number: Column) -> Column:
@@ -221,6 +226,8 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     the names in e-mail addresses.
 
     - Whoever holds ``key`` can undo the permutation; another key gives other pseudonyms.
+      Spark shows it in query plans: keep plans, and event logs with them, as secret as the key.
+    - Dates with two digits for the year, IPv6 addresses and account numbers in small letters stay.
     - Numbers that fail their check (a wrong check digit, 31 February) stay as they are.
     - A null text stays null, with 0 replaced; texts without such values are unchanged.
     - Other columns, repeated rows and null ids pass through.

@@ -203,23 +203,30 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE, bits: int = MAX_BITS) -
     - A null doc_id is never a component's id, unless the component has no other.
     - Other columns are not read; an empty table gives an empty result.
     """
+    return _grouped(docs, shingle, bits).select(
+        "doc_id", F.lower(F.lpad(F.hex("f"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _grouped(docs: DataFrame, shingle: int, bits: int) -> DataFrame:
+    """Every row's fingerprint ``f`` and component_id; ``own`` names the row and ``kept`` the row that stays of its component."""
     if not 0 <= bits <= 3:
         raise ValueError("bits must be 0 to 3: the blocks are made for three differing bits")
-    prints = staged(docs.select("doc_id", fingerprints(F.col("text"), shingle).alias("f")), "simhash")
-    first = prints.groupBy("f").agg(F.min("doc_id").alias("first"))
+    own = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.xxhash64("text").alias("text"))
+    prints = staged(docs.select("doc_id", own.alias("own"), fingerprints(F.col("text"), shingle).alias("f")), "simhash")
+    first = prints.groupBy("f").agg(F.min("doc_id").alias("first"), F.min("own").alias("kept"))
     roots = components(links(first.select("f"), bits))
     roots = first.join(roots, F.col("f") == F.col("node"), "left").select(
-        "f", "first", F.coalesce("root", "f").alias("root"))
-    ids = roots.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = roots.join(ids, "root").select("f", "component_id")
-    return prints.join(named, "f").select(
-        "doc_id", F.lower(F.lpad(F.hex("f"), 16, "0")).alias("fingerprint"), "component_id")
+        "f", "first", "kept", F.coalesce("root", "f").alias("root"))
+    ids = roots.groupBy("root").agg(F.min("first").alias("component_id"), F.min("kept").alias("kept"))
+    return prints.join(roots.select("f", "root").join(ids, "root"), "f")
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = SHINGLE, bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` less all near-copies but the one with the smallest doc_id.
+    """``docs`` less all near-copies but one of each group, the one with the smallest doc_id.
 
-    Rows with a null doc_id stay, as do repeated rows of a kept doc_id.
+    - A row is known by doc_id and text: other texts under the same id have groups of their own.
+    - Rows that repeat both stay or go together.  A null doc_id comes after all others.
+    - All columns pass through; an empty table gives an empty result.
     """
-    gone = near_copies(docs, shingle, bits).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    gone = _grouped(docs, shingle, bits).where("own != kept").select(F.col("own.doc_id").alias("gone_id"), F.col("own.text").alias("gone_text")).distinct()
+    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone_id"]) & (F.xxhash64(docs["text"]) == gone["gone_text"]), "left_anti")

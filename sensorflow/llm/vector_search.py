@@ -12,10 +12,11 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from sensorflow.llm.staging import staged
@@ -180,18 +181,24 @@ def nearest(vectors: DataFrame, queries: DataFrame, most: int = NEAREST, recall:
     ranked by vec_id.  About a share ``recall`` of the true neighbours is found.
 
     - Null vectors, zero vectors and those with a null or non-finite component take no part, nor do null ids.
-    - Of vectors of several lengths only those of the most frequent length take part.
+    - Vectors meet those of their own length only.
     - Repeated rows count once.  Other columns are not read; an empty table gives an empty result.
     """
     def clean(df: DataFrame) -> DataFrame:
         return df.select("vec_id", F.col("embedding").cast("array<double>").alias("vector")).where(
             F.col("vec_id").isNotNull() & usable(F.col("vector")))
 
-    spark, rows, asked = vectors.sparkSession, clean(vectors), clean(queries)
-    size = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), F.desc("size")).first()
-    if size is None:
-        return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    rows, asked = (df.where(F.size("vector") == size["size"]) for df in (rows, asked))
+    rows, asked = clean(vectors), clean(queries)
+    sizes = rows.groupBy(F.size("vector").alias("size")).count().collect()  # one row for each length
+    found = [_nearest(*(df.where(F.size("vector") == s["size"]) for df in (rows, asked)), s, most, recall) for s in sizes]
+    if not found:
+        return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
+    return reduce(DataFrame.unionByName, found)
+
+
+def _nearest(rows: DataFrame, asked: DataFrame, size: Row, most: int, recall: float) -> DataFrame:
+    """nearest() for usable vectors (vec_id, vector) of one length; ``size`` has it and their number."""
+    spark = rows.sparkSession
     # of equal vectors only those with the smallest ids can be among the nearest; one more, for the query's own
     copies = F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id"))
     rows = rows.withColumn("copy", copies).where(F.col("copy") <= most + 1).drop("copy").distinct()

@@ -68,6 +68,51 @@ def record(row: dict, date: str) -> bytes:
     return member(("WARC/1.1\r\n" + "\r\n".join(lines) + "\r\n\r\n").encode(), body + b"\r\n\r\n")
 
 
+def _store(path: str) -> tuple[fs.FileSystem, str]:
+    """File system and folder of a path as Spark spells it: S3 folders are called s3a there."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", path))
+
+
+class Inflated:
+    """One gzip member, inflated as far as it is asked for."""
+
+    def __init__(self, file, at: int) -> None:
+        self.file, self.end, self.held = file, at, b""
+        self.unpacker = zlib.decompressobj(31)
+        file.seek(at)
+
+    def more(self) -> bool:
+        """Inflate another stretch; false at the end of the member, or of a file that was cut off."""
+        if self.unpacker.eof:
+            return False
+        data = self.unpacker.unconsumed_tail
+        if not data:
+            data = self.file.read(1 << 16)
+            self.end += len(data)
+        if not data:
+            return False
+        self.held += self.unpacker.decompress(data, 1 << 20)
+        return True
+
+    def head(self) -> bytes:
+        """Everything before the next empty line; blank lines in front are passed over."""
+        self.held = self.held.lstrip(b"\r\n")
+        while b"\r\n\r\n" not in self.held and self.more():
+            self.held = self.held.lstrip(b"\r\n")
+        head, _, self.held = self.held.partition(b"\r\n\r\n")
+        return head
+
+    def take(self, n: int, keep: bool = True) -> bytes:
+        """The next ``n`` bytes; without ``keep`` they are passed over."""
+        parts = []
+        while n > 0 and (self.held or self.more()):
+            part, self.held = self.held[:n], self.held[n:]
+            n -= len(part)
+            if keep:
+                parts.append(part)
+        return b"".join(parts)
+
+
 class Members:
     """The records of one archive: headers first, the rest on request."""
 
@@ -86,10 +131,20 @@ class Members:
                 at += 24 + first
                 yield _fields(head), lambda most=None, at=at, n=second: self._part(at, n, most)
                 at += second + 8
-            elif start[:2] == b"\x1f\x8b":  # any other writer's member: its end shows when all is inflated
-                data, at = self._whole(at)
-                head, _, body = data.partition(b"\r\n\r\n")
-                yield _fields(head), lambda most=None, body=body: body if most is None else body[:most]
+            elif start[:2] == b"\x1f\x8b":  # any other writer's member, of one or more records
+                packed = Inflated(self.file, at)
+                while head := packed.head():
+                    fields, taken = _fields(head), []
+
+                    def block(most=None, packed=packed, n=int(fields.get("content-length", 0)), taken=taken):
+                        taken.append(packed.take(n if most is None else min(n, most)))
+                        return taken[-1]
+
+                    yield fields, block
+                    packed.take(int(fields.get("content-length", 0)) - sum(map(len, taken)), keep=False)
+                while packed.more():
+                    packed.held = b""
+                at = packed.end - len(packed.unpacker.unused_data)
             else:  # not compressed
                 self.file.seek(at)
                 data = b""
@@ -111,14 +166,6 @@ class Members:
         self.file.seek(at)
         return self.file.read(n)
 
-    def _whole(self, at: int) -> tuple[bytes, int]:
-        self.file.seek(at)
-        unpacker, out = zlib.decompressobj(31), []
-        while not unpacker.eof and (data := self.file.read(1 << 16)):
-            out.append(unpacker.decompress(data))
-            at += len(data)
-        return b"".join(out), at - len(unpacker.unused_data)
-
 
 def _fields(head: bytes) -> dict[str, str]:
     """Header fields by lower-case name; lines that begin with a blank go on from the one before."""
@@ -157,7 +204,7 @@ class WarcReader(ds.DataSourceReader):
                 yield f
 
     def partitions(self):
-        store, folder = fs.FileSystem.from_uri(self.path)
+        store, folder = _store(self.path)
         found = [folder] if store.get_file_info(folder).is_file else store.get_file_info(fs.FileSelector(folder))
         groups, held = [[]], 0
         for info in [store.get_file_info(x) if isinstance(x, str) else x for x in found]:
@@ -178,7 +225,7 @@ class WarcReader(ds.DataSourceReader):
         return True
 
     def read(self, partition):
-        store = fs.FileSystem.from_uri(self.path)[0]
+        store = _store(self.path)[0]
         schema = pa.schema([(n, {"string": pa.string(), "bigint": pa.int64(), "binary": pa.binary()}[t])
                             for n, t in (x.split() for x in SCHEMA.split(", "))])
         rows, held = [], 0
@@ -218,7 +265,7 @@ class WarcWriter(ds.DataSourceArrowWriter):
         self.path = options["path"]
 
     def write(self, iterator):
-        store, folder = fs.FileSystem.from_uri(self.path)
+        store, folder = _store(self.path)
         store.create_dir(folder, recursive=True)
         date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
         paths, out, size = [], None, 0
@@ -238,14 +285,14 @@ class WarcWriter(ds.DataSourceArrowWriter):
         return Written(paths)
 
     def commit(self, messages):
-        store = fs.FileSystem.from_uri(self.path)[0]
+        store = _store(self.path)[0]
         for m in messages:
             for path in m.paths if m else ():
                 folder, _, name = path.rpartition("/")
                 store.move(path, f"{folder}/{name.lstrip('.')}")
 
     def abort(self, messages):
-        store = fs.FileSystem.from_uri(self.path)[0]
+        store = _store(self.path)[0]
         for m in messages:
             for path in m.paths if m else ():
                 store.delete_file(path)
