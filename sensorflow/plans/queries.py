@@ -26,6 +26,7 @@ from ..sources.store import TableStore
 from ..sources.summaries import DailySketches, touched_days
 from ..sources.tables import read_table, register_views
 from ..streaming import ingest_stream as st
+from ..streaming.alerts import LimitAlerts
 from . import history, ingest, report
 
 DEFAULT_POLLUTANT = "pm2_5"
@@ -528,3 +529,10 @@ def stream_hourly_mean(spark, folder, pollutant=DEFAULT_POLLUTANT):
                                after_batch=series.after_batch(store))
     _finish(q)
     return series.read()
+
+
+def limit_alerts(spark, folder, pollutant=DEFAULT_POLLUTANT, limit=25.0):
+    """Periods in which a station's 24-hour mean is above the limit, kept while air_network arrives as a stream."""
+    watched = LimitAlerts(spark, run_dir(spark, "limit-alerts"), pollutant, limit)
+    _finish(watched.watch(_stream_source(spark, folder, "air_network")))
+    return watched.alerts()
