@@ -108,6 +108,19 @@ def monthly_coverage(air: DataFrame) -> DataFrame:
                          "first_dt", "last_dt")
 
 
+def coverage_rollup(air: DataFrame) -> DataFrame:
+    """Rows and values per month, station, pollutant and unit, with subtotals up to the whole table.
+
+    ``level`` tells how many of these columns a row sums over, from the last
+    one on: 0 is the finest, 4 the total.  It keeps readings without a unit
+    apart from the subtotal over all units.  The table is scanned and reduced once.
+    """
+    parts = ["month", "station_code", "pollutant", "unit"]
+    finest = air.withColumn("month", month_of(F.col("dt"))).groupBy(*parts).agg(F.count("*").alias("n"), F.count("value").alias("v"))
+    return finest.rollup(*parts).agg(
+        F.bit_count(F.grouping_id()).alias("level"), F.sum("n").alias("n_rows"), F.sum("v").alias("n_values"))
+
+
 # Reference SQL (DuckDB dialect) over the stored tables, used by the tests as an
 # independent statement of what each query returns.
 TABLE_COUNTS_SQL = """
@@ -165,3 +178,10 @@ SELECT station_code, pollutant, CAST(date_trunc('month', dt) AS DATE) AS month,
        min(dt) AS first_dt, max(dt) AS last_dt
 FROM air_readings GROUP BY 1, 2, 3
 """
+
+COVERAGE_ROLLUP_SQL = """
+SELECT month, station_code, pollutant, unit,
+       bit_count(grouping_id(month, station_code, pollutant, unit)) AS level, count(*) AS n_rows, count(value) AS n_values
+FROM (SELECT *, CAST(date_trunc('month', dt) AS DATE) AS month FROM air_readings)
+GROUP BY ROLLUP (month, station_code, pollutant, unit)
+"""

@@ -6,6 +6,8 @@ nothing per reading is collected into a group.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,6 +62,29 @@ def station_name_variants(air: DataFrame) -> DataFrame:
     return names.withColumn("_names", n_names).where(F.col("_names") > 1).drop("_names")
 
 
+def next_weather_requests(weather: DataFrame, payloads: DataFrame, first: date, last: date) -> DataFrame:
+    """The date ranges per weather station that are still worth asking for, between two days (both included).
+
+    A day is open if the table lacks one of its hours and no request that covers
+    it was answered on a later day.  Neighbouring open days make one range;
+    ``missing_hours`` counts its hours without a row.
+    """
+    day, ends = F.col("dt").cast("date").alias("day"), (F.lit(first), F.lit(last))
+    stations = weather.select("station_code").union(payloads.select("station_code")).distinct()
+    days = stations.withColumn("day", F.explode(F.sequence(*ends)))
+    present = weather.select("station_code", day, F.hour("dt").alias("hour")).where(F.col("day").between(*ends)).groupBy(
+        "station_code", "day").agg(F.count_distinct("hour").alias("hours"))
+    # a request answers for the days before the one on which it was fetched
+    start, end = F.greatest("start_date", ends[0]), F.least("end_date", ends[1], F.date_sub(F.col("fetched_at").cast("date"), 1))
+    answered = payloads.where((F.col("status") == 200) & (start <= end)).select("station_code", F.explode(F.sequence(start, end)).alias("day")).distinct()
+    missing = 24 - F.coalesce("hours", F.lit(0))
+    open_days = days.join(present, ["station_code", "day"], "left").withColumn("missing", missing).where("missing > 0").join(
+        answered, ["station_code", "day"], "left_anti")
+    run = F.date_sub("day", F.row_number().over(Window.partitionBy("station_code").orderBy("day")))
+    return open_days.withColumn("run", run).groupBy("station_code", "run").agg(
+        F.min("day").alias("start_date"), F.max("day").alias("end_date"), F.sum("missing").cast("bigint").alias("missing_hours")).drop("run")
+
+
 # Reference SQL (DuckDB dialect), used by the tests.
 MISSING_WEATHER_HOURS_SQL = """
 WITH present AS (SELECT DISTINCT station_code, date_trunc('hour', dt) AS hr FROM weather_readings),
@@ -80,3 +105,16 @@ WITH s AS (SELECT station_code, station_name, count(*) AS n_rows, max(dt) AS las
            FROM air_readings WHERE station_name IS NOT NULL GROUP BY 1, 2)
 SELECT * FROM s WHERE station_code IN (SELECT station_code FROM s GROUP BY 1 HAVING count(*) > 1)
 """
+
+NEXT_WEATHER_REQUESTS_SQL = """
+WITH d AS (SELECT station_code, CAST(day AS DATE) AS day
+           FROM (SELECT station_code FROM weather_readings UNION SELECT station_code FROM weather_payloads),
+                range(DATE '2024-01-01', DATE '2025-01-01', INTERVAL 1 DAY) r(day)),
+o AS (SELECT d.*, 24 - (SELECT count(DISTINCT hour(w.dt)) FROM weather_readings w
+                        WHERE w.station_code = d.station_code AND CAST(w.dt AS DATE) = d.day) AS missing
+      FROM d WHERE NOT EXISTS (SELECT 1 FROM weather_payloads p WHERE p.station_code = d.station_code AND p.status = 200
+                               AND d.day BETWEEN p.start_date AND p.end_date AND CAST(p.fetched_at AS DATE) > d.day)),
+r AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY station_code ORDER BY day) AS INTEGER) AS run FROM o WHERE missing > 0)
+SELECT station_code, min(day) AS start_date, max(day) AS end_date, CAST(sum(missing) AS BIGINT) AS missing_hours
+FROM r GROUP BY station_code, run
+"""

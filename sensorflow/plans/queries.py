@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..operators import aggregates as agg
 from ..operators import (approx, asof, clusters, conform, dedupe, episodes, forecast, joins, labels, merge, quality, rose,
-                         shifts, stats, timeseries, trend, validity)
+                         shifts, stats, timeseries, trend, units, validity)
 from ..session import run_dir
 from ..sources import exports as ex
 from ..sources import latest as lt
@@ -91,6 +91,10 @@ def monthly_coverage(spark, folder):
     return agg.monthly_coverage(_air(spark, folder))
 
 
+def coverage_rollup(spark, folder):
+    return agg.coverage_rollup(_air(spark, folder))
+
+
 def air_weather_view(spark, folder):
     return joins.air_weather_view(_air(spark, folder), _weather(spark, folder))
 
@@ -156,6 +160,10 @@ def missing_weather_hours(spark, folder):
     return quality.missing_weather_hours(_weather(spark, folder))
 
 
+def next_weather_requests(spark, folder, first=date(2024, 1, 1), last=date(2024, 12, 31)):
+    return quality.next_weather_requests(_weather(spark, folder), read_table(spark, folder, "weather_payloads"), first, last)
+
+
 def unit_conflicts(spark, folder):
     return quality.unit_conflicts(_air(spark, folder))
 
@@ -460,6 +468,16 @@ def merge_label_variants(spark, folder):
     return merged
 
 
+def harmonize_units(spark, folder):
+    """Bring all concentrations to µg/m3 in a copy of the air table, with a report per pollutant and old unit."""
+    work = run_dir(spark, "harmonize-units")
+    units.harmonize_units(_air(spark, folder)).write.parquet(f"{work}/harmonized")
+    harmonized = spark.read.parquet(f"{work}/harmonized")
+    TableStore.air(spark, f"{work}/air_readings").create(harmonized)
+    write_csv_report(units.unit_report(harmonized), f"{work}/report")
+    return harmonized.select("station_code", "dt", "pollutant", "value", "unit", "old_unit")
+
+
 # Reports ---------------------------------------------------------------------
 
 def profile_report(spark, folder, pollutant=DEFAULT_POLLUTANT):
