@@ -23,7 +23,7 @@ from ..sources import latest as lt
 from ..sources import weather as wx
 from ..sources.reports import write_csv_report, write_text_line
 from ..sources.store import TableStore
-from ..sources.summaries import DailySketches, touched_days
+from ..sources.summaries import DailySketches
 from ..sources.tables import read_table, register_views
 from ..streaming import ingest_stream as st
 from ..streaming.alerts import LimitAlerts

@@ -26,6 +26,7 @@ class DailySketches:
         """Summarise all days of the stored table, or only those that a load touched.
 
         Only the months of these days are read, and only their folders are replaced.
+        After a load, ``touched_days(store.changes(before, after))`` names them.
         """
         rows = store.read()
         if days is not None:
@@ -37,7 +38,8 @@ class DailySketches:
         # a day whose values are all missing keeps an empty summary, which replaces an older one
         made = rows.groupBy(*SERIES, F.col("dt").cast("date").alias("day")).agg(
             F.count(value).alias("n_values"), F.kll_sketch_agg_double(value, F.lit(SKETCH_SIZE)).alias("sketch"))
-        made.hint("rebalance", F.col("day")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(self.path)
+        (made.hint("rebalance", F.col("day")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day").parquet(self.path))
 
     def quantiles(self, first: date, last: date, ranks: dict[str, float]) -> DataFrame:
         """Per station and pollutant the number of values of a period (both days included) and its quantiles, from the sketches alone."""
@@ -46,6 +48,6 @@ class DailySketches:
         return merged.select(*SERIES, "n_values", *(F.kll_sketch_get_quantile_double("sketch", F.lit(q)).alias(name) for name, q in ranks.items()))
 
 
-def touched_days(batch: DataFrame) -> list[date]:
-    """The calendar days of a batch's rows: at most as many as its time span has."""
-    return [r[0] for r in batch.where("dt is not null").select(F.col("dt").cast("date")).distinct().collect()]
+def touched_days(rows: DataFrame) -> list[date]:
+    """The calendar days of a batch or of a load's changes: at most as many as its time span has."""
+    return [r[0] for r in rows.where("dt is not null").select(F.col("dt").cast("date")).distinct().collect()]

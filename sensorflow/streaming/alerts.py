@@ -48,11 +48,13 @@ class LimitAlerts:
     def add(self, batch: DataFrame, epoch: int) -> None:
         """Take in one micro-batch of air readings."""
         value = finite_or_null(F.col("value"))
-        new = batch.where((F.col("pollutant") == self.pollutant) & value.isNotNull()).select("station_code", "dt", "value", month_of(F.col("dt")).alias("month"))
+        new = batch.where((F.col("pollutant") == self.pollutant) & value.isNotNull()).select(
+            "station_code", "dt", "value", month_of(F.col("dt")).alias("month"))
         new.write.mode("overwrite").partitionBy("month").parquet(f"{self.path}/readings/epoch={epoch}")
         own = self.spark.read.schema(READINGS).option("basePath", f"{self.path}/readings").parquet(f"{self.path}/readings/epoch={epoch}")
         # a reading counts for a day, so one late in a month also touches the next
-        touched = own.select("station_code", F.explode(F.array(F.col("month"), month_of(F.col("dt") + F.expr("INTERVAL 24 HOURS")))).alias("month")).distinct()
+        next_day = month_of(F.col("dt") + F.expr("INTERVAL 24 HOURS"))
+        touched = own.select("station_code", F.explode(F.array(F.col("month"), next_day)).alias("month")).distinct()
         touched.write.mode("overwrite").parquet(f"{self.path}/touched/epoch={epoch}")
         touched = self.spark.read.schema("station_code string, month date").parquet(f"{self.path}/touched/epoch={epoch}")
         months = [r[0] for r in touched.select("month").distinct().collect()]  # bounded by the calendar span of the batch
@@ -67,13 +69,16 @@ class LimitAlerts:
         means = rolling_24h_mean(rows.select("station_code", F.col("of").cast("string").alias("pollutant"), "dt", "value"))
         high = means.withColumn("month", F.col("pollutant").cast("date")).where(month_of(F.col("dt")) == F.col("month")).withColumn(
             "high", F.col("mean_24h") > self.limit + MARGIN)
-        _runs(high, SERIES, "dt", "mean_24h").select(*SERIES, "start", "high", "peak").write.mode("overwrite").parquet(f"{self.path}/runs/epoch={epoch}")
+        _runs(high, SERIES, "dt", "mean_24h").select(*SERIES, "start", "high", "peak").write.mode("overwrite").parquet(
+            f"{self.path}/runs/epoch={epoch}")
 
     def watch(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start a query that keeps the alerts up to date, on an ``interval`` or once for what is there.
 
         Its checkpoint lies in the same folder, so a later call goes on where this one ends.
         """
+        # so that there is a list before the first reading
+        self.spark.createDataFrame([], RUNS).drop("epoch").write.mode("overwrite").parquet(f"{self.path}/runs/epoch=-1")
         writer = stream.writeStream.foreachBatch(self.add).option("checkpointLocation", f"{self.path}/checkpoint")
         return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 

@@ -53,6 +53,15 @@ def test_alerts_of_the_network(spark, request, fixture):
     rows = [tuple(r) for r in read_table(spark, folder, "air_network").select("station_code", "dt", "pollutant", "value").collect()]
     want = plain_alerts(rows)
     assert want and _sorted(q.limit_alerts(spark, folder)) == want
+    assert q.limit_alerts(spark, folder, "no such pollutant").count() == 0
+
+
+def test_no_alerts_without_readings(spark):
+    landing = run_dir(spark, "test-no-rows")
+    spark.createDataFrame([], AIR).write.parquet(landing)
+    watched = LimitAlerts(spark, run_dir(spark, "test-no-alerts"))
+    watched.watch(read_landed(spark, landing, spark.read.parquet(landing).schema)).awaitTermination()
+    assert watched.alerts().count() == 0
 
 
 def test_late_readings_and_restarts(spark):
