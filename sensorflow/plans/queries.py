@@ -193,6 +193,11 @@ def latest_weather_before(spark, folder, max_age_hours=3):
                                       read_table(spark, folder, "weather_network"), max_age_hours)
 
 
+def local_weather_corr(spark, folder):
+    return stats.local_weather_corr(read_table(spark, folder, "air_network"), read_table(spark, folder, "network_sites"),
+                                    read_table(spark, folder, "weather_network"))
+
+
 def overlapping_episodes(spark, folder, pollutant=DEFAULT_POLLUTANT, limit=50.0):
     return episodes.overlapping_episodes(read_table(spark, folder, "air_network"), read_table(spark, folder, "network_sites"), pollutant, limit)
 

@@ -129,13 +129,8 @@ def header_layouts(exports: DataFrame) -> DataFrame:
     )
 
 
-def _data_lines(exports: DataFrame, parsed: bool | None = None) -> DataFrame:
-    """One row per data line with its parsed time and the export's pollutant columns.
-
-    ``parsed`` keeps only lines whose time parses (True) or does not (False).
-    Lines are split, timed and filtered inside their export's array, each once,
-    so that only wanted lines become rows.
-    """
+def _timed_lines(exports: DataFrame) -> tuple[DataFrame, Column]:
+    """Exports with their pollutant columns, and the array of their data lines, each split and its time parsed once."""
     df = with_layout(exports)
     pollutant_cols = F.transform(
         F.filter(F.col("columns"), lambda c: c["role"] == "pollutant"),
@@ -165,12 +160,19 @@ def _data_lines(exports: DataFrame, parsed: bool | None = None) -> DataFrame:
 
     lines = F.slice(F.col("lines"), 2, F.greatest(F.size("lines") - 1, F.lit(0)))
     lines = F.transform(lines, lambda line, i: F.struct((i + 1).alias("line_no"), _cells(line).alias("cells")))
-    lines = F.transform(F.transform(lines, timed), dated)
-    if parsed is not None:
-        lines = F.filter(lines, lambda line: line["dt"].isNotNull() == parsed)
+    return df.withColumn("pollutant_cols", pollutant_cols), F.transform(F.transform(lines, timed), dated)
+
+
+def _data_lines(exports: DataFrame, parsed: bool) -> DataFrame:
+    """One row per data line whose time parses (``parsed``) or does not, with the export's pollutant columns.
+
+    Lines are filtered inside their export's array, so that only wanted ones become rows.
+    """
+    df, lines = _timed_lines(exports)
+    lines = F.filter(lines, lambda line: line["dt"].isNotNull() == parsed)
     # explode_outer: for explode, Spark would evaluate the whole array a second time to skip empty ones
     return df.select(
-        "export_id", "station_code", "station_name", "fetched_at", pollutant_cols.alias("pollutant_cols"),
+        "export_id", "station_code", "station_name", "fetched_at", "pollutant_cols",
         F.explode_outer(lines).alias("line"),
     ).where(F.col("line").isNotNull()).select(
         "export_id", "station_code", "station_name", "fetched_at", "pollutant_cols", "line.*")
@@ -229,38 +231,27 @@ def unparsed_export_lines(exports: DataFrame) -> DataFrame:
 
 
 def export_load_counts(exports: DataFrame) -> DataFrame:
-    """Per export: data lines, lines dropped for bad time, pollutant columns, rows submitted, NULL values."""
-    per_line = _data_lines(exports).select(
-        "export_id",
-        F.col("dt").isNull().alias("bad"),
-        size_or_zero(F.col("pollutant_cols")).alias("n_cols"),
-        F.when(
-            F.col("dt").isNotNull(),
-            F.size(F.filter(
-                F.col("pollutant_cols"),
-                lambda pc: decimal_comma_number(F.try_element_at(F.col("cells"), pc["column_no"] + 1)).isNull(),
-            )),
-        ).otherwise(F.lit(0)).alias("n_null"),
-    )
-    agg = per_line.groupBy("export_id").agg(
-        F.count("*").alias("data_lines"),
-        F.count_if("bad").alias("dropped_lines"),
-        F.sum("n_null").alias("null_values"),
-    )
-    cols = with_layout(exports).select(
-        "export_id",
-        size_or_zero(F.filter(F.col("columns"), lambda c: c["role"] == "pollutant")).cast("int").alias("pollutant_columns"),
-    )
-    out = cols.join(agg, "export_id", "left")
-    data_lines = F.coalesce(F.col("data_lines"), F.lit(0)).cast("bigint")
-    dropped = F.coalesce(F.col("dropped_lines"), F.lit(0)).cast("bigint")
-    return out.select(
+    """Per export: data lines, lines dropped for bad time, pollutant columns, rows submitted, NULL values.
+
+    Everything is counted inside the export's own row: no line becomes a row, and nothing is shuffled.
+    """
+    df, lines = _timed_lines(exports)
+
+    def null_values(line: Column) -> Column:
+        """How many of the line's values are NULL; NULL for a line that is dropped."""
+        empty = F.filter("pollutant_cols", lambda c: decimal_comma_number(F.try_element_at(line["cells"], c["column_no"] + 1)).isNull())
+        return F.when(line["dt"].isNotNull(), F.size(empty))
+
+    counted = df.select("export_id", size_or_zero(F.col("pollutant_cols")).cast("int").alias("pollutant_columns"),
+                        F.coalesce(F.transform(lines, null_values), F.array().cast("array<int>")).alias("nulls"))
+    submitted = F.filter("nulls", lambda n: n.isNotNull())
+    return counted.select(
         "export_id",
-        data_lines.alias("data_lines"),
-        dropped.alias("dropped_lines"),
+        F.size("nulls").cast("bigint").alias("data_lines"),
+        (F.size("nulls") - F.size(submitted)).cast("bigint").alias("dropped_lines"),
         "pollutant_columns",
-        ((data_lines - dropped) * F.col("pollutant_columns")).cast("bigint").alias("rows_submitted"),
-        F.coalesce(F.col("null_values"), F.lit(0)).cast("bigint").alias("null_values"),
+        (F.size(submitted).cast("bigint") * F.col("pollutant_columns")).alias("rows_submitted"),
+        F.aggregate(submitted, F.lit(0).cast("bigint"), lambda total, n: total + n).alias("null_values"),
     )
 
 
