@@ -5,8 +5,8 @@ sparse: in every stretch of ``size`` bytes the substring with the smallest hash
 is its anchor, so equal stretches have equal anchors, about one byte in 85 is
 one, and an anchor that occurs once rules out all stretches around it.  Where an
 anchor repeats, the texts after it and, read backwards, before it are sorted by
-deep-shallow sorting: by eight bytes at a time to a shallow depth, then blind tries
-for what still has a long common prefix.  Two stretches are equal if they are
+deep-shallow sorting: multikey quicksort to a shallow depth, eight bytes at a time,
+then blind tries for what still has a long common prefix.  Two stretches are equal if they are
 neighbours in both orders for as long as they reach to either side.
 """
 
@@ -24,7 +24,7 @@ from xxhash import xxh3_64_intdigest
 from sensorflow.llm.staging import staged
 
 SIZE = 200
-# Prefix that is sorted by words of eight bytes before blind tries take over.
+# Prefix that is sorted by multikey quicksort, in words of eight bytes, before blind tries take over.
 SHALLOW = 24
 # Most different contexts of one anchor that are sorted together.
 CROWD = 4096
@@ -153,29 +153,49 @@ def blind_trie(rows: list[bytes]) -> tuple[list[int], list[int]]:
     return order, common
 
 
+def multikey_quicksort(words: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Order of the rows of ``words`` within each group; ``group`` is sorted.
+
+    Every part that is still open is split by one of its own words into smaller,
+    equal and larger rows.  Equal rows go on with their next word.  All parts
+    are split in the same step.
+    """
+    order, depth = np.arange(len(words)), np.zeros(len(words), np.int64)
+    at, part = order.copy(), np.cumsum(np.diff(group, prepend=group[:1]) != 0)  # open places, and the part of each
+    while len(at):
+        word = words[order[at], depth[at]]
+        size = np.bincount(part)
+        first = np.cumsum(size) - size
+        three = np.stack([word[first], word[first + size // 2], word[first + size - 1]])
+        pivot = np.sort(three, axis=0)[1][part]
+        side = 1 + (word > pivot).astype(np.int64) - (word < pivot)
+        piece = 3 * part + side
+        count = np.bincount(piece, minlength=3 * len(size))
+        begin = np.cumsum(count) - count
+        place = np.empty(len(at), np.int64)
+        for s in range(3):  # rows of one side keep their order
+            rows, own = np.flatnonzero(side == s), count[s::3]
+            place[rows] = np.arange(len(rows)) + np.repeat(begin[s::3] - (np.cumsum(own) - own), own)
+        moved = at[place]
+        order[moved], depth[moved] = order[at], depth[at] + (side == 1)
+        piece = np.repeat(np.arange(len(count)), count)
+        still = (count[piece] > 1) & (depth[at] < words.shape[1])
+        at, part = at[still], np.unique(piece[still], return_inverse=True)[1]
+    return order
+
+
 def deep_shallow(texts: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Order of ``texts``, a byte matrix, within each group, and each row's common prefix with the one before.
 
     The first row of a group has -1.  ``group`` is sorted.
     """
-    order, part = np.arange(len(texts)), group.copy()
-    common = np.where(np.diff(group, prepend=group[:1] - 1) != 0, -1, texts.shape[1])
-    for depth in range(0, min(SHALLOW, texts.shape[1]), 8):  # sort by eight bytes at a time
-        inner = common == texts.shape[1]
-        open_ = np.flatnonzero(inner | np.append(inner[1:], False))
-        if not len(open_):
-            return order, common
-        word = np.ascontiguousarray(texts[order[open_], depth:depth + 8]).view(">u8").ravel().astype(np.uint64)
-        by = np.lexsort((word, part[open_]))
-        order[open_], word = order[open_][by], word[by]
-        differ = word[1:] ^ word[:-1]
-        new = np.flatnonzero((common[open_[1:]] == texts.shape[1]) & (differ != 0))
-        bits = np.frexp(differ[new].astype(np.float64))[1]
-        high = differ[new] >> (bits - 1).clip(0).astype(np.uint64)  # rounding may have carried into the next bit
-        bits = np.where(high == 0, bits - 1, bits)
-        common[open_[1:][new]] = depth + (64 - bits) // 8
-        part = np.cumsum(common < texts.shape[1])
-    first = np.flatnonzero(common < texts.shape[1])
+    width = texts.shape[1]
+    start = np.ascontiguousarray(texts[:, :SHALLOW])
+    order = multikey_quicksort(start.view(">u8").astype(np.uint64), group)
+    differ = start[order[1:]] != start[order[:-1]]
+    common = np.full(len(texts), -1)
+    common[1:] = np.where(np.diff(group) != 0, -1, np.where(differ.any(axis=1), differ.argmax(axis=1), width))
+    first = np.flatnonzero(common < width)
     for a, b in zip(first.tolist(), np.append(first[1:], len(texts)).tolist()):
         if b - a > 1:  # a long common prefix
             own, shared = blind_trie([texts[i].tobytes() for i in order[a:b]])
