@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 _UTC = "UTC"
+_made: list[str] = []
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -40,7 +41,18 @@ def shared_dir(spark: SparkSession) -> str:
 
 def run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique sub-folder of the shared folder for one run."""
-    return f"{shared_dir(spark)}/sensorflow/{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_dir(spark)}/sensorflow/{label}-{uuid.uuid4().hex[:12]}"
+    _made.append(path)
+    return path
+
+
+def run_dirs() -> list[str]:
+    """Every folder that ``run_dir`` gave out in this process, oldest first.
+
+    They hold intermediate tables, which returned DataFrames go on reading.
+    Nothing removes them; delete them once those results are written elsewhere.
+    """
+    return list(_made)
 
 
 def recommended_settings(total_cores: int) -> dict[str, str]:

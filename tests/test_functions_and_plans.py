@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from sensorflow import session
 from sensorflow.functions import numbers, text, times
 from sensorflow.operators import dedupe
 from sensorflow.plans import queries as q
@@ -78,3 +79,8 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     one = sorted(map(tuple, dedupe.dedupe_air_batch(incoming.coalesce(1)).collect()))
     many = sorted(map(tuple, dedupe.dedupe_air_batch(incoming.repartition(7)).collect()))
     assert one == many
+
+
+def test_work_folders_are_listed(spark):
+    paths = [session.run_dir(spark, "first"), session.run_dir(spark, "second")]
+    assert session.run_dirs()[-2:] == paths and len(set(paths)) == 2
