@@ -9,7 +9,7 @@ arrive out of order and be replayed without changing the result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.times import month_of
@@ -45,23 +45,28 @@ def with_order(stored: DataFrame) -> DataFrame:
 
 
 def merge_keyed(stored: DataFrame, batch: DataFrame, keys: list[str], replaced: list[str],
-                defaults: dict[str, Column]) -> DataFrame:
+                defaults: dict[str, Column], parts: list[str] | None = None, pieces: int | None = None) -> DataFrame:
     """Merge ``batch`` (one row per key, with ``load_order``) into ``stored``.
 
     Returns every key of either side with the table's columns, ``load_order``
     and ``_action``: 'inserted', 'updated', 'stale' (an older arrival that lost
     to the stored row) or 'unchanged'.
 
-    Stored rows take their incoming row in a left join; incoming keys without a
-    stored row are added.  In both joins over the stored rows the batch is the
-    side that Spark may broadcast, so a small batch leaves them unshuffled.
+    Both sides are put together and each key's rows meet in a window, so stored
+    rows are shuffled once.  ``parts`` names columns of both sides that follow
+    from the key (a table's partition columns).  They are returned too, and the
+    rows come grouped by them in ``pieces`` tasks, ready to be written.
     """
+    parts = parts or []
     kept = list(defaults)
-    s = with_order(stored).select(*keys, F.struct(*replaced, *kept, "load_order").alias("_s"))
-    n = batch.select(*keys, F.struct(*replaced, "load_order").alias("_n"))
-    hits = stored.select(*keys).join(n.select(*keys), keys, "left_semi")
-    new_only = n.join(hits, keys, "left_anti").select(*keys, F.lit(None).cast(s.schema["_s"].dataType).alias("_s"), "_n")
-    j = s.join(n, keys, "left").unionByName(new_only)
+    s = with_order(stored).select(*keys, *parts, F.struct(*replaced, *kept, "load_order").alias("_s"))
+    n = batch.select(*keys, *parts, F.struct(*replaced, "load_order").alias("_n"))
+    both = s.unionByName(n, allowMissingColumns=True)
+    if pieces is not None:
+        both = both.repartition(pieces, *parts)
+    key = Window.partitionBy(*parts, *keys)
+    j = both.withColumns({"_new": F.first("_n", ignorenulls=True).over(key), "_stored": F.count("_s").over(key)}).where(
+        F.col("_s").isNotNull() | (F.col("_stored") == 0)).withColumn("_n", F.col("_new"))
     old, new = F.col("_s"), F.col("_n")
     # orders of different loads can't be compared: only a micro-batch of the same stream can be late
     late = (new["load_order"]["stream"] == old["load_order"]["stream"]) & (new["load_order"] < old["load_order"])
@@ -72,7 +77,7 @@ def merge_keyed(stored: DataFrame, batch: DataFrame, keys: list[str], replaced:
         .when(take_new, F.lit("updated"))
         .otherwise(F.lit("stale"))
     )
-    cols = [F.col(k) for k in keys]
+    cols = [F.col(k) for k in (*keys, *parts)]
     cols += [F.when(take_new, new[c]).otherwise(old[c]).alias(c) for c in replaced]
     cols += [F.when(old.isNotNull(), old[c]).otherwise(defaults[c]).alias(c) for c in kept]
     cols += [F.when(take_new, new["load_order"]).otherwise(old["load_order"]).alias("load_order"), action.alias("_action")]

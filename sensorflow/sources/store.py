@@ -31,9 +31,15 @@ from pyspark.sql.types import DateType, IntegerType, StructType
 from ..functions.times import month_of
 from ..operators.merge import ORDER_TYPE, air_defaults, merge_keyed, weather_defaults, with_order
 from ..schemas import AIR_KEYS, AIR_REPLACED, AIR_SCHEMA, WEATHER_KEYS, WEATHER_MEASURES, WEATHER_SCHEMA
+from ..session import setting
 
 PARTITION = "month"
 BUCKET = "station_bucket"
+# Stored rows of a month that one task of an upsert merges and writes as a file.
+PIECE_ROWS = 500_000
+PIECE = "_piece"
+# Month files that one task keeps open; rows of further months are sorted first.
+OPEN_FILES = 64
 # One row per month (and station bucket); every row repeats the table's row count.
 STATE = "month date, station_bucket int, load string, rows_total bigint"
 
@@ -149,12 +155,21 @@ class TableStore:
     # Writing -----------------------------------------------------------------
 
     def _write(self, rows: DataFrame) -> str:
-        """Write rows with their partition columns as a new load, each month by as many tasks as its size needs."""
+        """Write rows with their partition columns as a new load."""
         load = f"l{uuid.uuid4().hex}"
-        grouped = rows.hint("rebalance", *map(F.col, self.partitions))
-        grouped.write.partitionBy(*self.partitions).parquet(f"{self.path}/data/load={load}")
+        rows.write.partitionBy(*self.partitions).parquet(f"{self.path}/data/load={load}")
         return load
 
+    def _write_unsorted(self, rows: DataFrame) -> str:
+        """Write rows where they are: each task keeps a file open per month, so that nothing is shuffled or sorted.
+
+        A table split by station as well has too many parts for that; its rows are brought together by part.
+        """
+        if self.station_buckets > 1:
+            return self._write(rows.hint("rebalance", *map(F.col, self.partitions)))
+        with setting(self.spark, "spark.sql.maxConcurrentOutputFileWriters", OPEN_FILES):
+            return self._write(rows)
+
     def create(self, rows: DataFrame, has_copies: bool = False) -> "TableStore":
         """Write an initial table into the store; fails if the store exists.
 
@@ -164,7 +179,7 @@ class TableStore:
         if has_copies:
             rows = rows.dropDuplicates(self.keys)
         df = with_order(rows.select(*self.columns, *(["load_order"] if "load_order" in rows.columns else [])))
-        load = self._write(self._with_partitions(df))
+        load = self._write_unsorted(self._with_partitions(df))
         written = self.spark.read.schema(self._schema).parquet(f"{self.path}/data/load={load}")
         total = written.count()  # from the file footers
         parts = written.select(*self.partitions).distinct().collect() if total else []
@@ -194,21 +209,27 @@ class TableStore:
         staging = self.staging_dir()
         # The collapsed batch is written once, so listing its months and merging it do not recompute it.
         batch = self.stage(self._with_partitions(batch), f"{staging}/batch")
-        # The distinct partitions of a batch: at most one per calendar month (and station bucket) it covers.
-        touched = {(p[0], p[1] if len(p) > 1 else None) for p in batch.select(*self.partitions).distinct().collect()}
+        # The rows per partition of a batch: at most one entry per calendar month (and station bucket) it covers.
+        counted = batch.groupBy(*self.partitions).count().collect()
+        touched = {(p[0], p[1] if self.station_buckets > 1 else None): p["count"] for p in counted}
         if not touched:
             self.remove_staging(staging)
             return UpsertReport()
         version = self.version()
         state = self._state(version)
+        total = max((p["rows_total"] for p in state), default=0)
         stored = self._rows([p for p in state if (p[PARTITION], p[BUCKET]) in touched])
-        merged = merge_keyed(stored, batch.drop(*self.partitions), self.keys, self.replaced,
-                             self._defaults(load_time if load_time is not None else F.current_timestamp()))
+        # A month is merged in pieces by station, each small enough for one task.
+        pieces = 1 + (total // max(1, len(state)) + sum(touched.values()) // len(touched)) // PIECE_ROWS
+        stored, batch = (rows.withColumn(PIECE, F.pmod(F.xxhash64("station_code"), F.lit(pieces))) for rows in (stored, batch))
+        merged = merge_keyed(stored, batch, self.keys, self.replaced,
+                             self._defaults(load_time if load_time is not None else F.current_timestamp()),
+                             [*self.partitions, PIECE], pieces * len(touched))
         seen = Observation("upsert")
         merged = merged.observe(seen, *(F.count_if(F.col("_action") == a).alias(a) for a in ("inserted", "updated", "stale")))
-        load = self._write(self._with_partitions(merged.drop("_action")))
+        load = self._write(merged.drop("_action", PIECE))
         counts = seen.get
-        total = max((p["rows_total"] for p in state), default=0) + counts["inserted"]
+        total += counts["inserted"]
         kept = [(p[PARTITION], p[BUCKET], p["load"]) for p in state if (p[PARTITION], p[BUCKET]) not in touched]
         self._publish(version + 1, [Row(*p, total) for p in kept + [(*t, load) for t in touched]])
         self.remove_staging(staging)

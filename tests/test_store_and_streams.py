@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sensorflow.plans import ingest
 from sensorflow.plans import queries as q
 from sensorflow.schemas import AIR_SCHEMA
+from sensorflow.session import setting
 from sensorflow.sources.store import TableStore
 from sensorflow.sources.tables import read_table
 from sensorflow.streaming import ingest_stream as st
@@ -306,3 +307,14 @@ def test_station_buckets_rewrite_only_touched_buckets(spark, sf0001):
     assert after.keys() == before.keys()
     assert len(changed) == 1 and changed[0].startswith(f"month={row['dt'].strftime('%Y-%m')}-01/")
     assert _without_created(bucketed.table()) == _without_created(plain.table())
+
+
+def test_merge_shuffles_stored_rows_once(spark):
+    """A batch too large to broadcast must not send the stored rows around for every join."""
+    from sensorflow.operators.merge import merge_air, with_order
+
+    stored = _stored(spark)
+    batch = with_order(stored)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = merge_air(stored, batch)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
