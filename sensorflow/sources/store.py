@@ -127,12 +127,15 @@ class TableStore:
 
         ``change`` is 'inserted' or 'updated'; each replaceable column comes with
         its old and new value.  NULL equals NULL.  Only folders that the loads
-        in between replaced are read: the others hold the same rows.
+        in between replaced are read: the others hold the same rows.  Of their
+        new rows only those that came with a load, and so have an arrival
+        order, are looked up among the old ones.
         """
         old, new = self._state(before), self._state(after)
         shared = {self._folder(p) for p in old} & {self._folder(p) for p in new}
-        was, now = (self._rows([p for p in state if self._folder(p) not in shared]).select(*self.keys, F.struct(*self.replaced).alias(name))
+        was, now = (self._rows([p for p in state if self._folder(p) not in shared]).select(*self.keys, F.struct(*self.replaced).alias(name), "load_order")
                     for state, name in ((old, "old"), (new, "new")))
+        was, now = was.drop("load_order"), now.where("load_order is not null").drop("load_order")
         both = now.join(was.withColumn("known", F.lit(True)), self.keys, "left")
         known = F.col("known").isNotNull()
         return both.where(~known | ~F.col("old").eqNullSafe(F.col("new"))).select(

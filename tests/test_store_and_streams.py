@@ -318,3 +318,13 @@ def test_merge_shuffles_stored_rows_once(spark):
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         plan = merge_air(stored, batch)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+
+
+def test_changes_list_only_what_a_load_brought(spark):
+    """Rows of a rewritten month that no load brought are not looked up in the old version."""
+    store = TableStore.air(spark, f"{_work()}/air").create(_stored(spark))
+    before = store.version()
+    ingest.load_air_batch(store, _reading(spark, 1, 2.5))
+    changes = store.changes(before, store.version())
+    assert [(r["change"], r["new_value"]) for r in changes.collect()] == [("updated", 2.5)]
+    assert "isnotnull(load_order" in changes._jdf.queryExecution().optimizedPlan().toString()
