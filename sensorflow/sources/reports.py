@@ -10,9 +10,10 @@ def write_csv_report(df: DataFrame, path: str, single_file: bool = True) -> None
 
     ``single_file`` gathers the rows into one file; use it only for small
     aggregates (counts, ranges, per-pollutant summaries, hourly series).
+    Reports in several files grow with the data and are compressed (gzip).
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.mode("overwrite").option("header", True).option("compression", "none" if single_file else "gzip").csv(path)
 
 
 def write_text_line(lines: DataFrame, path: str) -> bool:

@@ -7,6 +7,7 @@ import tempfile
 import pytest
 
 from sensorflow.plans import queries as q
+from sensorflow.sources.reports import write_csv_report
 
 from .compare import assert_rows
 
@@ -57,3 +58,12 @@ def test_sql_over_the_tables(spark, sf0001):
     assert_rows(mean, ["hr", "avg_value"], [tuple(r) for r in q.hourly_mean(spark, sf0001).collect()])
     n = q.query_tables(spark, sf0001, "SELECT count(*) AS n FROM air_readings WHERE pollutant = :p", {"p": "none' OR '1'='1"})
     assert n.first()["n"] == 0
+
+
+def test_growing_reports_are_compressed(spark, tmp_path):
+    """Pairs for the chart are written by many tasks as gzip files; small reports stay plain."""
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "n int, s string")
+    for single, ending in ((False, ".csv.gz"), (True, ".csv")):
+        write_csv_report(rows, f"{tmp_path}/{single}", single_file=single)
+        assert {"".join(p.suffixes) for p in (tmp_path / str(single)).glob("part-*")} == {ending}
+        assert sorted(map(tuple, spark.read.csv(f"{tmp_path}/{single}", header=True).collect())) == [("1", "a"), ("2", "b")]
