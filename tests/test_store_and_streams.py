@@ -320,6 +320,17 @@ def test_merge_shuffles_stored_rows_once(spark):
     assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
 
 
+def test_create_writes_rows_where_they_are(spark):
+    """A new store takes rows from every task as they come, without bringing each month together first."""
+    rows = spark.range(0, 4, 1, 4).select(
+        F.concat(F.lit("S"), "id").alias("station_code"), F.lit("N").alias("station_name"), F.lit(datetime(2024, 2, 1)).cast("timestamp_ntz").alias("dt"),
+        F.lit("co").alias("pollutant"), F.lit(1.0).alias("value"), F.lit("ppm").alias("unit"),
+        F.lit(None).cast("tinyint").alias("valid_flag"), F.lit("AGENCY").alias("source"), F.lit(T0).alias("created_at"))
+    store = TableStore.air(spark, f"{_work()}/air").create(rows)
+    assert len(_files_of(store)["month=2024-02-01"]) == 4
+    assert store.count() == 4
+
+
 def test_changes_list_only_what_a_load_brought(spark):
     """Rows of a rewritten month that no load brought are not looked up in the old version."""
     store = TableStore.air(spark, f"{_work()}/air").create(_stored(spark))
