@@ -7,6 +7,8 @@ instead of landing in one.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,31 +21,55 @@ HOUR_US = 3_600_000_000
 MISSING = -9999.0
 
 
+def _trailing_day(rows: pa.Table) -> pa.Table:
+    """The own rows of one station's week with the count and mean of the 24 hours up to each.
+
+    A window is the reading's day up to it and what the day before has later
+    than 24 hours ago.  So running sums from each day's start and to each day's
+    end give every mean in one addition, however many readings a day has.
+    """
+    rows = rows.combine_chunks()
+    series = rows["pollutant"].chunk(0).dictionary_encode().indices.fill_null(-1).to_numpy(zero_copy_only=False) + np.int64(1)
+    t = rows["dt"].cast(pa.int64()).fill_null(0).to_numpy()
+    # one number orders series and times; it leaves more than a day between series
+    key = series * (9 * DAY_US) + t - t.min()
+    order = np.argsort(key, kind="stable")
+    key, day = key[order], (t // DAY_US)[order] + series[order] * 2**32
+    known = rows["value"].is_valid().to_numpy()[order]
+    value = np.where(known, rows["value"].to_numpy()[order], 0.0)
+
+    starts = np.flatnonzero(np.diff(day, prepend=day[0] - 1))
+    ends = np.append(starts[1:], len(day))
+    up_to, from_on = np.empty_like(value), np.empty_like(value)
+    for a, b in zip(starts, ends):
+        np.cumsum(value[a:b], out=up_to[a:b])
+        np.cumsum(value[a:b][::-1], out=from_on[a:b][::-1])
+    first, end = np.searchsorted(key, key - (DAY_US - 1)), np.searchsorted(key, key, side="right")
+    total = up_to[end - 1] + np.where(first < np.repeat(starts, ends - starts), from_on[first], 0.0)
+    counted = np.append(0, np.cumsum(known))
+    n = counted[end] - counted[first]
+
+    own = rows["_own"].to_numpy()[order]
+    n, total = n[own], total[own]
+    return rows.select(["station_code", "dt", "pollutant"]).take(order[own]).append_column("n_values", pa.array(n)).append_column(
+        "mean_24h", pa.array(total / np.maximum(n, 1), mask=n == 0))
+
+
 def rolling_24h_mean(air: DataFrame) -> DataFrame:
     """Trailing 24-hour mean per station and pollutant at every stored reading.
 
     The window for a reading at ``t`` holds the same series' rows with time in
-    (t - 24h, t].  Rows are grouped by week; those of a week's last day also go
-    to the next week, as context only.  A task thus sees every row it needs
-    while holding at most eight days of one series.
+    (t - 24h, t].  Rows are grouped by station and week; those of a week's last
+    day also go to the next week, as context only.  A task thus sees every row
+    it needs while holding at most eight days of one station.
     """
     day = F.floor(epoch_micros(F.col("dt")) / F.lit(DAY_US))
-    base = air.select("station_code", "pollutant", "dt", "value", epoch_micros(F.col("dt")).alias("_t"), day.alias("_day"))
-    weeks = F.when(F.pmod("_day", F.lit(7)) == 6, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
-    both = base.withColumn("_offset", F.explode(weeks)).select(
-        "*", (F.floor(F.col("_day") / 7) + F.col("_offset")).alias("_bucket"), (F.col("_offset") == 0).alias("_own")
-    )
-    w = (
-        Window.partitionBy("station_code", "pollutant", "_bucket")
-        .orderBy("_t")
-        .rangeBetween(-(DAY_US - 1), 0)
-    )
-    out = both.select(
-        "station_code", "dt", "pollutant", "_own",
-        F.count("value").over(w).alias("n_values"),
-        F.avg("value").over(w).alias("mean_24h"),
-    )
-    return out.where(F.col("_own")).drop("_own")
+    weeks = F.when(F.pmod(day, F.lit(7)) == 6, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    both = air.select("station_code", "dt", "pollutant", F.col("value").cast("double").alias("value"),
+                      F.floor(day / 7).alias("_week"), F.explode(weeks).alias("_offset"))
+    return both.select("station_code", "dt", "pollutant", "value", (F.col("_offset") == 0).alias("_own"),
+                       (F.col("_week") + F.col("_offset")).alias("_bucket")).groupBy("station_code", "_bucket").applyInArrow(
+        _trailing_day, "station_code string, dt timestamp_ntz, pollutant string, n_values bigint, mean_24h double")
 
 
 def weather_gap_fill(weather: DataFrame, max_gap_hours: int = 3) -> DataFrame:
