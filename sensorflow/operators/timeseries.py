@@ -17,17 +17,37 @@ from ..schemas import WEATHER_MEASURES
 
 DAY_US = 86_400_000_000
 HOUR_US = 3_600_000_000
+# Readings in a 24-hour window up to which it is summed up on its own.
+SHORT_WINDOW = 64
 # Sentinel that some weather stations store for a missing measure.
 MISSING = -9999.0
 
 
-def _trailing_day(rows: pa.Table) -> pa.Table:
-    """The own rows of one station's week with the count and mean of the 24 hours up to each.
+def _window_sums(value: np.ndarray, day: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The sum of ``value[first:end]`` for the window of each row; a window ends in its row's ``day``.
 
-    A window is the reading's day up to it and what the day before has later
-    than 24 hours ago.  So running sums from each day's start and to each day's
-    end give every mean in one addition, however many readings a day has.
+    Short windows are added up in time order.  A long one is the reading's day
+    up to it and what the day before has later than 24 hours ago.  So running
+    sums from each day's start and to each day's end give it in one addition,
+    however many readings a day has.
     """
+    length = end - first
+    if length.max() <= SHORT_WINDOW:
+        total, padded = np.zeros_like(value), np.append(value, np.zeros(SHORT_WINDOW))
+        for k in range(length.max()):
+            total += np.where(k < length, padded[first + k], 0.0)
+        return total
+    starts = np.flatnonzero(np.diff(day, prepend=day[0] - 1))
+    ends = np.append(starts[1:], len(day))
+    up_to, from_on = np.empty_like(value), np.empty_like(value)
+    for a, b in zip(starts, ends):
+        np.cumsum(value[a:b], out=up_to[a:b])
+        np.cumsum(value[a:b][::-1], out=from_on[a:b][::-1])
+    return up_to[end - 1] + np.where(first < np.repeat(starts, ends - starts), from_on[first], 0.0)
+
+
+def _trailing_day(rows: pa.Table) -> pa.Table:
+    """The own rows of one station's week with the count and mean of the 24 hours up to each."""
     rows = rows.combine_chunks()
     series = rows["pollutant"].chunk(0).dictionary_encode().indices.fill_null(-1).to_numpy(zero_copy_only=False) + np.int64(1)
     t = rows["dt"].cast(pa.int64()).fill_null(0).to_numpy()
@@ -38,14 +58,8 @@ def _trailing_day(rows: pa.Table) -> pa.Table:
     known = rows["value"].is_valid().to_numpy()[order]
     value = np.where(known, rows["value"].to_numpy()[order], 0.0)
 
-    starts = np.flatnonzero(np.diff(day, prepend=day[0] - 1))
-    ends = np.append(starts[1:], len(day))
-    up_to, from_on = np.empty_like(value), np.empty_like(value)
-    for a, b in zip(starts, ends):
-        np.cumsum(value[a:b], out=up_to[a:b])
-        np.cumsum(value[a:b][::-1], out=from_on[a:b][::-1])
     first, end = np.searchsorted(key, key - (DAY_US - 1)), np.searchsorted(key, key, side="right")
-    total = up_to[end - 1] + np.where(first < np.repeat(starts, ends - starts), from_on[first], 0.0)
+    total = _window_sums(value, day, first, end)
     counted = np.append(0, np.cumsum(known))
     n = counted[end] - counted[first]
 

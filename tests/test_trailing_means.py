@@ -25,6 +25,7 @@ def test_means_equal_those_of_each_window(spark):
         for i in range(12 * 86_400 // step):
             value = None if rng.random() < 0.2 else float(rng.normal(30, 10))
             rows += [("A", start + timedelta(seconds=i * step), pollutant, value)] * (2 if i % 50 == 7 else 1)
+    rows += [("C", start + timedelta(hours=i), "co", float(i % 31)) for i in range(300)]
     rows += [("B", start, "co", None), ("B", start + timedelta(hours=24), "co", 1e300), ("B", start + timedelta(hours=48), "co", 1.0)]
     expected = []
     for station, dt, pollutant, _ in rows:
