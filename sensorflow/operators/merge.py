@@ -54,8 +54,9 @@ def merge_keyed(stored: DataFrame, batch: DataFrame, keys: list[str], replaced:
 
     Both sides are put together and each key's rows meet in a window, so stored
     rows are shuffled once.  ``parts`` names columns of both sides that follow
-    from the key (a table's partition columns).  They are returned too, and the
-    rows come grouped by them in ``pieces`` tasks, ready to be written.
+    from the key (a table's partition columns).  They are returned too.  With
+    ``pieces`` the last of them is the number of the task, out of so many, that
+    merges the row; its rows come grouped by ``parts``, ready to be written.
     """
     parts = parts or []
     kept = list(defaults)
@@ -63,7 +64,7 @@ def merge_keyed(stored: DataFrame, batch: DataFrame, keys: list[str], replaced:
     n = batch.select(*keys, *parts, F.struct(*replaced, "load_order").alias("_n"))
     both = s.unionByName(n, allowMissingColumns=True)
     if pieces is not None:
-        both = both.repartition(pieces, *parts)
+        both = both.repartitionById(pieces, F.col(parts[-1]))
     key = Window.partitionBy(*parts, *keys)
     j = both.withColumns({"_new": F.first("_n", ignorenulls=True).over(key), "_stored": F.count("_s").over(key)}).where(
         F.col("_s").isNotNull() | (F.col("_stored") == 0)).withColumn("_n", F.col("_new"))

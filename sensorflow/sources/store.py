@@ -35,8 +35,11 @@ from ..session import setting
 
 PARTITION = "month"
 BUCKET = "station_bucket"
-# Stored rows of a month that one task of an upsert merges and writes as a file.
+# Rows of a month that one task of an upsert merges, and the most rows that a file holds.
 PIECE_ROWS = 500_000
+# Size of the files that one task of an upsert reads.  A row takes a few bytes in a file but hundreds in memory,
+# so a task with files of the usual 128 MB would have to put its rows on disk before it shuffles them.
+READ_BYTES = 16 * 1024 * 1024
 PIECE = "_piece"
 # Month files that one task keeps open; rows of further months are sorted first.
 OPEN_FILES = 64
@@ -160,7 +163,8 @@ class TableStore:
     def _write(self, rows: DataFrame) -> str:
         """Write rows with their partition columns as a new load."""
         load = f"l{uuid.uuid4().hex}"
-        rows.write.partitionBy(*self.partitions).parquet(f"{self.path}/data/load={load}")
+        writer = rows.write.option("maxRecordsPerFile", PIECE_ROWS)
+        writer.partitionBy(*self.partitions).parquet(f"{self.path}/data/load={load}")
         return load
 
     def _write_unsorted(self, rows: DataFrame) -> str:
@@ -200,15 +204,30 @@ class TableStore:
 
     def stage(self, rows: DataFrame, folder: str) -> DataFrame:
         """Write ``rows`` to ``folder`` and read them back: later steps no longer recompute them."""
-        rows.write.parquet(folder)
+        rows.write.option("maxRecordsPerFile", PIECE_ROWS).parquet(folder)
         return self.spark.read.parquet(folder)
 
     def remove_staging(self, folder: str) -> None:
         """Delete a staging folder made by this store in the same run."""
         _remove_own_folder(self.spark, folder)
 
+    def _piece(self, pieces: int, tasks: int) -> Column:
+        """Number of the task that merges a row: each month (and station bucket) has ``pieces`` tasks of its own.
+
+        A month is split by station and day, so that a station with very many readings is spread over all of them.
+        """
+        part = F.year("dt").cast("bigint") * 12 + F.month("dt")
+        if self.station_buckets > 1:
+            part = part * self.station_buckets + F.col(BUCKET)
+        piece = part * pieces + F.pmod(F.xxhash64("station_code", F.to_date("dt")), F.lit(pieces))
+        return F.pmod(piece, F.lit(tasks)).cast("int")
+
     def upsert(self, batch: DataFrame, load_time: Column | None = None) -> UpsertReport:
         """Merge a collapsed batch (one row per key, with ``load_order``) into the store."""
+        with setting(self.spark, "spark.sql.files.maxPartitionBytes", READ_BYTES):
+            return self._upsert(batch, load_time if load_time is not None else F.current_timestamp())
+
+    def _upsert(self, batch: DataFrame, load_time: Column) -> UpsertReport:
         staging = self.staging_dir()
         # The collapsed batch is written once, so listing its months and merging it do not recompute it.
         batch = self.stage(self._with_partitions(batch), f"{staging}/batch")
@@ -222,12 +241,12 @@ class TableStore:
         state = self._state(version)
         total = max((p["rows_total"] for p in state), default=0)
         stored = self._rows([p for p in state if (p[PARTITION], p[BUCKET]) in touched])
-        # A month is merged in pieces by station, each small enough for one task.
+        # A month is merged in pieces, each small enough for one task.
         pieces = 1 + (total // max(1, len(state)) + sum(touched.values()) // len(touched)) // PIECE_ROWS
-        stored, batch = (rows.withColumn(PIECE, F.pmod(F.xxhash64("station_code"), F.lit(pieces))) for rows in (stored, batch))
-        merged = merge_keyed(stored, batch, self.keys, self.replaced,
-                             self._defaults(load_time if load_time is not None else F.current_timestamp()),
-                             [*self.partitions, PIECE], pieces * len(touched))
+        tasks = pieces * len(touched)
+        stored, batch = (rows.withColumn(PIECE, self._piece(pieces, tasks)) for rows in (stored, batch))
+        merged = merge_keyed(stored, batch, self.keys, self.replaced, self._defaults(load_time),
+                             [*self.partitions, PIECE], tasks)
         seen = Observation("upsert")
         merged = merged.observe(seen, *(F.count_if(F.col("_action") == a).alias(a) for a in ("inserted", "updated", "stale")))
         load = self._write(merged.drop("_action", PIECE))

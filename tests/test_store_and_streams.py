@@ -339,3 +339,47 @@ def test_changes_list_only_what_a_load_brought(spark):
     changes = store.changes(before, store.version())
     assert [(r["change"], r["new_value"]) for r in changes.collect()] == [("updated", 2.5)]
     assert "isnotnull(load_order" in changes._jdf.queryExecution().optimizedPlan().toString()
+
+
+def _month_of_one_station(spark):
+    """Thirty days of one station, a reading a day, in one partition."""
+    return spark.range(0, 30, 1, 1).select(
+        F.lit("S1").alias("station_code"), F.lit("N").alias("station_name"),
+        (F.lit(datetime(2024, 4, 1)).cast("timestamp_ntz") + F.make_dt_interval(F.col("id").cast("int"))).alias("dt"),
+        F.lit("co").alias("pollutant"), F.col("id").cast("double").alias("value"), F.lit("ppm").alias("unit"),
+        F.lit(None).cast("tinyint").alias("valid_flag"), F.lit("AGENCY").alias("source"), F.lit(T0).alias("created_at"))
+
+
+def test_a_busy_station_is_merged_and_written_in_parts(spark, monkeypatch):
+    """Files hold a limited number of rows, and one station's month is spread over the tasks of a merge."""
+    from sensorflow.sources import store as module
+
+    monkeypatch.setattr(module, "PIECE_ROWS", 10)
+    store = TableStore.air(spark, f"{_work()}/air").create(_month_of_one_station(spark))
+    assert len(_files_of(store)["month=2024-04-01"]) == 3
+    tasks = store._piece(4, 4)
+    assert _month_of_one_station(spark).select(tasks).distinct().count() == 4
+    batch = _month_of_one_station(spark).select(F.dayofmonth("dt").alias("seq"), "station_code", "station_name", "dt", "pollutant",
+                                                (F.col("value") + 100).alias("value"), "unit")
+    report = ingest.load_air_batch(store, batch)
+    assert (report.rows_updated, report.rows_inserted, report.rows_total) == (30, 0, 30)
+    assert sorted(r["value"] for r in store.table().collect()) == [100.0 + i for i in range(30)]
+
+
+def test_months_of_a_merge_do_not_share_tasks(spark):
+    """Each of two years' months gets tasks of its own, so that none has to sort several months."""
+    months = spark.range(24).select(F.lit("S1").alias("station_code"), F.add_months(F.lit("2023-01-01").cast("date"), F.col("id").cast("int"))
+                                    .cast("timestamp_ntz").alias("dt"))
+    store = TableStore.air(spark, f"{_work()}/air")
+    assert months.select(store._piece(1, 24)).distinct().count() == 24
+
+
+def test_upsert_reads_small_files_per_task(spark, monkeypatch):
+    """Rows are far larger in memory than in files: tasks that shuffle them read little, and the setting is put back."""
+    key = "spark.sql.files.maxPartitionBytes"
+    store = TableStore.air(spark, f"{_work()}/air").create(_stored(spark))
+    seen, write, before = [], TableStore._write, spark.conf.get(key)
+    monkeypatch.setattr(TableStore, "_write", lambda self, rows: seen.append(spark.conf.get(key)) or write(self, rows))
+    ingest.load_air_batch(store, _reading(spark, 1, 2.5))
+    assert [int(size) for size in seen] == [16 * 1024 * 1024]
+    assert spark.conf.get(key) == before
