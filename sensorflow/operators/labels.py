@@ -30,16 +30,17 @@ def merge_label_variants(air: DataFrame, labels: DataFrame) -> DataFrame:
     equals the one that had the common name, then the first old label.  Only
     readings of respelled pollutants are shuffled.
     """
-    names = labels.select("old_pollutant", "name")
+    # among rows created at once the greatest turn wins
+    turn = F.row_number().over(Window.partitionBy("name").orderBy(F.col("old_pollutant") == F.col("name"), F.desc("old_pollutant")))
+    # a few spellings, whatever the number of readings: readings stay where they are to find theirs
+    names = F.broadcast(labels.select("old_pollutant", "name", turn.alias("turn")))
     rows = air.withColumn("old_pollutant", F.col("pollutant"))
     alone = rows.join(names, "old_pollutant", "left_anti")
     shared = rows.join(names, "old_pollutant").withColumn("pollutant", F.col("name"))
-    # the smallest rank wins: latest creation first, no creation time last
-    rank = F.struct(F.coalesce(-F.unix_micros("created_at"), F.lit(2**63 - 1)).alias("age"),
-                    (F.col("old_pollutant") != F.col("name")).alias("renamed"), "old_pollutant")
-    rest = [c for c in (*AIR_COLUMNS, "old_pollutant") if c not in AIR_KEYS]
-    kept = shared.groupBy(*AIR_KEYS).agg(F.min_by(F.struct(*rest), rank).alias("row")).select(*AIR_KEYS, "row.*")
-    return alone.select(*AIR_COLUMNS, "old_pollutant").unionByName(kept)
+    # the greatest row wins: no creation time comes first, the latest last; every value is shuffled once
+    rest = [c for c in (*AIR_COLUMNS, "old_pollutant") if c not in (*AIR_KEYS, "created_at")]
+    kept = shared.groupBy(*AIR_KEYS).agg(F.max(F.struct("created_at", "turn", *rest)).alias("row")).select(*AIR_KEYS, "row.*")
+    return alone.select(*AIR_COLUMNS, "old_pollutant").unionByName(kept.drop("turn"))
 
 
 def relabel_report(labels: DataFrame, merged: DataFrame) -> DataFrame:

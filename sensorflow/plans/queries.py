@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from ..operators import aggregates as agg
 from ..operators import (approx, asof, clusters, conform, dedupe, episodes, forecast, joins, labels, merge, quality, rose,
                          shifts, stats, timeseries, trend, units, validity)
-from ..session import run_dir
+from ..session import run_dir, setting
 from ..sources import exports as ex
 from ..sources import latest as lt
 from ..sources import weather as wx
 from ..sources.reports import write_csv_report, write_text_line
-from ..sources.store import TableStore
+from ..sources.store import READ_BYTES, TableStore
 from ..sources.summaries import DailySketches
 from ..sources.tables import read_table, register_views
 from ..streaming import ingest_stream as st
@@ -466,7 +466,8 @@ def merge_label_variants(spark, folder):
     """Give spellings of one pollutant a common label in a copy of the air table, with a report per old label."""
     work, air = run_dir(spark, "merge-labels"), _air(spark, folder)
     names = labels.common_labels(air)
-    labels.merge_label_variants(air, names).write.parquet(f"{work}/merged")
+    with setting(spark, "spark.sql.files.maxPartitionBytes", READ_BYTES):
+        labels.merge_label_variants(air, names).write.parquet(f"{work}/merged")
     merged = spark.read.parquet(f"{work}/merged")
     TableStore.air(spark, f"{work}/air_readings").create(merged)
     write_csv_report(labels.relabel_report(names, merged), f"{work}/report")

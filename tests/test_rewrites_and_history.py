@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from sensorflow.operators import labels, rose, validity
 from sensorflow.plans import history, ingest
 from sensorflow.schemas import AIR_KEYS, AIR_SCHEMA, WEATHER_KEYS, WEATHER_SCHEMA
+from sensorflow.session import setting
 from sensorflow.sources.tables import read_table
 
 T0 = datetime(2024, 2, 1)
@@ -80,3 +81,11 @@ def test_load_history_equals_loads_in_turn(spark, sf0001):
             known |= new
     got = history.load_history(air, weather, exports, docs, payloads).collect()
     assert {(r["source"], r["id"]): tuple(r)[3:] for r in got} == want and len(got) == len(want)
+
+
+def test_common_labels_are_found_without_moving_all_readings(spark, sf0001):
+    """Only readings of respelled pollutants are shuffled, however large Spark takes the list of labels to be."""
+    air = read_table(spark, sf0001, "air_readings")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = labels.merge_label_variants(air, labels.common_labels(air))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and plan.count("BroadcastHashJoin") == 2
