merge_label_variants: find the common labels once

Symptom: The list of common labels was worked out again for each lookup and for the report, and every reading went through Python to have its label folded.
Evidence: With 7.3 million readings the job read 71.9 million rows and used 1433 CPU seconds per GB of input, 493 of them in Python. Spark had moved the condition on the folded text below the count per label, to the readings.
Fix: The condition now rests on the number of spellings, so each label is folded once. The list is written once, and the merge and the report read it from there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2181 -> 1238 s, shuffle 0.72 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 3.77 GB, longest task 36 -> 44 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 10495 -> 4007 s, shuffle 4.32 -> 4.32 GB, spill 0.00 -> 0.00 GB, read 23.24 -> 22.96 GB, longest task 42 -> 39 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 2000 -> 1030 s, shuffle 0.72 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 3.77 GB, longest task 32 -> 38 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -13,12 +13,13 @@ def common_labels(air: DataFrame) -> DataFrame:
     """(old_pollutant, name, n_rows) of labels that are spellings of one another.
 
     The name is the spelling with the most readings, the first in code point
-    order among equals.
+    order among equals.  A label without letters and digits stays alone.
     """
     labels = air.groupBy(F.col("pollutant").alias("old_pollutant")).agg(F.count("*").alias("n_rows"))
     group = Window.partitionBy("folded")
-    return labels.withColumn("folded", fold_label(F.col("old_pollutant"))).where("folded != ''").select(
-        "old_pollutant", "n_rows", F.count("*").over(group).alias("spellings"),
+    # Spark would check a condition on the folded text for every reading; one on the count needs each label folded once
+    return labels.withColumn("folded", fold_label(F.col("old_pollutant"))).select(
+        "old_pollutant", "n_rows", F.count(F.nullif("folded", F.lit(""))).over(group).alias("spellings"),
         F.first("old_pollutant").over(group.orderBy(F.desc("n_rows"), "old_pollutant")).alias("name"),
     ).where("spellings > 1").drop("spellings")
 

@@ -465,7 +465,9 @@ def flag_air_readings(spark, folder):
 def merge_label_variants(spark, folder):
     """Give spellings of one pollutant a common label in a copy of the air table, with a report per old label."""
     work, air = run_dir(spark, "merge-labels"), _air(spark, folder)
-    names = labels.common_labels(air)
+    # a few rows, which the merge and its report look up: the readings are counted for them once
+    labels.common_labels(air).write.parquet(f"{work}/labels")
+    names = spark.read.parquet(f"{work}/labels")
     with setting(spark, "spark.sql.files.maxPartitionBytes", READ_BYTES):
         labels.merge_label_variants(air, names).write.parquet(f"{work}/merged")
     merged = spark.read.parquet(f"{work}/merged")

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 
 from sensorflow.operators import labels, rose, validity
 from sensorflow.plans import history, ingest
+from sensorflow.plans import queries as q
 from sensorflow.schemas import AIR_KEYS, AIR_SCHEMA, WEATHER_KEYS, WEATHER_SCHEMA
 from sensorflow.session import setting
 from sensorflow.sources.tables import read_table
@@ -89,3 +90,27 @@ def test_common_labels_are_found_without_moving_all_readings(spark, sf0001):
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         plan = labels.merge_label_variants(air, labels.common_labels(air))._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" not in plan and plan.count("BroadcastHashJoin") == 2
+
+
+def test_labels_are_folded_once_each_not_per_reading(spark, sf0001):
+    plan = labels.common_labels(read_table(spark, sf0001, "air_readings"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and plan.index("ArrowEvalPython") < plan.index("Aggregate")
+
+
+def test_merge_and_report_look_up_labels_that_were_written_once(spark, sf0001, monkeypatch):
+    read, merge, report = [], labels.merge_label_variants, labels.relabel_report
+    monkeypatch.setattr(labels, "merge_label_variants", lambda air, names: read.extend(names.inputFiles()) or merge(air, names))
+    monkeypatch.setattr(labels, "relabel_report", lambda names, merged: read.extend(names.inputFiles()) or report(names, merged))
+    q.merge_label_variants(spark, sf0001)
+    assert read and not [f for f in read if "air_readings" in f]
+
+
+def test_labels_without_letters_and_missing_labels_stay(spark):
+    nullable = "station_code string, station_name string, dt timestamp_ntz, pollutant string, value double, unit string, valid_flag tinyint, source string, created_at timestamp"
+    air = spark.createDataFrame([("S", None, T0, p, float(i), None, None, None, None)
+                                 for i, p in enumerate([None, None, "", "_", "--", "CO", "co"])], nullable)
+    names = labels.common_labels(air)
+    assert sorted(map(tuple, names.collect())) == [("CO", 1, "CO"), ("co", 1, "CO")]
+    merged = [(r["old_pollutant"], r["pollutant"], r["value"]) for r in labels.merge_label_variants(air, names).collect()]
+    assert sorted(merged, key=lambda r: r[2]) == [(None, None, 0.0), (None, None, 1.0), ("", "", 2.0), ("_", "_", 3.0), ("--", "--", 4.0), ("CO", "CO", 5.0)]
+    assert labels.common_labels(air.where("false")).count() == 0
