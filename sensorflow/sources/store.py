@@ -167,15 +167,26 @@ class TableStore:
         writer.partitionBy(*self.partitions).parquet(f"{self.path}/data/load={load}")
         return load
 
-    def _write_unsorted(self, rows: DataFrame) -> str:
+    def _counted(self, rows: DataFrame) -> tuple[DataFrame, Observation]:
+        """``rows``, which tell their number (``n``) and partitions (``parts``) once they are written.
+
+        There is at most one partition per calendar month (and station bucket), whatever the number of rows.
+        """
+        seen = Observation()
+        return rows.observe(seen, F.count("*").alias("n"), F.collect_set(F.struct(*self.partitions)).alias("parts")), seen
+
+    def _write_unsorted(self, rows: DataFrame) -> tuple[str, Observation]:
         """Write rows where they are: each task keeps a file open per month, so that nothing is shuffled or sorted.
 
         A table split by station as well has too many parts for that; its rows are brought together by part.
+        Returns the load with what ``_counted`` saw of it.
         """
         if self.station_buckets > 1:
-            return self._write(rows.hint("rebalance", *map(F.col, self.partitions)))
+            rows, seen = self._counted(rows.hint("rebalance", *map(F.col, self.partitions)))
+            return self._write(rows), seen
+        rows, seen = self._counted(rows)
         with setting(self.spark, "spark.sql.maxConcurrentOutputFileWriters", OPEN_FILES):
-            return self._write(rows)
+            return self._write(rows), seen
 
     def create(self, rows: DataFrame, has_copies: bool = False) -> "TableStore":
         """Write an initial table into the store; fails if the store exists.
@@ -186,10 +197,8 @@ class TableStore:
         if has_copies:
             rows = rows.dropDuplicates(self.keys)
         df = with_order(rows.select(*self.columns, *(["load_order"] if "load_order" in rows.columns else [])))
-        load = self._write_unsorted(self._with_partitions(df))
-        written = self.spark.read.schema(self._schema).parquet(f"{self.path}/data/load={load}")
-        total = written.count()  # from the file footers
-        parts = written.select(*self.partitions).distinct().collect() if total else []
+        load, seen = self._write_unsorted(self._with_partitions(df))
+        total, parts = seen.get["n"], seen.get["parts"]
         self._publish(0, [Row(p[0], p[1] if len(p) > 1 else None, load, total) for p in parts])
         return self
 

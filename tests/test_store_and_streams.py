@@ -331,6 +331,17 @@ def test_create_writes_rows_where_they_are(spark):
     assert store.count() == 4
 
 
+@pytest.mark.parametrize("buckets", [1, 3])
+def test_create_does_not_read_its_rows_again(spark, monkeypatch, buckets):
+    """The rows are counted and their months listed while they are written: the written files aren't looked up."""
+    write = TableStore._write
+    monkeypatch.setattr(TableStore, "_write", lambda self, rows: f"not-{write(self, rows)}")
+    store = TableStore.air(spark, f"{_work()}/air", station_buckets=buckets).create(_stored(spark))
+    assert store.count() == 3
+    assert sorted(str(p["month"]) for p in store._state(0)) == ["2024-01-01", "2024-02-01"]
+    assert all((p["station_bucket"] is None) == (buckets == 1) for p in store._state(0))
+
+
 def test_changes_list_only_what_a_load_brought(spark):
     """Rows of a rewritten month that no load brought are not looked up in the old version."""
     store = TableStore.air(spark, f"{_work()}/air").create(_stored(spark))
