@@ -5,7 +5,7 @@ Every load follows the same steps:
 1. parse the payloads into candidate rows with an arrival order;
 2. validate them against the table's rules (reason NULL means the row passes);
 3. stage the validated rows once in the store's hidden folder, so the parse is
-   not repeated by the counts, the quarantine write and the merge;
+   not repeated by the quarantine write and the merge, and count them on the way;
 4. append quarantined rows, with their reason, beside the table;
 5. collapse repeated keys (latest arrival wins) and upsert, rewriting only the
    months the batch touches.
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ..functions.text import normalize_label
@@ -120,10 +120,11 @@ def load_candidates(store: TableStore, candidates: DataFrame, table_name: str, s
     if stream is not None:
         candidates = candidates.withColumn("load_order", F.col("load_order").withField("stream", F.lit(stream)))
     staging = store.staging_dir()
+    seen = Observation()
+    candidates = candidates.observe(
+        seen, F.count_if(F.col("reason").isNull()).alias("ok"), F.count_if(F.col("reason").isNotNull()).alias("bad"))
     rows = store.stage(candidates, f"{staging}/rows")
-    counts = rows.agg(
-        F.count_if(F.col("reason").isNull()).alias("ok"), F.count_if(F.col("reason").isNotNull()).alias("bad")
-    ).first()
+    counts = seen.get
     if counts["bad"]:
         store.write_quarantine(rows.where(F.col("reason").isNotNull()), load_id)
     ok = rows.where(F.col("reason").isNull())

@@ -214,7 +214,7 @@ class TableStore:
     def stage(self, rows: DataFrame, folder: str) -> DataFrame:
         """Write ``rows`` to ``folder`` and read them back: later steps no longer recompute them."""
         rows.write.option("maxRecordsPerFile", PIECE_ROWS).parquet(folder)
-        return self.spark.read.parquet(folder)
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
     def remove_staging(self, folder: str) -> None:
         """Delete a staging folder made by this store in the same run."""
@@ -238,11 +238,11 @@ class TableStore:
 
     def _upsert(self, batch: DataFrame, load_time: Column) -> UpsertReport:
         staging = self.staging_dir()
-        # The collapsed batch is written once, so listing its months and merging it do not recompute it.
-        batch = self.stage(self._with_partitions(batch), f"{staging}/batch")
-        # The rows per partition of a batch: at most one entry per calendar month (and station bucket) it covers.
-        counted = batch.groupBy(*self.partitions).count().collect()
-        touched = {(p[0], p[1] if self.station_buckets > 1 else None): p["count"] for p in counted}
+        # The collapsed batch is written first: the months that it touches decide how it is merged.
+        batch, seen = self._counted(self._with_partitions(batch))
+        batch = self.stage(batch, f"{staging}/batch")
+        submitted = seen.get["n"]
+        touched = {(p[0], p[1] if self.station_buckets > 1 else None) for p in seen.get["parts"]}
         if not touched:
             self.remove_staging(staging)
             return UpsertReport()
@@ -251,7 +251,7 @@ class TableStore:
         total = max((p["rows_total"] for p in state), default=0)
         stored = self._rows([p for p in state if (p[PARTITION], p[BUCKET]) in touched])
         # A month is merged in pieces, each small enough for one task.
-        pieces = 1 + (total // max(1, len(state)) + sum(touched.values()) // len(touched)) // PIECE_ROWS
+        pieces = 1 + (total // max(1, len(state)) + submitted // len(touched)) // PIECE_ROWS
         tasks = pieces * len(touched)
         stored, batch = (rows.withColumn(PIECE, self._piece(pieces, tasks)) for rows in (stored, batch))
         merged = merge_keyed(stored, batch, self.keys, self.replaced, self._defaults(load_time),

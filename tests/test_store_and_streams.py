@@ -8,6 +8,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from sensorflow.operators.merge import ORDER_TYPE
 from sensorflow.plans import ingest
 from sensorflow.plans import queries as q
 from sensorflow.schemas import AIR_SCHEMA
@@ -342,6 +343,16 @@ def test_create_does_not_read_its_rows_again(spark, monkeypatch, buckets):
     assert all((p["station_bucket"] is None) == (buckets == 1) for p in store._state(0))
 
 
+def test_a_load_counts_its_rows_while_staging_them(spark, monkeypatch):
+    """Counts and touched months don't come from reading staged rows again: here, reading them finds none."""
+    store, stage = TableStore.air(spark, f"{_work()}/air").create(_stored(spark)), TableStore.stage
+    monkeypatch.setattr(TableStore, "stage", lambda self, rows, folder: stage(self, rows, folder).where("false"))
+    report = ingest.load_air_batch(store, _reading(spark, 1, 2.5))
+    assert (report.rows_submitted, report.rows_quarantined, report.rows_inserted, report.rows_total) == (1, 0, 0, 3)
+    assert store.upsert(_reading(spark, 1, 2.5).drop("seq")
+                        .withColumn("load_order", F.lit(None).cast(ORDER_TYPE))).months_rewritten == ["2024-02-01"]
+
+
 def test_changes_list_only_what_a_load_brought(spark):
     """Rows of a rewritten month that no load brought are not looked up in the old version."""
     store = TableStore.air(spark, f"{_work()}/air").create(_stored(spark))
